@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.plans import reports
+from shelfmark.plans import operations, reports
+from shelfmark.schema import LIBRARY_TABLES
 from shelfmark.sources.tables import Library
 
 
@@ -46,3 +47,214 @@ def stock_vs_average(spark: SparkSession, root: str) -> DataFrame:
 def stock_vs_average_by_title(spark: SparkSession, root: str) -> DataFrame:
     lib = Library(spark, root)
     return reports.stock_vs_average_by_title(lib.book, lib.genre, lib.publisher)
+
+
+# ------------------------------------------------------- relational operations
+
+def group_count(spark: SparkSession, root: str) -> DataFrame:
+    return operations.group_count(Library(spark, root).book_reader)
+
+
+def group_distinct(spark: SparkSession, root: str) -> DataFrame:
+    return operations.group_distinct(Library(spark, root).book)
+
+
+def group_having(spark: SparkSession, root: str) -> DataFrame:
+    return operations.group_having(Library(spark, root).book_reader)
+
+
+def max_of_counts(spark: SparkSession, root: str) -> DataFrame:
+    return operations.max_of_counts(Library(spark, root).book_reader)
+
+
+def global_average(spark: SparkSession, root: str) -> DataFrame:
+    return operations.global_average(Library(spark, root).book)
+
+
+def window_global_avg(spark: SparkSession, root: str) -> DataFrame:
+    return operations.window_global_avg(Library(spark, root).book)
+
+
+def window_partition_avg(spark: SparkSession, root: str) -> DataFrame:
+    return operations.window_partition_avg(Library(spark, root).book)
+
+
+def sort_multi_key(spark: SparkSession, root: str) -> DataFrame:
+    return operations.sort_multi_key(Library(spark, root).book)
+
+
+def sort_derived(spark: SparkSession, root: str) -> DataFrame:
+    return operations.sort_derived(Library(spark, root).book)
+
+
+def top_with_ties(spark: SparkSession, root: str) -> DataFrame:
+    return operations.top_with_ties(Library(spark, root).book)
+
+
+def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    return operations.table_scan(Library(spark, root).reader)
+
+
+def project_literal(spark: SparkSession, root: str) -> DataFrame:
+    return operations.project_literal(Library(spark, root).new_book)
+
+
+def filter_compare(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_compare(Library(spark, root).book)
+
+
+def filter_null(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_null(Library(spark, root).book_reader)
+
+
+def filter_computed(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_computed(Library(spark, root).book_reader)
+
+
+def bind_parameters(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.bind_parameters(spark, lib.book, lib.genre)
+
+
+def case_when(spark: SparkSession, root: str) -> DataFrame:
+    return operations.case_when(Library(spark, root).book)
+
+
+def cte_derived_table(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.cte_derived_table(lib.author, lib.book_author, lib.book)
+
+
+def scalar_subquery(spark: SparkSession, root: str) -> DataFrame:
+    return operations.scalar_subquery(Library(spark, root).book)
+
+
+def join_using(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.join_using(lib.book_reader, lib.reader, lib.book)
+
+
+def join_bridge(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.join_bridge(lib.book_author, lib.author, lib.book)
+
+
+def join_composite(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.join_composite(lib.book, lib.new_book)
+
+
+def join_natural(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.join_natural(lib.book, lib.genre, lib.publisher)
+
+
+def join_left_unmatched(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.join_left_unmatched(lib.new_book, lib.book)
+
+
+def anti_not_in(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.anti_not_in(lib.book, lib.book_author)
+
+
+def semi_in(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.semi_in(lib.new_book, lib.book)
+
+
+def join_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.join_aggregate(lib.book, lib.book_reader)
+
+
+def lookup_key(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.lookup_key(lib.new_book, lib.publisher)
+
+
+def union_distinct(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.union_distinct(lib.author, lib.reader, lib.publisher)
+
+
+def union_mixed_types(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.union_mixed_types(lib.book, lib.genre)
+
+
+def except_distinct(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.except_distinct(lib.new_book, lib.book, lib.publisher)
+
+
+def except_nested(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.except_nested(lib.new_book, lib.book)
+
+
+def date_span_days(spark: SparkSession, root: str) -> DataFrame:
+    return operations.date_span_days(Library(spark, root).book_reader)
+
+
+def round_half_away(spark: SparkSession, root: str) -> DataFrame:
+    return operations.round_half_away_by_title(Library(spark, root).book)
+
+
+def abs_value(spark: SparkSession, root: str) -> DataFrame:
+    return operations.abs_value(Library(spark, root).book)
+
+
+def add_subtract(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.add_subtract(lib.book, lib.new_book)
+
+
+def concat_number(spark: SparkSession, root: str) -> DataFrame:
+    return operations.concat_number(Library(spark, root).book)
+
+
+def insert_select(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.insert_select(lib.book, lib.new_book, lib.publisher)
+
+
+def update_from(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.update_from(lib.book, lib.new_book)
+
+
+def update_by_key(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.update_by_key(lib.book, lib.new_book)
+
+
+def append_with_ids(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.append_with_ids(lib.book, lib.new_book)
+
+
+def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.check_keys({name: lib.table(name) for name in LIBRARY_TABLES})
+
+
+def batch_existing(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.batch_existing(lib.new_book, lib.book, lib.publisher)
+
+
+def batch_new(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.batch_new(lib.new_book, lib.book, lib.publisher)
+
+
+def delivery_classification(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.delivery_classification(lib.new_book, lib.book, lib.publisher)
+
+
+def before_after(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return operations.before_after(lib.book, lib.new_book, lib.publisher)
