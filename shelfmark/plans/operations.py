@@ -553,16 +553,17 @@ def update_from(book: DataFrame, new_book: DataFrame) -> DataFrame:
     return changes.add_to_matches(book, new_book)
 
 
-UPDATE_FROM_SQL = """
-WITH delta AS (
+DELTA_CTE = """delta AS (
   SELECT title, year_publication, sum(amount) AS s FROM new_book
   WHERE title IS NOT NULL AND year_publication IS NOT NULL GROUP BY title, year_publication
-)
-SELECT b.book_id, b.title, b.genre_id, b.publisher_id, b.year_publication,
+)"""
+
+UPDATED_SELECT = """SELECT b.book_id, b.title, b.genre_id, b.publisher_id, b.year_publication,
   CASE WHEN d.title IS NOT NULL THEN CAST(b.available_numbers + d.s AS INTEGER) ELSE b.available_numbers END
     AS available_numbers
-FROM book b LEFT JOIN delta d ON b.title = d.title AND b.year_publication = d.year_publication
-"""
+FROM book b LEFT JOIN delta d ON b.title = d.title AND b.year_publication = d.year_publication"""
+
+UPDATE_FROM_SQL = f"WITH {DELTA_CTE}\n{UPDATED_SELECT}"
 
 
 def update_by_key(book: DataFrame, new_book: DataFrame) -> DataFrame:

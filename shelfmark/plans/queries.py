@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.plans import operations, reports
+from shelfmark import streaming
+from shelfmark.plans import jobs, operations, reports
 from shelfmark.schema import LIBRARY_TABLES
+from shelfmark.session import run_dir
+from shelfmark.sources import snapshots
 from shelfmark.sources.tables import Library
 
 
@@ -258,3 +261,75 @@ def delivery_classification(spark: SparkSession, root: str) -> DataFrame:
 def before_after(spark: SparkSession, root: str) -> DataFrame:
     lib = Library(spark, root)
     return operations.before_after(lib.book, lib.new_book, lib.publisher)
+
+
+# ----------------------------------------------------------------- jobs
+
+def _restock(spark: SparkSession, root: str, mode: str) -> DataFrame:
+    lib = Library(spark, root)
+    run = jobs.apply_delivery(spark, run_dir(spark, f"restock_{mode}"), lib.book, lib.publisher, lib.new_book, mode)
+    return run.book
+
+
+def restock_merge(spark: SparkSession, root: str) -> DataFrame:
+    return _restock(spark, root, "merge")
+
+
+def restock_merge_by_edition(spark: SparkSession, root: str) -> DataFrame:
+    return _restock(spark, root, "merge_by_edition")
+
+
+def restock_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    return _restock(spark, root, "overwrite")
+
+
+def restock_overwrite_by_edition(spark: SparkSession, root: str) -> DataFrame:
+    return _restock(spark, root, "overwrite_by_edition")
+
+
+def replace_table(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.replace_table(Library(spark, root).book, f"{run_dir(spark, 'replace_table')}/book")
+
+
+def stage_values(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.stage_values(Library(spark, root).new_book, f"{run_dir(spark, 'stage_values')}/new_book_staging")
+
+
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.cascade_delete(spark, Library(spark, root), [2], run_dir(spark, "cascade_delete"))
+
+
+def loan_date_check(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.quarantine_loans(Library(spark, root).book_reader, f"{run_dir(spark, 'loan_date_check')}/quarantine")
+
+
+def library_load(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.load_library(spark, root, run_dir(spark, "library_load")).report
+
+
+def library_entry(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.library_entry(spark, root, run_dir(spark, "library_entry")).searches
+
+
+def variant_reports(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.variant_reports(spark, Library(spark, root), run_dir(spark, "variant_reports"))
+
+
+# -------------------------------------------------------------- streams
+
+def _loan_files(root: str) -> str:
+    # A glob that matches the loan table whether it is one file or a folder of parts.
+    return f"{root.rstrip('/')}/book_reader.parque[t]"
+
+
+def loan_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "loan_stream_ingest")
+    streaming.run_loan_ingest(streaming.loan_source(spark, _loan_files(root)),
+                              f"{out}/loans", f"{out}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/loans")
+
+
+def loan_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "loan_counts_stream")
+    return streaming.run_loan_counts(streaming.loan_source(spark, _loan_files(root)),
+                                     f"{out}/counts", f"{out}/_checkpoint")

@@ -94,20 +94,29 @@ class SnapshotStore:
     def apply(
         self,
         change_id: str,
-        change: Callable[[DataFrame], dict[str, DataFrame]],
+        change: Callable[[DataFrame], dict[str, DataFrame | Callable[[DataFrame, DataFrame], DataFrame]]],
     ) -> int:
         """Apply ``change`` once and return the version that holds its result.
 
         ``change`` maps the prior snapshot to the outputs of the next version; the
         ``"table"`` entry is the next snapshot, other entries are side outputs.
+        A side output may be a function of (prior, written next snapshot), so that
+        it reads the stored table instead of recomputing it.
         """
         done = self.committed_version(change_id)
         if done is not None:
             return done
         prior = self.latest_version()
         version = 0 if prior is None else prior + 1
-        outputs = change(self.read(prior))
+        prior_table = self.read(prior)
+        outputs = change(prior_table)
+        outputs["table"].write.mode("overwrite").parquet(self.path(version))
+        written = self.spark.read.parquet(self.path(version))
         for part, frame in outputs.items():
+            if part == "table":
+                continue
+            if callable(frame):
+                frame = frame(prior_table, written)
             frame.write.mode("overwrite").parquet(self.path(version, part))
         commit = self.spark.createDataFrame(
             [(version, change_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA)
