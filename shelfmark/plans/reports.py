@@ -66,14 +66,14 @@ CATALOG_SEARCH_SQL = """
 SELECT b.title, p.publisher_name, b.year_publication
 FROM book b JOIN genre g ON b.genre_id = g.genre_id JOIN publisher p ON b.publisher_id = p.publisher_id
 WHERE g.genre_name = 'Детектив' AND b.year_publication > 2016
-ORDER BY b.year_publication DESC, b.title
+ORDER BY b.year_publication DESC, b.title NULLS FIRST
 """
 
 CATALOG_SEARCH_LABELED_SQL = """
 SELECT b.title AS "Название", p.publisher_name AS "Издательство", b.year_publication AS "Год"
 FROM book b JOIN genre g ON b.genre_id = g.genre_id JOIN publisher p ON b.publisher_id = p.publisher_id
 WHERE g.genre_name = 'Роман' AND b.year_publication > 2016
-ORDER BY b.year_publication DESC, b.title
+ORDER BY b.year_publication DESC, b.title NULLS FIRST
 """
 
 
@@ -105,7 +105,7 @@ SELECT b.title, r.reader_name, CAST(date_diff('day', l.borrow_date, l.return_dat
 FROM loans l JOIN book b ON l.book_id = b.book_id JOIN reader r ON l.reader_id = r.reader_id
 WHERE l.borrow_date IS NOT NULL AND l.return_date IS NOT NULL
   AND date_diff('day', l.borrow_date, l.return_date) + 1 > 14
-ORDER BY b.title, days DESC, r.reader_name
+ORDER BY b.title NULLS FIRST, days DESC, r.reader_name NULLS FIRST
 """
 
 
@@ -175,7 +175,7 @@ WITH counts AS (
 SELECT b.title, p.publisher_name, b.year_publication, c.loans
 FROM counts c JOIN book b ON c.book_id = b.book_id JOIN publisher p ON b.publisher_id = p.publisher_id
 WHERE c.loans = (SELECT max(loans) FROM counts)
-ORDER BY b.title, p.publisher_name, b.year_publication DESC
+ORDER BY b.title NULLS FIRST, p.publisher_name NULLS FIRST, b.year_publication DESC
 """
 
 
@@ -216,7 +216,7 @@ SELECT title, genre_name, publisher_name,
        WHEN available_numbers < m THEN 'меньше на ' || CAST(m - available_numbers AS VARCHAR) || '.0'
   END AS deviation
 FROM e, mean
-ORDER BY title, deviation
+ORDER BY title NULLS FIRST, deviation NULLS FIRST
 """
 
 

@@ -86,3 +86,19 @@ def run_loan_counts(raw: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Process every available loan file, then return the current counts."""
     start_loan_counts(raw, table, checkpoint).awaitTermination()
     return current_loan_counts(raw.sparkSession, table)
+
+
+# Reference SQL (DuckDB) for the final results once all loan files are consumed.
+LOAN_STREAM_INGEST_SQL = """
+SELECT DISTINCT book_reader_id, book_id, reader_id,
+  CASE WHEN regexp_full_match(borrow_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN try_strptime(borrow_date, '%Y-%m-%d')::DATE END AS borrow_date,
+  CASE WHEN regexp_full_match(return_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN try_strptime(return_date, '%Y-%m-%d')::DATE END AS return_date
+FROM book_reader
+"""
+
+LOAN_COUNTS_STREAM_SQL = """
+SELECT book_id, count(DISTINCT book_reader_id) AS loans FROM book_reader
+WHERE book_id IS NOT NULL GROUP BY book_id
+"""
