@@ -14,7 +14,9 @@ def strict_date(text: Column | str) -> Column:
     ``2023-02-30``, ``07.05.2022``, empty text, padded text and ``n/a`` all give NULL.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    # The pattern fixes the shape; the cast then rejects impossible days such as
+    # February 30th. A plain cast is cheaper per row than a formatted parse.
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def inclusive_days(start: Column | str, end: Column | str) -> Column:
