@@ -30,9 +30,9 @@ from shelfmark.plans.operations import (
     WINNERS_SQL,
     _appended_sql,
 )
-from shelfmark.schema import LIBRARY_TABLES
+from shelfmark.schema import LIBRARY_TABLES, LOADED_SCHEMAS
 from shelfmark.sources.snapshots import SnapshotStore, content_id, replace_table
-from shelfmark.sources.tables import Library
+from shelfmark.sources.tables import Library, read_text_table
 
 # ------------------------------------------------------------------ restock
 
@@ -187,26 +187,32 @@ class LoadResult:
     key_problems: DataFrame
 
 
-def load_library(spark: SparkSession, raw_root: str, out_root: str) -> LoadResult:
+def load_library(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parquet") -> LoadResult:
     """Load the eight raw tables with declared types and write typed tables.
 
-    Loan dates become DATE (invalid text NULL) and copies of a loan are written
-    once; every other row is written as read. Rows read are counted by an
-    observation on the write itself, rows written from the stored files, so no
-    table is scanned twice. Repeated and orphan keys are written to
-    ``<out_root>/_key_problems``. Each table replaces its earlier version.
+    ``fmt`` is ``parquet`` (``<raw_root>/<table>.parquet``) or ``csv`` (UTF-8
+    text with a header line, optionally with a byte-order mark:
+    ``<raw_root>/<table>.csv``). Loan dates become DATE (invalid text NULL) and
+    copies of a loan are written once; every other row is written as read. Rows
+    read are counted by an observation on the write itself, rows written from
+    the stored files, so no table is scanned twice. Repeated and orphan keys
+    are written to ``<out_root>/_key_problems``. Each table replaces its
+    earlier version.
     """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported format {fmt!r}")
     raw = Library(spark, raw_root)
     counts = []
     for name in LIBRARY_TABLES:
         seen = Observation(f"read_{name}")
-        frame = raw.table(name).observe(seen, F.count(F.lit(1)).alias("rows"))
+        source = raw.table(name) if fmt == "parquet" else read_text_table(spark, f"{raw_root}/{name}.csv", name)
+        frame = source.observe(seen, F.count(F.lit(1)).alias("rows"))
         if name == "book_reader":
             frame = typed_loans(frame)
         frame.write.mode("overwrite").parquet(f"{out_root}/{name}.parquet")
         written = spark.read.parquet(f"{out_root}/{name}.parquet").count()
         counts.append((name, int(seen.get["rows"]), int(written)))
-    loaded = Library(spark, out_root)
+    loaded = Library(spark, out_root, LOADED_SCHEMAS)
     problems = replace_table(check_keys({n: loaded.table(n) for n in LIBRARY_TABLES}),
                              f"{out_root}/_key_problems")
     return LoadResult(spark.createDataFrame(counts, LOAD_REPORT), loaded, problems)

@@ -32,6 +32,13 @@ def long_loans(spark: SparkSession, root: str) -> DataFrame:
     return reports.long_loans(lib.book_reader, lib.book, lib.reader)
 
 
+def project_alias(spark: SparkSession, root: str) -> DataFrame:
+    """The long-loans report under its display headings."""
+    lib = Library(spark, root)
+    return reports.with_headings(reports.long_loans(lib.book_reader, lib.book, lib.reader),
+                                 reports.LONG_LOAN_HEADINGS)
+
+
 def author_stockouts(spark: SparkSession, root: str) -> DataFrame:
     lib = Library(spark, root)
     return reports.author_stockouts(lib.author, lib.book_author, lib.book)

@@ -24,6 +24,9 @@ from shelfmark.plans.sql_common import LOANS_CTE, ROUNDED_MEAN_CTE
 # Headings of the labelled catalogue search: "Title", "Publisher", "Year".
 LABELLED_HEADINGS = {"title": "Название", "publisher_name": "Издательство", "year_publication": "Год"}
 
+# Display headings of the long-loans report: "Title", "Reader", "Number of days".
+LONG_LOAN_HEADINGS = {"title": "Название", "reader_name": "Читатель", "days": "Количество_дней"}
+
 DEFAULT_GENRE = "Детектив"      # "Detective", the genre of the plain search
 LABELLED_GENRE = "Роман"        # "Novel", the genre of the labelled search
 DEFAULT_YEAR = 2016
@@ -99,6 +102,11 @@ def long_loans(book_reader: DataFrame, book: DataFrame, reader: DataFrame,
     )
 
 
+def with_headings(df: DataFrame, headings: dict[str, str]) -> DataFrame:
+    """Project ``df`` with display headings; columns not in ``headings`` keep their names."""
+    return df.select(*[F.col(c).alias(headings.get(c, c)) for c in df.columns])
+
+
 LONG_LOANS_SQL = f"""
 WITH {LOANS_CTE}
 SELECT b.title, r.reader_name, CAST(date_diff('day', l.borrow_date, l.return_date) + 1 AS INTEGER) AS days
@@ -268,3 +276,12 @@ SELECT DISTINCT e.title, e.genre_name, e.publisher_name,
        ELSE 'меньше на ' || CASE WHEN txt.s LIKE '%.' THEN txt.s || '0' ELSE txt.s END END AS deviation
 FROM e JOIN txt ON e.title IS NOT DISTINCT FROM txt.title AND e.side = txt.side
 """
+
+
+PROJECT_ALIAS_SQL = f"""
+WITH {LOANS_CTE}
+SELECT b.title AS "Название", r.reader_name AS "Читатель",
+       CAST(date_diff('day', l.borrow_date, l.return_date) + 1 AS INTEGER) AS "Количество_дней"
+FROM loans l JOIN book b ON l.book_id = b.book_id JOIN reader r ON l.reader_id = r.reader_id
+WHERE date_diff('day', l.borrow_date, l.return_date) + 1 > 14
+"""

@@ -76,6 +76,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "new_book": NEW_BOOK,
 }
 
+# Schemas of the tables as written by the library load: loans carry DATE columns.
+LOADED_SCHEMAS: dict[str, T.StructType] = {**RAW_SCHEMAS, "book_reader": BOOK_READER}
+
 LIBRARY_TABLES = tuple(RAW_SCHEMAS)
 
 PRIMARY_KEYS: dict[str, str] = {

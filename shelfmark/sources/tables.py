@@ -9,23 +9,32 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfmark.schema import LIBRARY_TABLES, RAW_SCHEMAS
 
 
+# Never matches real text: only fields the CSV parser sees as absent become NULL.
+NO_NULL_TEXT = "\u0000"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str,
+               schemas: dict[str, StructType] = RAW_SCHEMAS) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(schemas[name]).parquet(table_path(root, name))
 
 
 def read_text_table(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
     """Read one table from UTF-8 CSV text (with or without a BOM) with its declared schema.
 
-    Values that do not fit their column type become NULL rather than failing the load.
+    An unquoted empty field is NULL and a quoted empty field (``""``) is empty
+    text, so both survive a round trip through Spark's CSV writer. Values that
+    do not fit their column type become NULL rather than failing the load.
+    Records are one per line, which keeps large files splittable.
     """
     return (
         spark.read.schema(RAW_SCHEMAS[name])
@@ -33,6 +42,8 @@ def read_text_table(spark: SparkSession, path: str, name: str, header: bool = Tr
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
         .option("multiLine", "false")
+        .option("nullValue", NO_NULL_TEXT)
+        .option("emptyValue", "")
         .csv(path)
     )
 
@@ -42,16 +53,18 @@ class Library:
     """The library tables of one folder, read lazily and once each.
 
     Reports that run on one ``Library`` instance share one listing of the files,
-    so they all see the same snapshot of the tables.
+    so they all see the same snapshot of the tables. ``schemas`` defaults to the
+    raw tables; pass ``LOADED_SCHEMAS`` for tables written by the library load.
     """
 
     spark: SparkSession
     root: str
+    schemas: dict[str, StructType] = field(default_factory=lambda: dict(RAW_SCHEMAS))
     _frames: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.root, name)
+            self._frames[name] = read_table(self.spark, self.root, name, self.schemas)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:

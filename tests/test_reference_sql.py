@@ -9,7 +9,7 @@ from tests.helpers import diff, duckdb_rows, rows_of, same_rows
 SQL_MODULES = (reports, operations, jobs, stream_loans)
 
 NAMES = [
-    "catalog_search", "catalog_search_labeled", "long_loans", "author_stockouts", "most_borrowed",
+    "catalog_search", "catalog_search_labeled", "long_loans", "project_alias", "author_stockouts", "most_borrowed",
     "stock_vs_average", "stock_vs_average_by_title", "restock_merge", "restock_merge_by_edition",
     "restock_overwrite", "restock_overwrite_by_edition", "batch_existing", "batch_new",
     "delivery_classification", "library_load", "library_entry", "variant_reports", "loan_date_check",
