@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """``broadcast(df)`` when ``df`` provably holds at most ``max_rows`` rows.
 
     The bound is checked with a count that stops after ``max_rows + 1`` rows.
@@ -38,7 +38,7 @@ def lowest_id_by_name(dim: DataFrame, name: str, key: str) -> DataFrame:
     return dim.where(F.col(name).isNotNull()).groupBy(name).agg(F.min(key).alias(key))
 
 
-def lookup_lowest_id(df: DataFrame, dim: DataFrame, name: str, key: str, max_dim_rows: int = 1_000_000) -> DataFrame:
+def lookup_lowest_id(df: DataFrame, dim: DataFrame, name: str, key: str, max_dim_rows: int = 100_000) -> DataFrame:
     """Add ``key``: the lowest id of ``dim`` whose ``name`` equals the row's, else NULL."""
     names = bounded_broadcast(lowest_id_by_name(dim, name, key), max_dim_rows)
     return df.join(names, name, "left")

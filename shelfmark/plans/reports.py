@@ -53,8 +53,8 @@ def catalog_search(book: DataFrame, genre: DataFrame, publisher: DataFrame,
         book.where(F.col("year_publication") > F.lit(year))
         .join(wanted, "genre_id")
         .join(_publishers(publisher), "publisher_id")
+        .orderBy(F.col("year_publication").desc(), F.col("title").asc(), F.col("book_id").asc())
         .select("title", "publisher_name", "year_publication")
-        .orderBy(F.col("year_publication").desc(), F.col("title").asc())
     )
 
 
@@ -85,8 +85,10 @@ def long_loans(book_reader: DataFrame, book: DataFrame, reader: DataFrame,
     """Returned loans longer than ``min_days`` days counting both end days.
 
     Columns ``title, reader_name, days``; ordered by title, days descending,
-    reader name. Copies of a loan are identical, so the length filter runs on
-    the raw rows and only the surviving loans are de-duplicated.
+    reader name, with the loan id breaking ties so that many equal rows (a hot
+    edition lent to one reading-room account) can still be range-split. Copies
+    of a loan are identical, so the length filter runs on the raw rows and only
+    the surviving loans are de-duplicated.
     """
     days = inclusive_days(strict_date("borrow_date"), strict_date("return_date"))
     loans = (
@@ -97,8 +99,9 @@ def long_loans(book_reader: DataFrame, book: DataFrame, reader: DataFrame,
     return (
         loans.join(book.select("book_id", "title"), "book_id")
         .join(reader.select("reader_id", "reader_name"), "reader_id")
+        .orderBy(F.col("title").asc(), F.col("days").desc(), F.col("reader_name").asc(),
+                 F.col("book_reader_id").asc())
         .select("title", "reader_name", "days")
-        .orderBy(F.col("title").asc(), F.col("days").desc(), F.col("reader_name").asc())
     )
 
 
@@ -170,8 +173,9 @@ def most_borrowed(book_reader: DataFrame, book: DataFrame, publisher: DataFrame)
     return (
         top.join(book.select("book_id", "title", "publisher_id", "year_publication"), "book_id")
         .join(_publishers(publisher), "publisher_id")
+        .orderBy(F.col("title").asc(), F.col("publisher_name").asc(), F.col("year_publication").desc(),
+                 F.col("book_id").asc())
         .select("title", "publisher_name", "year_publication", "loans")
-        .orderBy(F.col("title").asc(), F.col("publisher_name").asc(), F.col("year_publication").desc())
     )
 
 
@@ -203,9 +207,10 @@ def stock_vs_average(book: DataFrame, genre: DataFrame, publisher: DataFrame) ->
     editions = book.join(_genres(genre), "genre_id").join(_publishers(publisher), "publisher_id")
     m = _rounded_mean(editions)
     return (
-        editions.select("title", "genre_name", "publisher_name",
+        editions.select("book_id", "title", "genre_name", "publisher_name",
                         deviation_label(F.col("available_numbers"), m).alias("deviation"))
-        .orderBy("title", "deviation")
+        .orderBy("title", "deviation", "book_id")
+        .select("title", "genre_name", "publisher_name", "deviation")
     )
 
 

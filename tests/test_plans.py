@@ -35,7 +35,7 @@ def test_catalog_search_pushes_filters_into_scans(spark, data_dir):
     text = plan_text(queries.catalog_search(spark, f"{data_dir}/sf0.001"))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(year_publication,2016\)", text)
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(genre_name,Детектив\)", text)
-    assert "ReadSchema: struct<title:string,genre_id:bigint,publisher_id:bigint,year_publication:int>" in text
+    assert "ReadSchema: struct<book_id:bigint,title:string,genre_id:bigint,publisher_id:bigint,year_publication:int>" in text
 
 
 def test_long_loans_reads_only_needed_columns(spark, data_dir):
