@@ -9,6 +9,7 @@ makes them restartable without applying a delivery twice.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,9 +32,20 @@ from shelfmark.plans.operations import (
     _appended_sql,
 )
 from shelfmark.schema import LIBRARY_TABLES, LOADED_SCHEMAS
-from shelfmark.sources.snapshots import SnapshotStore, content_id, replace_table
+from shelfmark.sources.snapshots import SnapshotStore, replace_table, replace_table_with_id
 from shelfmark.sources.tables import Library, read_text_table
 
+def run_concurrently(work: Callable[[str], tuple], names: Sequence[str], threads: int = 4) -> list[tuple]:
+    """Run independent Spark jobs, one per name, from a few threads at once.
+
+    Spark schedules jobs from several threads side by side, so small tables do
+    not leave the cluster idle while they run one after another. Results keep
+    the order of ``names``; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=min(threads, len(names))) as pool:
+        return list(pool.map(work, names))
+
+
 # ------------------------------------------------------------------ restock
 
 RESTOCKS: dict[str, Callable[[DataFrame, DataFrame, DataFrame], changes.Restock]] = {
@@ -55,12 +67,15 @@ class RestockRun:
     staged: DataFrame
 
 
-def stage_values(lines: DataFrame, path: str) -> DataFrame:
-    """Write delivery lines as the typed staging table at ``path``, replacing the previous one."""
-    typed = lines.select(
+def _typed_lines(lines: DataFrame) -> DataFrame:
+    return lines.select(
         F.col("title").cast("string"), F.col("publisher_name").cast("string"),
         F.col("year_publication").cast("int"), F.col("amount").cast("int"))
-    return replace_table(typed, path)
+
+
+def stage_values(lines: DataFrame, path: str) -> DataFrame:
+    """Write delivery lines as the typed staging table at ``path``, replacing the previous one."""
+    return replace_table(_typed_lines(lines), path)
 
 
 def apply_delivery(
@@ -82,8 +97,8 @@ def apply_delivery(
     the same delivery returns the committed version instead of re-applying it.
     """
     restock = RESTOCKS[mode]
-    staged = stage_values(delivery, f"{store_root}/staging")
-    change_id = f"{mode}:{change_id or content_id(staged)}"
+    staged, fingerprint = replace_table_with_id(_typed_lines(delivery), f"{store_root}/staging")
+    change_id = f"{mode}:{change_id or fingerprint}"
     store = SnapshotStore(spark, f"{store_root}/book", base=book)
 
     def change(prior: DataFrame) -> dict:
@@ -202,8 +217,8 @@ def load_library(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported format {fmt!r}")
     raw = Library(spark, raw_root)
-    counts = []
-    for name in LIBRARY_TABLES:
+
+    def load(name: str) -> tuple[str, int, int]:
         seen = Observation(f"read_{name}")
         source = raw.table(name) if fmt == "parquet" else read_text_table(spark, f"{raw_root}/{name}.csv", name)
         frame = source.observe(seen, F.count(F.lit(1)).alias("rows"))
@@ -211,7 +226,9 @@ def load_library(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "
             frame = typed_loans(frame)
         frame.write.mode("overwrite").parquet(f"{out_root}/{name}.parquet")
         written = spark.read.parquet(f"{out_root}/{name}.parquet").count()
-        counts.append((name, int(seen.get["rows"]), int(written)))
+        return name, int(seen.get["rows"]), int(written)
+
+    counts = run_concurrently(load, LIBRARY_TABLES)
     loaded = Library(spark, out_root, LOADED_SCHEMAS)
     problems = replace_table(check_keys({n: loaded.table(n) for n in LIBRARY_TABLES}),
                              f"{out_root}/_key_problems")
@@ -276,12 +293,13 @@ def variant_reports(spark: SparkSession, lib: Library, out_root: str) -> DataFra
         "most_borrowed": reports.most_borrowed(lib.book_reader, lib.book, lib.publisher),
         "stock_vs_average": reports.stock_vs_average(lib.book, lib.genre, lib.publisher),
     }
-    counts = []
-    for name, frame in plans.items():
+
+    def write(name: str) -> tuple[str, int]:
         seen = Observation(f"rows_{name}")
-        frame.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{out_root}/{name}")
-        counts.append((name, int(seen.get["rows"])))
-    return spark.createDataFrame(counts, "report string, rows bigint")
+        plans[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{out_root}/{name}")
+        return name, int(seen.get["rows"])
+
+    return spark.createDataFrame(run_concurrently(write, list(plans)), "report string, rows bigint")
 
 
 VARIANT_REPORTS_SQL = "\nUNION ALL\n".join(

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,19 +37,29 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fingerprint_columns(df: DataFrame) -> list:
+    """Aggregates whose values together fingerprint a table's rows, in any order."""
+    return [F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")]
+
+
 def content_id(df: DataFrame) -> str:
     """An order-independent fingerprint of a table's rows, used as a change id.
 
     It is the row count and the sum of 64-bit row hashes, computed in one
     distributed aggregation.
     """
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
-    ).first()
+    row = df.agg(*fingerprint_columns(df)).first()
     return f"{row['n']}-{row['h']}"
 
 
+def replace_table_with_id(df: DataFrame, path: str) -> tuple[DataFrame, str]:
+    """:func:`replace_table` that also returns the rows' fingerprint, observed during the write."""
+    seen = Observation("fingerprint")
+    df.observe(seen, *fingerprint_columns(df)).write.mode("overwrite").parquet(path)
+    row = seen.get
+    return df.sparkSession.read.schema(df.schema).parquet(path), f"{row['n']}-{row['h']}"
+
+
 class SnapshotStore:
     """Versioned snapshots of one table below ``root``.
 
@@ -112,12 +123,13 @@ class SnapshotStore:
         outputs = change(prior_table)
         outputs["table"].write.mode("overwrite").parquet(self.path(version))
         written = self.spark.read.parquet(self.path(version))
-        for part, frame in outputs.items():
-            if part == "table":
-                continue
-            if callable(frame):
-                frame = frame(prior_table, written)
-            frame.write.mode("overwrite").parquet(self.path(version, part))
+        sides = {part: (frame(prior_table, written) if callable(frame) else frame)
+                 for part, frame in outputs.items() if part != "table"}
+        if sides:
+            # Side outputs are independent of each other; write them side by side.
+            with ThreadPoolExecutor(max_workers=len(sides)) as pool:
+                list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(self.path(version, item[0])),
+                              sides.items()))
         commit = self.spark.createDataFrame(
             [(version, change_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
