@@ -340,3 +340,19 @@ def loan_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "loan_counts_stream")
     return streaming.run_loan_counts(streaming.loan_source(spark, _loan_files(root)),
                                      f"{out}/counts", f"{out}/_checkpoint")
+
+
+# ------------------------------------------------------- circulation desk
+
+def overdue_loans(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return reports.overdue_loans(lib.book_reader, lib.book, lib.reader)
+
+
+def reader_activity(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return reports.reader_activity(lib.book_reader, lib.reader)
+
+
+def title_stock(spark: SparkSession, root: str) -> DataFrame:
+    return reports.title_stock(Library(spark, root).book)

@@ -290,3 +290,100 @@ SELECT b.title AS "Название", r.reader_name AS "Читатель",
 FROM loans l JOIN book b ON l.book_id = b.book_id JOIN reader r ON l.reader_id = r.reader_id
 WHERE date_diff('day', l.borrow_date, l.return_date) + 1 > 14
 """
+
+
+# ------------------------------------------------------- circulation desk
+
+OVERDUE_DAYS = 14
+
+
+def overdue_loans(book_reader: DataFrame, book: DataFrame, reader: DataFrame,
+                  max_days: int = OVERDUE_DAYS, as_of=None) -> DataFrame:
+    """Open loans out for more than ``max_days`` days (both end days counted) on ``as_of``.
+
+    ``as_of`` defaults to the latest valid borrow date among all loans, so the
+    report is reproducible on a snapshot of the tables. Columns
+    ``book_reader_id, title, reader_name, borrow_date, days_out``, longest first.
+    Loans with an invalid borrow date, or whose book or reader row is missing,
+    are left out.
+    """
+    borrowed = strict_date("borrow_date")
+    if as_of is None:
+        as_of = book_reader.agg(F.max(borrowed)).scalar()
+    else:
+        as_of = F.lit(as_of).cast("date")
+    open_loans = (
+        book_reader.where(F.col("return_date").isNull())
+        .select("book_reader_id", "book_id", "reader_id", borrowed.alias("borrow_date"))
+        .withColumn("days_out", inclusive_days("borrow_date", as_of))
+        .where(F.col("days_out") > max_days)
+        .dropDuplicates(["book_reader_id"])
+    )
+    return (
+        open_loans.join(book.select("book_id", "title"), "book_id")
+        .join(reader.select("reader_id", "reader_name"), "reader_id")
+        .orderBy(F.col("days_out").desc(), F.col("book_reader_id").asc())
+        .select("book_reader_id", "title", "reader_name", "borrow_date", "days_out")
+    )
+
+
+OVERDUE_LOANS_SQL = f"""
+WITH {LOANS_CTE}, as_of AS (SELECT max(borrow_date) AS d FROM loans)
+SELECT l.book_reader_id, b.title, r.reader_name, l.borrow_date,
+       CAST(date_diff('day', l.borrow_date, as_of.d) + 1 AS INTEGER) AS days_out
+FROM loans l JOIN book b ON l.book_id = b.book_id JOIN reader r ON l.reader_id = r.reader_id, as_of
+WHERE l.return_date IS NULL AND l.book_reader_id IN (
+  SELECT book_reader_id FROM book_reader WHERE return_date IS NULL)
+  AND date_diff('day', l.borrow_date, as_of.d) + 1 > 14
+ORDER BY days_out DESC, l.book_reader_id
+"""
+
+
+def reader_activity(book_reader: DataFrame, reader: DataFrame) -> DataFrame:
+    """Per reader: distinct loans, open loans, and first and last valid borrow date.
+
+    Loans are de-duplicated on their id first (a uniform shuffle), then counted
+    per reader with partial aggregation, so a reading-room account holding a
+    large share of the loans is combined map-side. Only loans whose reader row
+    exists count; readers without loans are left out.
+    """
+    loans = book_reader.select(
+        "book_reader_id", "reader_id", strict_date("borrow_date").alias("borrowed"),
+        F.col("return_date").isNull().alias("is_open"),
+    ).dropDuplicates(["book_reader_id"])
+    per_reader = loans.groupBy("reader_id").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if("is_open").alias("open_loans"),
+        F.min("borrowed").alias("first_borrow"),
+        F.max("borrowed").alias("last_borrow"),
+    )
+    return per_reader.join(reader.select("reader_id", "reader_name"), "reader_id").select(
+        "reader_id", "reader_name", "loans", "open_loans", "first_borrow", "last_borrow")
+
+
+READER_ACTIVITY_SQL = f"""
+WITH {LOANS_CTE}, open_ids AS (SELECT DISTINCT book_reader_id FROM book_reader WHERE return_date IS NULL)
+SELECT r.reader_id, r.reader_name, count(*) AS loans,
+       count(*) FILTER (WHERE l.book_reader_id IN (SELECT book_reader_id FROM open_ids)) AS open_loans,
+       min(l.borrow_date) AS first_borrow, max(l.borrow_date) AS last_borrow
+FROM loans l JOIN reader r ON l.reader_id = r.reader_id
+GROUP BY r.reader_id, r.reader_name
+"""
+
+
+def title_stock(book: DataFrame) -> DataFrame:
+    """Per title (NULL titles form one): editions, copies in stock, editions out of or without stock."""
+    return book.groupBy("title").agg(
+        F.count(F.lit(1)).alias("editions"),
+        F.sum("available_numbers").alias("copies"),
+        F.count_if(F.col("available_numbers") == 0).alias("out_of_stock"),
+        F.count_if(F.col("available_numbers").isNull()).alias("unknown_stock"),
+    )
+
+
+TITLE_STOCK_SQL = """
+SELECT title, count(*) AS editions, sum(available_numbers)::BIGINT AS copies,
+       count(*) FILTER (WHERE available_numbers = 0) AS out_of_stock,
+       count(*) FILTER (WHERE available_numbers IS NULL) AS unknown_stock
+FROM book GROUP BY title
+"""

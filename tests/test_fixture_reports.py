@@ -247,3 +247,28 @@ def test_labels(spark):
         (1, "A", 1, 1, 2000, 2), (2, "A", 1, 1, 2000, 3), (3, "B", 1, 1, 2000, -2), (4, "B", 1, 1, 2000, -3),
     ]).book).collect()}
     assert rounded == {"A": 3.0, "B": -3.0}
+
+
+def test_overdue_loans_as_of_latest_borrow(spark):
+    lib = library(spark)
+    out = [tuple(r) for r in reports.overdue_loans(lib.book_reader, lib.book, lib.reader).collect()]
+    # The latest borrow is 2024-04-01; the open loan from 2024-03-01 has been out 32 days.
+    assert [(r[0], r[1], r[2], str(r[3]), r[4]) for r in out] == [(4, "Beacon", "Юна", "2024-03-01", 32)]
+    later = reports.overdue_loans(lib.book_reader, lib.book, lib.reader, max_days=40).count()
+    assert later == 0
+
+
+def test_reader_activity(spark):
+    lib = library(spark)
+    out = {r.reader_id: (r.loans, r.open_loans, str(r.first_borrow), str(r.last_borrow))
+           for r in reports.reader_activity(lib.book_reader, lib.reader).collect()}
+    assert out == {1: (3, 0, "2024-01-01", "2024-04-01"), 2: (2, 1, "2024-01-01", "2024-03-01")}
+
+
+def test_title_stock(spark):
+    lib = library(spark)
+    out = {r.title: (r.editions, r.copies, r.out_of_stock, r.unknown_stock)
+           for r in reports.title_stock(lib.book).collect()}
+    assert out["Odes"] == (2, 10, 0, 0)
+    assert out["Fable"] == (1, None, 0, 1)
+    assert out["Atlas"] == (1, 0, 1, 0)

@@ -21,7 +21,8 @@ NAMES = [
     "lookup_key", "group_count", "group_distinct", "group_having", "max_of_counts", "global_average",
     "window_global_avg", "window_partition_avg", "sort_multi_key", "sort_derived", "top_with_ties",
     "union_distinct", "union_mixed_types", "except_distinct", "except_nested", "date_span_days",
-    "round_half_away", "abs_value", "add_subtract", "concat_number",
+    "round_half_away", "abs_value", "add_subtract", "concat_number", "overdue_loans", "reader_activity",
+    "title_stock",
 ]
 
 
