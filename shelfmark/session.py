@@ -24,6 +24,23 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpoints written by the distributed numbering are removed once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# Additional settings for a large cluster reading on the order of 100 TB. Shuffles start
+# with many partitions and AQE coalesces them towards the advisory size, so a stage
+# over the loan table neither spills from oversized partitions nor drowns in tiny ones.
+# Hot partitions above the skew threshold are split at run time.
+CLUSTER_CONF: dict[str, str] = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
