@@ -224,25 +224,39 @@ def restock_overwrite_by_edition(book: DataFrame, lines: DataFrame, publisher: D
     return Restock(updated.unionByName(appended), rejects, appended)
 
 
+def row_fingerprint(columns: Sequence[str]):
+    """Two independent hashes of a row's values and NULL flags (96 bits together).
+
+    Spark's hash functions skip NULL inputs, so each column's NULL flag is hashed
+    too; otherwise (NULL, 5) and (5, NULL) would hash alike.
+    """
+    parts = [p for c in columns for p in (F.col(c).isNull(), F.col(c))]
+    return F.xxhash64(*parts), F.hash(*parts)
+
+
 def before_after(before: DataFrame, after: DataFrame, key: str = "book_id",
                  measure: str = "available_numbers", label: str = "available") -> DataFrame:
     """One row per key whose row differs between two snapshots (NULL equal to NULL).
 
     ``change`` is ``added``, ``removed`` or ``changed``; ``before_<label>`` and
     ``after_<label>`` hold ``measure`` from each side, NULL where a side lacks the row.
+    Only the key, a 96-bit row fingerprint and the measure cross the shuffle of
+    the full outer join, not whole rows with their long titles; two rows of the
+    same key are treated as equal only when both hashes agree.
     """
     cols = [c for c in before.columns if c != key]
-    b = before.select(key, *[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(True).alias("_in_b"))
-    a = after.select(key, *[F.col(c).alias(f"_a_{c}") for c in cols], F.lit(True).alias("_in_a"))
-    joined = b.join(a, key, "full")
-    same = None
-    for c in cols:
-        term = F.col(f"_b_{c}").eqNullSafe(F.col(f"_a_{c}"))
-        same = term if same is None else same & term
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        h1, h2 = row_fingerprint(cols)
+        return df.select(key, h1.alias(f"_{tag}1"), h2.alias(f"_{tag}2"),
+                         F.col(measure).alias(f"_{tag}m"), F.lit(True).alias(f"_in_{tag}"))
+
+    joined = side(before, "b").join(side(after, "a"), key, "full")
+    differs = (F.col("_in_b").isNull() | F.col("_in_a").isNull()
+               | (F.col("_b1") != F.col("_a1")) | (F.col("_b2") != F.col("_a2")))
     change = (F.when(F.col("_in_b").isNull(), F.lit("added"))
               .when(F.col("_in_a").isNull(), F.lit("removed"))
               .otherwise(F.lit("changed")))
-    return joined.where(F.col("_in_b").isNull() | F.col("_in_a").isNull() | ~same).select(
+    return joined.where(differs).select(
         key, change.alias("change"),
-        F.col(f"_b_{measure}").alias(f"before_{label}"),
-        F.col(f"_a_{measure}").alias(f"after_{label}"))
+        F.col("_bm").alias(f"before_{label}"), F.col("_am").alias(f"after_{label}"))

@@ -272,3 +272,15 @@ def test_title_stock(spark):
     assert out["Odes"] == (2, 10, 0, 0)
     assert out["Fable"] == (1, None, 0, 1)
     assert out["Atlas"] == (1, 0, 1, 0)
+
+
+def test_before_after_sees_moved_nulls_and_each_change(spark):
+    schema = "book_id long, title string, genre_id long, publisher_id long, year_publication int, " \
+             "available_numbers int"
+    before = spark.createDataFrame([(1, "A", None, 5, 2000, 1), (2, "B", 1, 1, 2000, 2), (3, "C", 1, 1, 2000, 3),
+                                    (4, None, 1, 1, None, None)], schema)
+    after = spark.createDataFrame([(1, "A", 5, None, 2000, 1), (2, "B", 1, 1, 2000, 2), (4, None, 1, 1, None, None),
+                                   (5, "E", None, 2, 2024, 7)], schema)
+    out = {r.book_id: tuple(r)[1:] for r in changes.before_after(before, after).collect()}
+    # Book 1 only swaps which id is NULL; book 2 and book 4 are unchanged.
+    assert out == {1: ("changed", 1, 1), 3: ("removed", 3, None), 5: ("added", None, 7)}
