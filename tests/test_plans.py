@@ -47,3 +47,47 @@ def test_long_loans_reads_only_needed_columns(spark, data_dir):
 def test_fixed_dimensions_are_broadcast(spark, data_dir):
     text = plan_text(queries.stock_vs_average(spark, f"{data_dir}/sf0.001"))
     assert text.count("BroadcastHashJoin") >= 2
+
+
+SKEW_TEST_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+@pytest.fixture
+def small_skew_thresholds(spark):
+    saved = {k: spark.conf.get(k, None) for k in SKEW_TEST_CONF}
+    for k, v in SKEW_TEST_CONF.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_hot_book_partition_is_split(spark, small_skew_thresholds):
+    from pyspark.sql import functions as F
+
+    from shelfmark.plans import reports
+
+    # Generated loans: one book holds a third of them, as a reading-room copy might.
+    n = 30000
+    loans = spark.range(n).select(
+        F.col("id").alias("book_reader_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).alias("book_id"),
+        (F.col("id") % 50 + 1).alias("reader_id"),
+        F.lit("2024-01-01").alias("borrow_date"), F.lit("2024-02-01").alias("return_date"))
+    book = spark.range(1, 1000).select(F.col("id").alias("book_id"), F.concat(F.lit("T"), F.col("id")).alias("title"))
+    reader = spark.range(1, 51).select(F.col("id").alias("reader_id"),
+                                       F.concat(F.lit("R"), F.col("id")).alias("reader_name"))
+    df = reports.long_loans(loans, book, reader)
+    rows = df.collect()
+    assert len(rows) == n and sum(1 for r in rows if r.title == "T1") == n // 3
+    assert "SortMergeJoin(skew=true)" in plan_text(df, "simple")
