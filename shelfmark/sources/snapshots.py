@@ -93,6 +93,14 @@ class SnapshotStore:
             return None
         return commits.where(F.col("change_id") == change_id).agg(F.min("version")).first()[0]
 
+    def change_of(self, version: int) -> str | None:
+        """The change id committed as ``version``."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.where(F.col("version") == version).select("change_id").first()
+        return None if row is None else row[0]
+
     def read(self, version: int | None = None, part: str = "table") -> DataFrame:
         if version is None:
             version = self.latest_version()

@@ -1,6 +1,7 @@
 """Incremental loan processing with Structured Streaming."""
 
 from shelfmark.streaming.loans import (
+    compact_loan_counts,
     current_loan_counts,
     ingest_loans,
     loan_source,
@@ -10,6 +11,7 @@ from shelfmark.streaming.loans import (
 )
 
 __all__ = [
+    "compact_loan_counts",
     "current_loan_counts",
     "ingest_loans",
     "loan_source",

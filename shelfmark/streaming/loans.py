@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators.loans import parse_loan_dates
 from shelfmark.schema import BOOK_READER, BOOK_READER_RAW
+from shelfmark.sources.snapshots import SnapshotStore
 
 
 def loan_source(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -76,12 +77,56 @@ def start_loan_counts(raw: DataFrame, table: str, checkpoint: str, available_now
     return writer.start()
 
 
+COUNTS_LOG_SCHEMA = "book_id bigint, loans bigint, batch_id bigint"
+
+
+def _compactions(spark: SparkSession, table: str) -> SnapshotStore:
+    # Hidden folder (leading underscore): Spark's listing of the log skips it.
+    empty = spark.createDataFrame([], "book_id bigint, loans bigint")
+    return SnapshotStore(spark, f"{table}/_compacted", base=empty)
+
+
+def _covered_batch(store: SnapshotStore) -> tuple[int | None, int]:
+    """The latest compaction version and the last batch id it covers (-1 if none)."""
+    version = store.latest_version()
+    if version is None:
+        return None, -1
+    change_id = store.change_of(version)
+    return version, int(change_id.split("-", 1)[1])
+
+
 def current_loan_counts(spark: SparkSession, table: str) -> DataFrame:
-    """``book_id, loans``: the latest running count of every book in the counts log."""
-    log = spark.read.schema("book_id bigint, loans bigint, batch_id bigint").parquet(table)
+    """``book_id, loans``: the latest running count of every book in the counts log.
+
+    It reads the latest compacted snapshot, if any, and only the batch folders
+    written after it (the batch id is a partition column, so older folders are
+    pruned rather than read).
+    """
+    version, covered = _covered_batch(_compactions(spark, table))
+    log = spark.read.schema(COUNTS_LOG_SCHEMA).parquet(table).where(F.col("batch_id") > covered)
+    if version is not None:
+        snapshot = _compactions(spark, table).read(version).withColumn("batch_id", F.lit(covered).cast("long"))
+        log = snapshot.unionByName(log)
     return log.groupBy("book_id").agg(F.max_by("loans", "batch_id").alias("loans"))
 
 
+def compact_loan_counts(spark: SparkSession, table: str) -> int:
+    """Fold every batch written so far into one snapshot of current counts.
+
+    Returns the last batch id covered. The compaction is a committed snapshot
+    version, so a stopped compaction leaves readers on the previous one, and a
+    repeated compaction of the same batches is a no-op. Batch folders are kept.
+    """
+    store = _compactions(spark, table)
+    _, covered = _covered_batch(store)
+    newest = spark.read.schema(COUNTS_LOG_SCHEMA).parquet(table).agg(F.max("batch_id")).first()[0]
+    if newest is None or newest <= covered:
+        return covered
+    current = current_loan_counts(spark, table)
+    store.apply(f"upto-{newest}", lambda prior: {"table": current})
+    return newest
+
+
 def run_loan_counts(raw: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Process every available loan file, then return the current counts."""
     start_loan_counts(raw, table, checkpoint).awaitTermination()

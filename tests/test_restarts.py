@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from shelfmark.plans.jobs import apply_delivery
 from shelfmark.schema import BOOK_READER_RAW
 from shelfmark.sources.snapshots import SnapshotStore
-from shelfmark.streaming import current_loan_counts, loan_source, run_loan_ingest, start_loan_counts
+from shelfmark.streaming import (
+    compact_loan_counts,
+    current_loan_counts,
+    loan_source,
+    run_loan_ingest,
+    start_loan_counts,
+)
 from tests.fixture import library
 
 
@@ -112,3 +118,22 @@ def test_loan_counts_survive_restart(spark):
     start_loan_counts(loan_source(spark, source), f"{base}/counts", f"{base}/cp").awaitTermination()
     counts = {r.book_id: r.loans for r in current_loan_counts(spark, f"{base}/counts").collect()}
     assert counts == {10: 2, 11: 2, 12: 1}
+
+
+def test_compacted_counts_equal_the_full_log(spark):
+    base = _fresh_dir()
+    source = os.path.join(base, "incoming")
+    os.makedirs(source)
+    for i, rows in enumerate(LOAN_FILES[:2]):
+        _write_loan_file(source, i, rows)
+    start_loan_counts(loan_source(spark, source, max_files_per_trigger=1), f"{base}/counts", f"{base}/cp").awaitTermination()
+    covered = compact_loan_counts(spark, f"{base}/counts")
+    assert covered >= 1
+    assert compact_loan_counts(spark, f"{base}/counts") == covered
+    for i, rows in enumerate(LOAN_FILES[2:], start=2):
+        _write_loan_file(source, i, rows)
+    start_loan_counts(loan_source(spark, source, max_files_per_trigger=1), f"{base}/counts", f"{base}/cp").awaitTermination()
+    counts = {r.book_id: r.loans for r in current_loan_counts(spark, f"{base}/counts").collect()}
+    assert counts == {10: 2, 11: 2, 12: 1}
+    compact_loan_counts(spark, f"{base}/counts")
+    assert {r.book_id: r.loans for r in current_loan_counts(spark, f"{base}/counts").collect()} == counts
