@@ -327,14 +327,21 @@ def overdue_loans(book_reader: DataFrame, book: DataFrame, reader: DataFrame,
     )
 
 
-OVERDUE_LOANS_SQL = f"""
-WITH {LOANS_CTE}, as_of AS (SELECT max(borrow_date) AS d FROM loans)
+OVERDUE_LOANS_SQL = """
+WITH open_loans AS (
+  SELECT DISTINCT book_reader_id, book_id, reader_id,
+    CASE WHEN regexp_full_match(borrow_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(borrow_date, '%Y-%m-%d')::DATE END AS borrow_date
+  FROM book_reader WHERE return_date IS NULL
+), as_of AS (
+  SELECT max(CASE WHEN regexp_full_match(borrow_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN try_strptime(borrow_date, '%Y-%m-%d')::DATE END) AS d
+  FROM book_reader
+)
 SELECT l.book_reader_id, b.title, r.reader_name, l.borrow_date,
        CAST(date_diff('day', l.borrow_date, as_of.d) + 1 AS INTEGER) AS days_out
-FROM loans l JOIN book b ON l.book_id = b.book_id JOIN reader r ON l.reader_id = r.reader_id, as_of
-WHERE l.return_date IS NULL AND l.book_reader_id IN (
-  SELECT book_reader_id FROM book_reader WHERE return_date IS NULL)
-  AND date_diff('day', l.borrow_date, as_of.d) + 1 > 14
+FROM open_loans l JOIN book b ON l.book_id = b.book_id JOIN reader r ON l.reader_id = r.reader_id, as_of
+WHERE date_diff('day', l.borrow_date, as_of.d) + 1 > 14
 ORDER BY days_out DESC, l.book_reader_id
 """
 
@@ -361,11 +368,15 @@ def reader_activity(book_reader: DataFrame, reader: DataFrame) -> DataFrame:
         "reader_id", "reader_name", "loans", "open_loans", "first_borrow", "last_borrow")
 
 
-READER_ACTIVITY_SQL = f"""
-WITH {LOANS_CTE}, open_ids AS (SELECT DISTINCT book_reader_id FROM book_reader WHERE return_date IS NULL)
-SELECT r.reader_id, r.reader_name, count(*) AS loans,
-       count(*) FILTER (WHERE l.book_reader_id IN (SELECT book_reader_id FROM open_ids)) AS open_loans,
-       min(l.borrow_date) AS first_borrow, max(l.borrow_date) AS last_borrow
+READER_ACTIVITY_SQL = """
+WITH loans AS (
+  SELECT DISTINCT book_reader_id, reader_id, return_date IS NULL AS is_open,
+    CASE WHEN regexp_full_match(borrow_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(borrow_date, '%Y-%m-%d')::DATE END AS borrowed
+  FROM book_reader
+)
+SELECT r.reader_id, r.reader_name, count(*) AS loans, count(*) FILTER (WHERE l.is_open) AS open_loans,
+       min(l.borrowed) AS first_borrow, max(l.borrowed) AS last_borrow
 FROM loans l JOIN reader r ON l.reader_id = r.reader_id
 GROUP BY r.reader_id, r.reader_name
 """
