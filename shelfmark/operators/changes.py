@@ -19,6 +19,11 @@ from shelfmark.operators.keys import append_with_ids
 from shelfmark.schema import BOOK, DELIVERY_ORDER
 
 BOOK_COLUMNS = tuple(f.name for f in BOOK.fields)
+
+# Delivery-derived sides (summed keys, winning lines, delivered keys) are broadcast up
+# to this many rows, so the catalogue streams through map-side instead of being
+# shuffled; larger deliveries fall back to shuffled joins.
+DELIVERY_BROADCAST_ROWS = 200_000
 LINE_COLUMNS = DELIVERY_ORDER
 TITLE_YEAR = ("title", "year_publication")
 EDITION = ("title", "publisher_name", "year_publication")
@@ -60,7 +65,7 @@ def add_to_matches(
     target = book
     if "publisher_name" in keys:
         target = with_publisher_name(book, publisher)
-    delta = delivered_per_key(lines, keys)
+    delta = bounded_broadcast(delivered_per_key(lines, keys), DELIVERY_BROADCAST_ROWS)
     joined = target.join(delta, list(keys), "left")
     stock = F.when(F.col("_lines").isNotNull(), F.col("available_numbers") + F.col("_delta")) \
         .otherwise(F.col("available_numbers"))
@@ -79,15 +84,25 @@ def overwrite_by_title(book: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("publisher_name", "year_publication", "amount")).alias("_win"))
         .select("title", F.col("_win.amount").alias("_amount"), F.lit(True).alias("_won"))
     )
-    joined = book.join(winners, "title", "left")
+    joined = book.join(bounded_broadcast(winners, DELIVERY_BROADCAST_ROWS), "title", "left")
     stock = F.when(F.col("_won"), F.col("_amount")).otherwise(F.col("available_numbers"))
     return joined.withColumn("available_numbers", stock).select(*BOOK_COLUMNS)
 
 
+def present_keys(target: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct non-NULL ``keys`` of ``target`` that some line also carries.
+
+    The delivered keys are broadcast behind a row check, so the catalogue is
+    filtered map-side and only its few matching keys are de-duplicated and
+    shuffled, instead of every catalogue key.
+    """
+    delivered = bounded_broadcast(_non_null(lines.select(*keys), keys).distinct(), DELIVERY_BROADCAST_ROWS)
+    return target.select(*keys).join(delivered, list(keys), "left_semi").distinct()
+
+
 def unmatched_lines(lines: DataFrame, target: DataFrame, keys: Sequence[str] = TITLE_YEAR) -> DataFrame:
     """Lines (repeats kept) for which no target row is equal on every key; NULL never matches."""
-    present = _non_null(target.select(*keys), keys).distinct()
-    return lines.join(present, list(keys), "left_anti").select(*lines.columns)
+    return lines.join(present_keys(target, lines, keys), list(keys), "left_anti").select(*lines.columns)
 
 
 def resolve_publisher(lines: DataFrame, publisher: DataFrame) -> DataFrame:
@@ -168,7 +183,11 @@ def split_delivery(lines: DataFrame, book: DataFrame, publisher: DataFrame) -> D
     title is in T, repeats kept; ``existing`` the distinct other lines, including
     lines with a NULL title.
     """
-    uncatalogued = lines.select(*EDITION).subtract(catalogue_editions(book, publisher))
+    # Only catalogue editions whose title was delivered can cancel a delivered edition.
+    delivered_titles = bounded_broadcast(
+        lines.where(F.col("title").isNotNull()).select("title").distinct(), DELIVERY_BROADCAST_ROWS)
+    candidates = catalogue_editions(book.join(delivered_titles, "title", "left_semi"), publisher)
+    uncatalogued = lines.select(*EDITION).subtract(candidates)
     titles = uncatalogued.where(F.col("title").isNotNull()).select("title").distinct()
     new = lines.join(titles, "title", "left_semi").select(*lines.columns)
     existing = lines.distinct().join(titles, "title", "left_anti").select(*lines.columns)
@@ -210,7 +229,7 @@ def catalogued_lines(lines: DataFrame, book: DataFrame, publisher: DataFrame) ->
     A line is catalogued when some book has its title and year and a publisher
     row named like the line's publisher; NULLs never match.
     """
-    present = _non_null(catalogue_editions(book, publisher), EDITION).distinct()
+    present = present_keys(catalogue_editions(book, publisher), lines, EDITION)
     catalogued = lines.join(present, list(EDITION), "left_semi").select(*lines.columns)
     uncatalogued = lines.join(present, list(EDITION), "left_anti").select(*lines.columns)
     return catalogued, uncatalogued
