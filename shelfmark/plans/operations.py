@@ -317,9 +317,13 @@ FROM book_author ba JOIN author a ON ba.author_id = a.author_id JOIN book b ON b
 
 
 def join_composite(book: DataFrame, new_book: DataFrame) -> DataFrame:
-    """Pairs of an edition and a delivery line equal on title and year."""
+    """Pairs of an edition and a delivery line equal on title and year.
+
+    The delivery side is broadcast behind a row check, so the catalogue is not shuffled.
+    """
+    lines = bounded_broadcast(new_book, changes.DELIVERY_BROADCAST_ROWS)
     return book.select("book_id", "title", "year_publication") \
-        .join(new_book, ["title", "year_publication"]).select("book_id", "publisher_name", "amount")
+        .join(lines, ["title", "year_publication"]).select("book_id", "publisher_name", "amount")
 
 
 JOIN_COMPOSITE_SQL = """
@@ -363,8 +367,11 @@ ANTI_NOT_IN_SQL = "SELECT book_id, title FROM book WHERE book_id NOT IN (SELECT
 
 
 def semi_in(new_book: DataFrame, book: DataFrame) -> DataFrame:
-    """Delivery lines whose title is some edition's title; each line appears once."""
-    return new_book.join(book.select("title"), "title", "left_semi")
+    """Delivery lines whose title is some edition's title; each line appears once.
+
+    The catalogue is first reduced to the delivered titles it holds.
+    """
+    return new_book.join(changes.present_keys(book, new_book, ["title"]), "title", "left_semi")
 
 
 SEMI_IN_SQL = "SELECT * FROM new_book WHERE title IN (SELECT title FROM book)"
@@ -496,8 +503,9 @@ SELECT book_id, CAST(abs(available_numbers - m) AS DOUBLE) AS gap FROM book, mea
 
 def add_subtract(book: DataFrame, new_book: DataFrame) -> DataFrame:
     """Stock plus one matching line's amount, per (edition, line) pair."""
+    lines = bounded_broadcast(new_book.select("title", "year_publication", "amount"), changes.DELIVERY_BROADCAST_ROWS)
     pairs = book.select("book_id", "title", "year_publication", "available_numbers") \
-        .join(new_book.select("title", "year_publication", "amount"), ["title", "year_publication"])
+        .join(lines, ["title", "year_publication"])
     return pairs.select("book_id", "available_numbers", "amount",
                         (F.col("available_numbers") + F.col("amount")).alias("new_stock"))
 
