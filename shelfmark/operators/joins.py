@@ -49,16 +49,17 @@ def not_in(df: DataFrame, column: str, values: DataFrame, value_column: str | No
 
     One NULL among the values leaves no row; an empty list keeps every row,
     including rows whose own value is NULL. The membership test is a shuffled
-    anti join against the distinct values, and the two flags are one-row
-    scalar subqueries, so nothing about the list is broadcast.
+    anti join against the distinct values, and the two counts come from one
+    one-row scalar subquery, so nothing about the list is broadcast.
     """
     value_column = value_column or column
     vals = values.select(F.col(value_column).alias("_v"))
-    n_values = vals.agg(F.count(F.lit(1))).scalar()
-    n_nulls = vals.agg(F.count_if(F.col("_v").isNull())).scalar()
+    # One scalar subquery yields both counts, so the list is scanned once for them.
+    flags = vals.agg(F.struct(F.count(F.lit(1)).alias("n"),
+                              F.count_if(F.col("_v").isNull()).alias("nulls"))).scalar()
     present = vals.where(F.col("_v").isNotNull()).distinct()
     kept = df.join(present, df[column] == present["_v"], "left_anti")
-    return kept.where((n_values == 0) | ((n_nulls == 0) & F.col(column).isNotNull()))
+    return kept.where((flags["n"] == 0) | ((flags["nulls"] == 0) & F.col(column).isNotNull()))
 
 
 def null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
