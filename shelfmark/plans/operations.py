@@ -111,9 +111,10 @@ def window_partition_avg(book: DataFrame) -> DataFrame:
 
     The per-title mean is aggregated (map-side combined) and joined back on a
     null-safe title key, instead of a window that would put all editions of a
-    popular title into one task.
+    popular title into one task. The means are broadcast while their row count
+    stays under the check, so the books are not shuffled a second time.
     """
-    means = book.groupBy("title").agg(F.avg("available_numbers").alias("title_avg_stock"))
+    means = bounded_broadcast(book.groupBy("title").agg(F.avg("available_numbers").alias("title_avg_stock")))
     books = book.select("book_id", "title")
     joined = books.join(means, books["title"].eqNullSafe(means["title"]))
     return joined.select("book_id", books["title"], "title_avg_stock")
