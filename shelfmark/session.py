@@ -7,6 +7,8 @@ file system; the library never falls back to a machine-local folder there.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -86,3 +88,22 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/shelfmark-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Spark's Python workers import this package when it is not installed for them.
+
+    The package is sent along with the application, once per session, unless it lies
+    in a folder that workers search anyway (an installed package or PYTHONPATH).
+    """
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    searched = [os.path.abspath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent in searched or os.path.basename(parent) in ("site-packages", "dist-packages"):
+        return
+    if getattr(spark.sparkContext, "_shelfmark_shipped", False):
+        return
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="shelfmark-package-"))
+    archive = shutil.make_archive(os.path.join(folder, "shelfmark"), "zip", parent, os.path.basename(package))
+    spark.sparkContext.addPyFile(archive)
+    spark.sparkContext._shelfmark_shipped = True
