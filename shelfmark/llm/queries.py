@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.llm import byte_bpe, line_dedup, minhash_dedup, packing, quality_rules, token_counts, token_files
+from shelfmark.llm import (byte_bpe, context_mixing, embedding_dedup, line_dedup, minhash_dedup, packing, quality_classifier, quality_rules,
+                           token_counts, token_files)
 from shelfmark.session import run_dir, ship_package
 
 
@@ -58,3 +59,19 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their four-word shingles."""
     return minhash_dedup.near_duplicates(_table(spark, root, "documents"), shingle_words=4)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability under a model learned from the documents not held out."""
+    return context_mixing.score_documents(_table(spark, root, "documents"))
+
+
+def vector_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's number of near duplicates and the group it belongs to."""
+    return embedding_dedup.link_vectors(_table(spark, root, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of being good, and whether the classifier keeps it."""
+    scored = quality_classifier.classify_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
+    return scored.select("doc_id", "quality_probability", "kept")
