@@ -9,6 +9,10 @@ blocks, where the number arrays turn them back into documents.
 A word crosses the network once per block that holds it, not once per occurrence,
 so a word found in every document is no hot key. Words travel packed, many to a
 row, by bucket of their hash.
+
+The texts are read twice, once for the words and once for the number arrays, since
+reading again is cheaper than storing. Both passes must see the same rows in the same
+order, as a scan of files gives them; checksums stop a run where they did not.
 """
 
 from __future__ import annotations
@@ -19,9 +23,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-from shelfmark.session import run_dir
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 48 << 20
 DOCUMENT, ORDER = -1, -2
@@ -64,18 +67,24 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 _SCHEMA = "block long, bucket int, doc long, size long, data binary, weights binary"
 
 
-def _number_words(split: Callable[[str], list[bytes]], buckets: int, counted: Callable[[int], bool] | None, ids: str, text: str):
+def _number_words(split: Callable[[str], list[bytes]], buckets: int, counted: Callable[[int], bool] | None, documents: bool):
+    """Rows of either the documents' number arrays or the packed words, for the blocks of one partition."""
+
     def close(block: int, numbers: dict[bytes, int], weights: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         words = list(numbers)
         of = np.fromiter((zlib.crc32(w) % buckets for w in words), dtype=np.int32, count=len(words))
         order = np.argsort(of, kind="stable")
         cuts = np.searchsorted(of[order], np.arange(buckets + 1))
-        yield _batch([(block, ORDER, None, len(words), pack_numbers(order.astype(np.uint32)), None)])
-        rows = []
+        rows, sums = [], []
         for bucket in np.flatnonzero(np.diff(cuts)).tolist():
             own = order[cuts[bucket]: cuts[bucket + 1]]
-            rows.append((block, bucket, None, None, pack_strings([words[i] for i in own.tolist()]),
-                         None if weights is None else pack_numbers(weights[own])))
+            listed = [words[i] for i in own.tolist()]
+            if documents:
+                sums.append(_checksum(listed))
+            else:
+                rows.append((block, bucket, None, None, pack_strings(listed), None if weights is None else pack_numbers(weights[own])))
+        if documents:
+            rows.append((block, ORDER, None, None, pack_numbers(order.astype(np.uint32)), pack_numbers(np.array(sums, dtype=np.uint32))))
         yield _batch(rows)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,11 +94,12 @@ def _number_words(split: Callable[[str], list[bytes]], buckets: int, counted: Ca
         is_open = False
         for batch in batches:
             rows = []
-            for doc_id, value in zip(batch.column(ids).to_pylist(), batch.column(text)):
+            for doc_id, value in zip(batch.column("doc").to_pylist(), batch.column("text")):
                 whole = value.as_py() or ""
                 codes = np.array([numbers.setdefault(w, len(numbers)) for w in split(whole)], dtype=np.uint32)
-                rows.append((block, DOCUMENT, doc_id, len(whole) if whole.isascii() else len(whole.encode()), pack_numbers(codes), None))
-                if counted and counted(doc_id):
+                if documents:
+                    rows.append((block, DOCUMENT, doc_id, len(whole) if whole.isascii() else len(whole.encode()), pack_numbers(codes), None))
+                elif counted and counted(doc_id):
                     if len(numbers) > len(weights):
                         weights = np.concatenate([weights, np.zeros(len(numbers), dtype=np.uint32)])
                     np.add.at(weights, codes, 1)
@@ -108,8 +118,12 @@ def _number_words(split: Callable[[str], list[bytes]], buckets: int, counted: Ca
     return number
 
 
+def _checksum(words: list[bytes]) -> int:
+    return zlib.crc32(b"\0".join(words))
+
+
 class WordBlocks:
-    """A corpus as blocks of numbered distinct words, stored in the shared folder."""
+    """A corpus as blocks of numbered distinct words."""
 
     def __init__(self, docs: DataFrame, split: Callable[[str], list[bytes]], *, counted: Callable[[int], bool] | None = None,
                  id_col: str = "doc_id", text_col: str = "text"):
@@ -118,17 +132,12 @@ class WordBlocks:
         With ``counted``, each word also carries how often it occurs in the
         documents whose id ``counted`` accepts.
         """
-        self.spark: SparkSession = docs.sparkSession
         docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
         # The bucket count follows the input, so that one bucket's distinct words fit in a task.
-        self.buckets = min(8192, max(256, 4 * docs.rdd.getNumPartitions()))
-        self.path = run_dir(self.spark, "words")
-        docs.mapInArrow(_number_words(split, self.buckets, counted, "doc", "text"), _SCHEMA).write.parquet(self.path)
-        self.rows = self.spark.read.schema(_SCHEMA).parquet(self.path)
-
-    def words(self) -> DataFrame:
-        """Packed distinct words per block and bucket."""
-        return self.rows.where("bucket >= 0").select("block", "bucket", "data", "weights")
+        buckets = min(8192, max(256, 4 * docs.rdd.getNumPartitions()))
+        #: Packed distinct words per block and bucket.
+        self.words = docs.mapInArrow(_number_words(split, buckets, counted, False), _SCHEMA)
+        self.documents = docs.mapInArrow(_number_words(split, buckets, None, True), _SCHEMA)
 
     def results(self, work: Callable[[], Callable[[list[bytes]], bytes]]) -> DataFrame:
         """Apply ``work`` to the distinct words, bucket by bucket.
@@ -145,10 +154,11 @@ class WordBlocks:
                 for block, bucket, data in zip(*(batch.column(c).to_pylist() for c in ("block", "bucket", "data"))):
                     if bucket != current:
                         current, encode = bucket, work()
-                    rows.append((block, bucket, None, None, encode(unpack_strings(data)), None))
+                    words = unpack_strings(data)
+                    rows.append((block, bucket, None, _checksum(words), encode(words), None))
                 yield _batch(rows)
 
-        dealt = self.words().select("block", "bucket", "data").repartition("bucket").sortWithinPartitions("bucket")
+        dealt = self.words.select("block", "bucket", "data").repartition("bucket").sortWithinPartitions("bucket")
         return dealt.mapInArrow(run, _SCHEMA)
 
     def assemble(self, results: DataFrame, unpack: Callable[[list[bytes]], object],
@@ -161,7 +171,7 @@ class WordBlocks:
         """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            current, order, parts, table = None, None, [], None
+            current, order, expected, sums, parts, table = None, None, None, [], [], None
             for batch in batches:
                 codes, docs, sizes = [], [], []
 
@@ -170,30 +180,30 @@ class WordBlocks:
                         yield pa.RecordBatch.from_arrays(finish(table, codes, docs, sizes), names=names)
                     codes.clear(), docs.clear(), sizes.clear()
 
-                for block, bucket, doc, size, data in zip(*(batch.column(c).to_pylist() for c in ("block", "bucket", "doc", "size", "data"))):
+                for block, bucket, doc, size, data, weights in zip(*(batch.column(c).to_pylist() for c in batch.schema.names)):
                     if block != current:
                         yield from flush()
-                        current, order, parts, table = block, None, [], None
+                        current, sums, parts, table = block, [], [], None
                     if bucket == ORDER:
-                        order = unpack_numbers(data)
+                        order, expected = unpack_numbers(data), unpack_numbers(weights).tolist()
                     elif bucket >= 0:
                         parts.append(data)
+                        sums.append(size)
                     else:
                         if table is None:
+                            if sums != expected:
+                                raise RuntimeError("the documents changed between two reads; store them before this step")
                             table, parts = reorder(unpack(parts), order), []
                         codes.append(unpack_numbers(data))
                         docs.append(doc)
                         sizes.append(size)
                 yield from flush()
 
-        from pyspark.sql.types import StructType
-
         names = StructType.fromDDL(schema).names
-        own = self.rows.where("bucket < 0")
         # Within a block: word order, results by bucket, then the documents.
         stage = F.when(F.col("bucket") == ORDER, -1).when(F.col("bucket") == DOCUMENT, 1 << 30).otherwise(F.col("bucket"))
-        together = own.unionByName(results).withColumn("stage", stage)
-        dealt = together.repartition("block").sortWithinPartitions("block", "stage").drop("stage")
+        together = self.documents.unionByName(results).withColumn("stage", stage)
+        dealt = together.repartition("block").sortWithinPartitions("block", "stage").select(*StructType.fromDDL(_SCHEMA).names)
         return dealt.mapInArrow(run, schema)
 
 
