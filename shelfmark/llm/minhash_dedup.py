@@ -81,7 +81,8 @@ def _sign(size: int):
                     counts.append(len(own))
                     prints.append((int(own.sum(dtype=np.uint64)), int(mix(own * np.uint64(3)).sum(dtype=np.uint64))))
                     least = signature(own)
-                    marks.append((least >> np.uint32(24)).astype(np.uint8).tobytes() if len(own) else b"")
+                    # The low byte of each value tells equal from unequal; the high bytes of small values are all zero.
+                    marks.append(least.astype(np.uint8).tobytes() if len(own) else b"")
                     keys = np.arange(BANDS, dtype=np.uint64)
                     for k in range(ROWS):
                         keys = mix(keys * np.uint64(5) + least.reshape(BANDS, ROWS)[:, k])
@@ -115,24 +116,27 @@ def _search_blocks(threshold: float, miss: float):
     def pairs(key: tuple, rows: list) -> Iterator[tuple[int, int]]:
         home, ids, component, marks = (np.array(c) for c in zip(*[r[:3] + (0,) for r in rows]))
         marks = np.frombuffer(b"".join(r[3] for r in rows), dtype=np.uint8).reshape(-1, SIZE)
+        bands = marks.reshape(len(rows), BANDS, ROWS)[:, : key[3]]
         for at in range(len(rows)):
             other = np.arange(at + 1, len(rows))
             # Two blocks meet to compare across; each block compares within itself in its own group.
             other = other[(component[other] != component[at]) & ((home[other] != home[at]) | (key[1] == key[2]))]
             if len(other):
-                for found in other[plausible(np.broadcast_to(marks[at], (len(other), SIZE)), marks[other], threshold, miss)]:
+                near = other[plausible(np.broadcast_to(marks[at], (len(other), SIZE)), marks[other], threshold, miss)]
+                # A pair that also meets in an earlier band is found there.
+                for found in near[~(bands[near] == bands[at]).all(axis=2).any(axis=1)]:
                     yield int(ids[at]), int(ids[found])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, rows = None, []
         for batch in batches:
             found = []
-            columns = [batch.column(c).to_pylist() for c in ("key", "low", "high", "home", "doc", "component", "marks")]
-            for key, low, high, *row in zip(*columns):
-                if (key, low, high) != current:
+            columns = [batch.column(c).to_pylist() for c in ("key", "low", "high", "band", "home", "doc", "component", "marks")]
+            for key, low, high, band, *row in zip(*columns):
+                if (key, low, high, band) != current:
                     if len(rows) > 1:
                         found += pairs(current, rows)
-                    current, rows = (key, low, high), []
+                    current, rows = (key, low, high, band), []
                 rows.append(tuple(row))
             yield _pairs(found)
         if len(rows) > 1:
@@ -194,7 +198,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     chosen = worded.join(first.select("first"), F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
 
     # One row per representative and band that shares its bucket with another.
-    band_rows = chosen.select(F.explode("bands").alias("key"), F.col("doc_id").alias("doc"))
+    band_rows = chosen.select(F.posexplode("bands").alias("band", "key"), F.col("doc_id").alias("doc"))
     shared = band_rows.groupBy("key").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last")).where("pivot < last").drop("last")
     members = stored(band_rows.join(shared, "key"), "buckets")
     marks = chosen.select(F.col("doc_id").alias("doc"), "marks")
@@ -216,10 +220,10 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     placed = members.join(grouped, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     mixed = placed.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("c"), F.max("component").alias("d")).where("c < d AND size > 2").select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     spread = (placed.join(mixed, "key").withColumn("home", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
-              .select("key", "home", "doc", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("met"))
+              .select("key", "band", "home", "doc", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("met"))
               .withColumn("low", F.least("home", "met")).withColumn("high", F.greatest("home", "met")).drop("met"))
     dealt = spread.join(marks, "doc").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    crossing = dealt.select("key", "low", "high", "home", "doc", "component", "marks").mapInArrow(_search_blocks(threshold, miss), "a long, b long").distinct()
+    crossing = dealt.select("key", "low", "high", "band", "home", "doc", "component", "marks").mapInArrow(_search_blocks(threshold, miss), "a long, b long").distinct()
     more = stored(linked(crossing.join(stars, ["a", "b"], "left_anti")), "more")
 
     components = connected_components(links.union(more).union(copies))
