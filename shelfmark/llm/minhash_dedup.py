@@ -199,8 +199,13 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
 
     # One row per representative and band that shares its bucket with another.
     band_rows = chosen.select(F.posexplode("bands").alias("band", "key"), F.col("doc_id").alias("doc"))
-    shared = band_rows.groupBy("key").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last")).where("pivot < last").drop("last")
-    members = stored(band_rows.join(shared, "key"), "buckets")
+    shared = band_rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    meeting = stored(band_rows.join(shared, "key"), "buckets")
+    # A bucket's pivot is the member that meets most others over all bands. In a group of near copies
+    # that is the text they were made from, which links with copies that do not link with each other.
+    met = meeting.groupBy("doc").agg(F.sum("size").alias("met"))
+    pivots = meeting.join(met, "doc").groupBy("key").agg(F.max(F.struct("met", (-F.col("doc")).alias("minus"))).alias("top")).selectExpr("key", "-top.minus AS pivot")
+    members = stored(meeting.drop("size").join(pivots, "key"), "members")
     marks = chosen.select(F.col("doc_id").alias("doc"), "marks")
 
     def linked(candidates: DataFrame) -> DataFrame:
@@ -211,7 +216,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
         return pairs.mapInArrow(_verify(shingle_words, percent), "a long, b long")
 
     repeated = worded.groupBy("doc_id").count().where("count > 1").limit(1).count() > 0
-    stars = members.where("doc <> pivot").selectExpr("pivot AS a", "doc AS b").distinct()
+    stars = members.where("doc <> pivot").selectExpr("least(pivot, doc) AS a", "greatest(pivot, doc) AS b").distinct()
     marked = (stars.join(marks.selectExpr("doc AS a", "marks AS marks_a"), "a").join(marks.selectExpr("doc AS b", "marks AS marks_b"), "b"))
     links = stored(linked(marked.mapInArrow(_screen(threshold, miss), "a long, b long")), "links")
 

@@ -47,8 +47,14 @@ def _exact_fill(free: np.ndarray, gap: int) -> tuple[int, ...] | None:
 def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """Patterns of lengths that fill a sequence, with how many sequences use each.
 
-    ``counts[n]`` is the number of pieces of length ``n``, up to the capacity.
+    ``counts[n]`` is the number of pieces of length ``n``, up to the capacity. Where filling
+    exactly uses up lengths that later sequences needed, plain best fit can need fewer
+    sequences; the smaller plan is taken.
     """
+    return min((_plan(counts, exact) for exact in (True, False)), key=lambda plan: sum(uses for _, uses in plan))
+
+
+def _plan(counts: np.ndarray, exact: bool) -> list[tuple[tuple[int, ...], int]]:
     capacity = len(counts) - 1
     free = counts.astype(np.int64).copy()
     plan = []
@@ -56,7 +62,7 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
         while free[longest]:
             free[longest] -= 1
             gap = capacity - longest
-            fill = () if gap == 0 else _exact_fill(free, gap)
+            fill = () if gap == 0 else _exact_fill(free, gap) if exact else None
             if fill is None:
                 fill = []
                 rest = free.copy()
