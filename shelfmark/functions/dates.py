@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strict_date(text: Column | str) -> Column:
@@ -14,7 +14,7 @@ def strict_date(text: Column | str) -> Column:
     ``2023-02-30``, ``07.05.2022``, empty text, padded text and ``n/a`` all give NULL.
     """
     text = F.col(text) if isinstance(text, str) else text
-    # The pattern fixes the shape; the cast then rejects impossible days such as
+    # The pattern fixes the shape (``\z`` also rejects a final line end); the cast then rejects impossible days such as
     # February 30th. A plain cast is cheaper per row than a formatted parse.
     return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 

@@ -32,7 +32,7 @@ from shelfmark.plans.operations import (
     _appended_sql,
 )
 from shelfmark.schema import LIBRARY_TABLES, LOADED_SCHEMAS
-from shelfmark.sources.snapshots import SnapshotStore, replace_table, replace_table_with_id
+from shelfmark.sources.snapshots import SnapshotStore, replace_table
 from shelfmark.sources.tables import Library, read_text_table
 
 def run_concurrently(work: Callable[[str], tuple], names: Sequence[str], threads: int = 4) -> list[tuple]:
@@ -58,9 +58,14 @@ RESTOCKS: dict[str, Callable[[DataFrame, DataFrame, DataFrame], changes.Restock]
 
 @dataclass
 class RestockRun:
-    """Outputs of one applied delivery, read back from the snapshot store."""
+    """A delivery's outputs, read back from the snapshot store.
+
+    ``book`` is the latest catalogue. ``rejects`` and ``changes`` belong to ``version``,
+    which holds this delivery; ``applied`` is false if an earlier call had applied it.
+    """
 
     version: int
+    applied: bool
     book: DataFrame
     rejects: DataFrame
     changes: DataFrame
@@ -84,8 +89,8 @@ def apply_delivery(
     book: DataFrame,
     publisher: DataFrame,
     delivery: DataFrame,
+    delivery_id: str,
     mode: str = "merge",
-    change_id: str | None = None,
 ) -> RestockRun:
     """Stage a delivery and apply it to the catalogue as the next snapshot.
 
@@ -93,12 +98,12 @@ def apply_delivery(
     snapshot store ``book/table`` (next book table), ``book/rejects`` (lines
     that could not be applied) and ``book/changes`` (books before and after).
     ``book`` is the starting catalogue when the store holds no snapshot yet.
-    The change id defaults to a fingerprint of the staged lines, so rerunning
-    the same delivery returns the committed version instead of re-applying it.
+    ``delivery_id`` names the delivery, for example by its number or file name. Each id
+    is applied once, whatever its lines: a repeat order needs an id of its own, and a
+    delivery sent again under its old id changes nothing.
     """
     restock = RESTOCKS[mode]
-    staged, fingerprint = replace_table_with_id(_typed_lines(delivery), f"{store_root}/staging")
-    change_id = f"{mode}:{change_id or fingerprint}"
+    staged = stage_values(delivery, f"{store_root}/staging")
     store = SnapshotStore(spark, f"{store_root}/book", base=book)
 
     def change(prior: DataFrame) -> dict:
@@ -109,8 +114,8 @@ def apply_delivery(
             "changes": lambda before, after: changes.before_after(before, after),
         }
 
-    version = store.apply(change_id, change)
-    return RestockRun(version, store.read(version), store.read(version, "rejects"),
+    version, applied = store.apply(delivery_id, change)
+    return RestockRun(version, applied, store.read(), store.read(version, "rejects"),
                       store.read(version, "changes"), staged)
 
 
@@ -208,29 +213,25 @@ def load_library(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "
     ``fmt`` is ``parquet`` (``<raw_root>/<table>.parquet``) or ``csv`` (UTF-8
     text with a header line, optionally with a byte-order mark:
     ``<raw_root>/<table>.csv``). Loan dates become DATE (invalid text NULL) and
-    copies of a loan are written once; every other row is written as read. Rows
-    read are counted by an observation on the write itself, rows written from
-    the stored files, so no table is scanned twice. Repeated and orphan keys
-    are written to ``<out_root>/_key_problems``. Each table replaces its
+    copies of a loan are written once; every other row is written as read. Repeated
+    and orphan keys of the raw tables are written to ``<out_root>/_key_problems``. Each table replaces its
     earlier version.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported format {fmt!r}")
-    raw = Library(spark, raw_root)
+    library = Library(spark, raw_root)
+    raw = {n: library.table(n) if fmt == "parquet" else read_text_table(spark, f"{raw_root}/{n}.csv", n)
+           for n in LIBRARY_TABLES}
 
     def load(name: str) -> tuple[str, int, int]:
-        seen = Observation(f"read_{name}")
-        source = raw.table(name) if fmt == "parquet" else read_text_table(spark, f"{raw_root}/{name}.csv", name)
-        frame = source.observe(seen, F.count(F.lit(1)).alias("rows"))
-        if name == "book_reader":
-            frame = typed_loans(frame)
+        frame = typed_loans(raw[name]) if name == "book_reader" else raw[name]
         frame.write.mode("overwrite").parquet(f"{out_root}/{name}.parquet")
         written = spark.read.parquet(f"{out_root}/{name}.parquet").count()
-        return name, int(seen.get["rows"]), int(written)
+        return name, raw[name].count(), written
 
     counts = run_concurrently(load, LIBRARY_TABLES)
     loaded = Library(spark, out_root, LOADED_SCHEMAS)
-    problems = replace_table(check_keys({n: loaded.table(n) for n in LIBRARY_TABLES}),
+    problems = replace_table(check_keys(raw),
                              f"{out_root}/_key_problems")
     return LoadResult(spark.createDataFrame(counts, LOAD_REPORT), loaded, problems)
 
@@ -244,8 +245,6 @@ LIBRARY_LOAD_SQL = "\nUNION ALL\n".join(
 @dataclass
 class EntryResult:
     load: LoadResult
-    authors: int
-    readers: int
     searches: DataFrame
 
 
@@ -259,8 +258,9 @@ def library_entry(spark: SparkSession, raw_root: str, out_root: str,
     """
     load = load_library(spark, raw_root, out_root)
     lib = load.tables
-    authors = lib.author.count()
-    readers = lib.reader.count()
+    for people in (lib.author, lib.reader):
+        # A count would read no column; the no-op sink reads every value on the executors.
+        people.write.format("noop").mode("overwrite").save()
     plain = reports.catalog_search(lib.book, lib.genre, lib.publisher, *search)
     labelled = reports.catalog_search_labeled(lib.book, lib.genre, lib.publisher, *labelled_search)
     names = ["title", "publisher_name", "year_publication"]
@@ -268,7 +268,7 @@ def library_entry(spark: SparkSession, raw_root: str, out_root: str,
         plain.select(F.lit("catalog_search").alias("search"), *names)
         .unionByName(labelled.toDF(*names).select(F.lit("catalog_search_labeled").alias("search"), *names))
     )
-    return EntryResult(load, authors, readers, searches)
+    return EntryResult(load, searches)
 
 
 LIBRARY_ENTRY_SQL = (

@@ -1,8 +1,9 @@
 """Runnable queries: each takes a session and the folder holding the library tables.
 
-Every function reads the whole tables under ``root`` and returns a DataFrame;
-jobs that write (snapshots, side outputs, stream sinks) write below a new run
-folder inside the session's shared checkpoint folder.
+Every function reads the whole tables under ``root`` and returns a DataFrame.
+Jobs that write take the folder ``out``; a rerun into the same folder replaces
+tables there and builds on the catalogue stored there. Without it they write below
+a new run folder inside the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from shelfmark.sources import snapshots
 from shelfmark.sources.tables import Library
 
 
-def catalog_search(spark: SparkSession, root: str) -> DataFrame:
+def catalog_search(spark: SparkSession, root: str, genre: str = reports.DEFAULT_GENRE,
+                   year: int = reports.DEFAULT_YEAR) -> DataFrame:
     lib = Library(spark, root)
-    return reports.catalog_search(lib.book, lib.genre, lib.publisher)
+    return reports.catalog_search(lib.book, lib.genre, lib.publisher, genre, year)
 
 
-def catalog_search_labeled(spark: SparkSession, root: str) -> DataFrame:
+def catalog_search_labeled(spark: SparkSession, root: str, genre: str = reports.LABELLED_GENRE,
+                           year: int = reports.DEFAULT_YEAR) -> DataFrame:
     lib = Library(spark, root)
-    return reports.catalog_search_labeled(lib.book, lib.genre, lib.publisher)
+    return reports.catalog_search_labeled(lib.book, lib.genre, lib.publisher, genre, year)
 
 
 def long_loans(spark: SparkSession, root: str) -> DataFrame:
@@ -272,30 +275,30 @@ def before_after(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- jobs
 
-def _restock(spark: SparkSession, root: str, mode: str) -> DataFrame:
+def _restock(spark: SparkSession, root: str, mode: str, delivery_id: str, out: str | None) -> DataFrame:
     lib = Library(spark, root)
-    run = jobs.apply_delivery(spark, run_dir(spark, f"restock_{mode}"), lib.book, lib.publisher, lib.new_book, mode)
-    return run.book
+    store = out or run_dir(spark, f"restock_{mode}")
+    return jobs.apply_delivery(spark, store, lib.book, lib.publisher, lib.new_book, delivery_id, mode).book
 
 
-def restock_merge(spark: SparkSession, root: str) -> DataFrame:
-    return _restock(spark, root, "merge")
+def restock_merge(spark: SparkSession, root: str, delivery_id: str = "new_book", out: str | None = None) -> DataFrame:
+    return _restock(spark, root, "merge", delivery_id, out)
 
 
-def restock_merge_by_edition(spark: SparkSession, root: str) -> DataFrame:
-    return _restock(spark, root, "merge_by_edition")
+def restock_merge_by_edition(spark: SparkSession, root: str, delivery_id: str = "new_book", out: str | None = None) -> DataFrame:
+    return _restock(spark, root, "merge_by_edition", delivery_id, out)
 
 
-def restock_overwrite(spark: SparkSession, root: str) -> DataFrame:
-    return _restock(spark, root, "overwrite")
+def restock_overwrite(spark: SparkSession, root: str, delivery_id: str = "new_book", out: str | None = None) -> DataFrame:
+    return _restock(spark, root, "overwrite", delivery_id, out)
 
 
-def restock_overwrite_by_edition(spark: SparkSession, root: str) -> DataFrame:
-    return _restock(spark, root, "overwrite_by_edition")
+def restock_overwrite_by_edition(spark: SparkSession, root: str, delivery_id: str = "new_book", out: str | None = None) -> DataFrame:
+    return _restock(spark, root, "overwrite_by_edition", delivery_id, out)
 
 
-def replace_table(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.replace_table(Library(spark, root).book, f"{run_dir(spark, 'replace_table')}/book")
+def replace_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return snapshots.replace_table(Library(spark, root).book, f"{out or run_dir(spark, 'replace_table')}/book")
 
 
 def stage_values(spark: SparkSession, root: str) -> DataFrame:
@@ -310,12 +313,12 @@ def loan_date_check(spark: SparkSession, root: str) -> DataFrame:
     return jobs.quarantine_loans(Library(spark, root).book_reader, f"{run_dir(spark, 'loan_date_check')}/quarantine")
 
 
-def library_load(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.load_library(spark, root, run_dir(spark, "library_load")).report
+def library_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return jobs.load_library(spark, root, out or run_dir(spark, "library_load")).report
 
 
-def library_entry(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.library_entry(spark, root, run_dir(spark, "library_entry")).searches
+def library_entry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return jobs.library_entry(spark, root, out or run_dir(spark, "library_entry")).searches
 
 
 def variant_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,29 +37,6 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def fingerprint_columns(df: DataFrame) -> list:
-    """Aggregates whose values together fingerprint a table's rows, in any order."""
-    return [F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")]
-
-
-def content_id(df: DataFrame) -> str:
-    """An order-independent fingerprint of a table's rows, used as a change id.
-
-    It is the row count and the sum of 64-bit row hashes, computed in one
-    distributed aggregation.
-    """
-    row = df.agg(*fingerprint_columns(df)).first()
-    return f"{row['n']}-{row['h']}"
-
-
-def replace_table_with_id(df: DataFrame, path: str) -> tuple[DataFrame, str]:
-    """:func:`replace_table` that also returns the rows' fingerprint, observed during the write."""
-    seen = Observation("fingerprint")
-    df.observe(seen, *fingerprint_columns(df)).write.mode("overwrite").parquet(path)
-    row = seen.get
-    return df.sparkSession.read.schema(df.schema).parquet(path), f"{row['n']}-{row['h']}"
-
-
 class SnapshotStore:
     """Versioned snapshots of one table below ``root``.
 
@@ -78,7 +55,9 @@ class SnapshotStore:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest_version(self) -> int | None:
@@ -114,8 +93,11 @@ class SnapshotStore:
         self,
         change_id: str,
         change: Callable[[DataFrame], dict[str, DataFrame | Callable[[DataFrame, DataFrame], DataFrame]]],
-    ) -> int:
-        """Apply ``change`` once and return the version that holds its result.
+    ) -> tuple[int, bool]:
+        """Apply ``change`` once; returns the version that holds its result and whether this call made it.
+
+        ``change_id`` is the caller's name for the change, such as a delivery number. Content
+        cannot tell a change that is sent again from a new one that happens to be equal.
 
         ``change`` maps the prior snapshot to the outputs of the next version; the
         ``"table"`` entry is the next snapshot, other entries are side outputs.
@@ -124,7 +106,7 @@ class SnapshotStore:
         """
         done = self.committed_version(change_id)
         if done is not None:
-            return done
+            return done, False
         prior = self.latest_version()
         version = 0 if prior is None else prior + 1
         prior_table = self.read(prior)
@@ -141,4 +123,4 @@ class SnapshotStore:
         commit = self.spark.createDataFrame(
             [(version, change_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        return version
+        return version, True

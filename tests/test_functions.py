@@ -23,7 +23,8 @@ def _python_date(text):
 def _date_texts(n, seed=7):
     rng = random.Random(seed)
     out = [None, "", "n/a", "2023-02-30", "2024-02-29", "2023-02-29", "07.05.2022", " 2024-01-01",
-           "2024-01-01 ", "2024-1-01", "+2024-01-01", "12024-01-01", "2024-13-01", "2024-00-10", "0001-01-01"]
+           "2024-01-01 ", "2024-1-01", "+2024-01-01", "12024-01-01", "2024-13-01", "2024-00-10", "0001-01-01",
+           "2024-01-01\n", "2024-01-01\r\n"]
     for _ in range(n):
         y, m, d = rng.randint(1990, 2030), rng.randint(0, 13), rng.randint(0, 32)
         out.append(rng.choice([f"{y:04d}-{m:02d}-{d:02d}", f"{y}-{m}-{d}", f"{d:02d}.{m:02d}.{y}"]))

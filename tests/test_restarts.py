@@ -28,8 +28,8 @@ def _fresh_dir():
 def test_delivery_is_applied_once_even_when_rerun(spark):
     lib = library(spark)
     root = _fresh_dir()
-    first = apply_delivery(spark, root, lib.book, lib.publisher, lib.new_book, "merge")
-    again = apply_delivery(spark, root, lib.book, lib.publisher, lib.new_book, "merge")
+    first = apply_delivery(spark, root, lib.book, lib.publisher, lib.new_book, "1", "merge")
+    again = apply_delivery(spark, root, lib.book, lib.publisher, lib.new_book, "1", "merge")
     assert first.version == again.version == 0
     stock = {r.book_id: r.available_numbers for r in again.book.collect()}
     assert stock[2] == 8 and len(stock) == 9
@@ -53,9 +53,9 @@ def test_stop_before_commit_restarts_from_prior_snapshot(spark):
     with pytest.raises(RuntimeError):
         store.apply("delivery-1", stopped)
     assert store.latest_version() is None
-    assert store.apply("delivery-1", bump) == 0
-    assert store.apply("delivery-1", bump) == 0
-    assert store.apply("delivery-2", bump) == 1
+    assert store.apply("delivery-1", bump) == (0, True)
+    assert store.apply("delivery-1", bump) == (0, False)
+    assert store.apply("delivery-2", bump) == (1, True)
     stock = {r.book_id: r.available_numbers for r in store.read().collect()}
     assert stock[1] == 2 and stock[2] == 5 and stock[8] is None
 
@@ -63,13 +63,36 @@ def test_stop_before_commit_restarts_from_prior_snapshot(spark):
 def test_second_delivery_builds_on_the_first(spark):
     lib = library(spark)
     root = _fresh_dir()
-    apply_delivery(spark, root, lib.book, lib.publisher, lib.new_book, "merge")
+    apply_delivery(spark, root, lib.book, lib.publisher, lib.new_book, "1", "merge")
     extra = spark.createDataFrame([("Beacon", "South", 2018, 1)], lib.new_book.schema)
-    second = apply_delivery(spark, root, lib.book, lib.publisher, extra, "merge")
+    second = apply_delivery(spark, root, lib.book, lib.publisher, extra, "2", "merge")
     assert second.version == 1
     assert {r.book_id: r.available_numbers for r in second.book.collect()}[2] == 9
 
 
+def test_equal_deliveries_count_each_and_a_resent_one_once(spark):
+    lib = library(spark)
+    root = _fresh_dir()
+    # Invented delivery lines; B differs from A only in the edition.
+    a = spark.createDataFrame([("Beacon", "South", 2018, 2)], lib.new_book.schema)
+    b = spark.createDataFrame([("Beacon", "South", 2018, 5)], lib.new_book.schema)
+    start = {r.book_id: r.available_numbers for r in lib.book.collect()}[2]
+    runs = [apply_delivery(spark, root, lib.book, lib.publisher, lines, number)
+            for number, lines in (("1", a), ("2", b), ("3", a), ("1", a))]
+    stocks = [{r.book_id: r.available_numbers for r in run.book.collect()}[2] for run in runs]
+    assert stocks == [start + 2, start + 7, start + 9, start + 9]
+    assert [run.version for run in runs] == [0, 1, 2, 0]
+    assert [run.applied for run in runs] == [True, True, True, False]
+
+
+def test_deliveries_with_swapped_nulls_are_both_applied(spark):
+    lib = library(spark)
+    root = _fresh_dir()
+    for number, line in enumerate([("Gale", "North", None, 2020), ("Gale", "North", 2020, None)]):
+        run = apply_delivery(spark, root, lib.book, lib.publisher, spark.createDataFrame([line], lib.new_book.schema), str(number))
+        assert run.applied and run.version == number
+
+
 # Loan records made up for the stream tests: copies of a loan arrive in different files,
 # one date is invalid and one loan has no book.
 LOAN_FILES = [

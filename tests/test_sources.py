@@ -1,7 +1,9 @@
 """Typed reads from text, whole-table replacement and loading."""
 
+import os
 import tempfile
 
+from shelfmark.plans import jobs, queries
 from shelfmark.plans.jobs import load_library
 from shelfmark.sources.snapshots import replace_table
 from shelfmark.sources.tables import read_text_table
@@ -50,3 +52,10 @@ def test_load_library_from_text_and_parquet_agree(spark):
         loans = {r.book_reader_id: r for r in result.tables.book_reader.collect()}
         assert str(loans[1].borrow_date) == "2024-01-01" and loans[2].borrow_date is None
         assert result.tables.book_reader.schema["borrow_date"].dataType.typeName() == "date"
+
+
+def test_load_reports_the_raw_tables_keys(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "odd")
+    found = jobs.load_library(spark, root, str(tmp_path)).key_problems
+    expected = queries.check_keys(spark, root)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
