@@ -17,13 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfmark.llm.spacechunks import chunk_keys, chunk_text
+from shelfmark.llm.spacechunks import SPLIT_PATTERN, chunk_keys, chunk_text
 from shelfmark.llm.wordexchange import WordBlocks, pack_strings, unpack_strings
 
-# The split pattern that belongs to the byte-level rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes):
     import tiktoken

@@ -2,22 +2,52 @@
 
 from __future__ import annotations
 
+import json
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-from shelfmark.llm.spacechunks import chunk_keys, chunk_text
+import numpy as np
+
+from shelfmark.llm.spacechunks import SPLIT_PATTERN, chunk_keys, chunk_text
 
 GROUP_CHARS = 2 << 20
 
 
+def merge_ranks(vocabulary: str) -> dict[bytes, int] | None:
+    """Token bytes with their ids, if the vocabulary merges plain byte pairs in the order of their ids.
+
+    Such a vocabulary can be encoded by ranks, which is several times faster. Others,
+    and those with a normaliser or a split of their own, give None.
+    """
+    parts = json.loads(vocabulary)
+    split, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    plain = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True) and not parts.get("normalizer")
+    if not plain or model.get("type", "BPE") != "BPE" or model.get("ignore_merges") or model.get("dropout"):
+        return None
+    # Printable bytes stand for themselves in the file, the others for characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(printable)))}
+    merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if merged != sorted(merged) or len(set(merged)) < len(merged):
+        return None
+    added = {t["content"] for t in parts.get("added_tokens", ())}
+    return {bytes(byte_of[c] for c in token): number for token, number in model["vocab"].items() if token not in added}
+
+
 class ChunkEncoder:
     """Whole-text token ids of a byte-level vocabulary, as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, vocabulary: str, remembered: int = 400_000):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        ranks = merge_ranks(vocabulary)
+        self.by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}) if ranks else None
+        if ranks:
+            self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+            self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
@@ -38,12 +68,32 @@ class ChunkEncoder:
                 group, size = [], 0
         yield from self._group(group)
 
+    def _learn(self, keys: list[str]) -> None:
+        """Encode new chunks by rank, many words in one call.
+
+        Words joined by single spaces encode as each does alone, so the ids are cut where
+        their bytes add up to a word's.
+        """
+        words = [key for key in keys if key and key == key.strip()]
+        for low in range(0, len(words), 1024):
+            part = words[low: low + 1024]
+            ids = np.array(self.by_rank.encode_ordinary(" " + " ".join(part)), dtype="<u4")
+            ends = np.cumsum([len(word.encode()) + 1 for word in part])
+            cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()
+            data = ids.tobytes()
+            self.known.update((word, data[a:b]) for word, a, b in zip(part, [0, *cuts], cuts))
+        for key in set(keys).difference(words):
+            self.known[key] = array("I", self.by_rank.encode_ordinary(chunk_text(key))).tobytes()
+
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         keys = [None if any(s in text for s in self.specials) else chunk_keys(text) for text in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
         new = list(set().union(*(k for k in keys if k)) - self.known.keys())
-        self.known.update(zip(new, self._encode([chunk_text(key) for key in new])))
+        if self.by_rank:
+            self._learn(new)
+        else:
+            self.known.update(zip(new, self._encode([chunk_text(key) for key in new])))
         for text, own in zip(texts, keys):
             yield b"".join(map(self.known.__getitem__, own)) if own is not None else next(self._encode([text]))
 
