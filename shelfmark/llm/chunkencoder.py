@@ -7,8 +7,6 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
-
 from shelfmark.llm.spacechunks import SPLIT_PATTERN, chunk_keys, chunk_text
 
 GROUP_CHARS = 2 << 20
@@ -45,9 +43,6 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         ranks = merge_ranks(vocabulary)
         self.by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}) if ranks else None
-        if ranks:
-            self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-            self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
@@ -68,30 +63,14 @@ class ChunkEncoder:
                 group, size = [], 0
         yield from self._group(group)
 
-    def _learn(self, keys: list[str]) -> None:
-        """Encode new chunks by rank, many words in one call.
-
-        Words joined by single spaces encode as each does alone, so the ids are cut where
-        their bytes add up to a word's.
-        """
-        words = [key for key in keys if key and key == key.strip()]
-        for low in range(0, len(words), 1024):
-            part = words[low: low + 1024]
-            ids = np.array(self.by_rank.encode_ordinary(" " + " ".join(part)), dtype="<u4")
-            ends = np.cumsum([len(word.encode()) + 1 for word in part])
-            cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()
-            data = ids.tobytes()
-            self.known.update((word, data[a:b]) for word, a, b in zip(part, [0, *cuts], cuts))
-        for key in set(keys).difference(words):
-            self.known[key] = array("I", self.by_rank.encode_ordinary(chunk_text(key))).tobytes()
-
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         keys = [None if any(s in text for s in self.specials) else chunk_keys(text) for text in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
         new = list(set().union(*(k for k in keys if k)) - self.known.keys())
         if self.by_rank:
-            self._learn(new)
+            encode = self.by_rank.encode_ordinary
+            self.known.update((key, array("I", encode(chunk_text(key))).tobytes()) for key in new)
         else:
             self.known.update(zip(new, self._encode([chunk_text(key) for key in new])))
         for text, own in zip(texts, keys):
