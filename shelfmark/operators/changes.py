@@ -8,7 +8,7 @@ most one delivery row per key however many lines repeat it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from shelfmark.operators.keys import append_with_ids
 from shelfmark.schema import BOOK, DELIVERY_ORDER
 
 BOOK_COLUMNS = tuple(f.name for f in BOOK.fields)
+Store = Callable[[DataFrame], DataFrame]
 
 # Delivery-derived sides (summed keys, winning lines, delivered keys) are broadcast up
 # to this many rows, so the catalogue streams through map-side instead of being
@@ -146,17 +147,24 @@ class Restock:
     appended: DataFrame
 
 
+def as_planned(classified: DataFrame) -> DataFrame:
+    """Leave classified lines unstored; every output that uses them classifies again."""
+    return classified
+
+
 def restock_merge(book: DataFrame, lines: DataFrame, publisher: DataFrame,
-                  keys: Sequence[str] = TITLE_YEAR) -> Restock:
+                  keys: Sequence[str] = TITLE_YEAR, store: Store = as_planned) -> Restock:
     """Additive upsert: matched books gain the delivered copies, the rest become new editions.
 
     ``keys`` is (title, year_publication) by default; pass the full edition key
     (title, publisher_name, year_publication) to match on the publisher as well.
     Matching and appending both read the prior table, so they see one snapshot.
+    ``store`` may write the unmatched lines and read them back, so that numbering,
+    appending and rejecting them does not search the catalogue again.
     """
     updated = add_to_matches(book, lines, keys, publisher)
     target = with_publisher_name(book, publisher) if "publisher_name" in keys else book
-    appended, rejects = new_editions(book, unmatched_lines(lines, target, keys), publisher)
+    appended, rejects = new_editions(book, store(unmatched_lines(lines, target, keys)), publisher)
     return Restock(updated.unionByName(appended), rejects, appended)
 
 
@@ -211,36 +219,36 @@ def classify_delivery(lines: DataFrame, book: DataFrame, publisher: DataFrame) -
     return resolved.select(*LINE_COLUMNS, "copies", cls.alias("class"), "publisher_id")
 
 
-def restock_overwrite(book: DataFrame, lines: DataFrame, publisher: DataFrame) -> Restock:
+def _overwrite(book: DataFrame, publisher: DataFrame, classified: DataFrame) -> Restock:
+    """Overwrite from the lines not flagged ``is_new`` and append the flagged ones."""
+    updated = overwrite_by_title(book, classified.where("NOT is_new").select(*LINE_COLUMNS))
+    appended, rejects = new_editions(book, classified.where("is_new").select(*LINE_COLUMNS), publisher)
+    return Restock(updated.unionByName(appended), rejects, appended)
+
+
+def restock_overwrite(book: DataFrame, lines: DataFrame, publisher: DataFrame, store: Store = as_planned) -> Restock:
     """Overwriting upsert, classifying every line before any change.
 
     Titles of existing lines take their winning line's amount on every edition;
-    new lines with a known publisher are appended, the others rejected.
+    new lines with a known publisher are appended, the others rejected. ``store`` may
+    write the classified lines and read them back, so that each output does not
+    classify them again.
     """
-    split = split_delivery(lines, book, publisher)
-    updated = overwrite_by_title(book, split.existing)
-    appended, rejects = new_editions(book, split.new, publisher)
-    return Restock(updated.unionByName(appended), rejects, appended)
+    titles = split_delivery(lines, book, publisher).new_titles.withColumn("_new", F.lit(True))
+    classified = lines.join(titles, "title", "left").select(*LINE_COLUMNS, F.col("_new").isNotNull().alias("is_new"))
+    return _overwrite(book, publisher, store(classified))
 
 
-def catalogued_lines(lines: DataFrame, book: DataFrame, publisher: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split lines by their own edition key: ``(catalogued, uncatalogued)``, repeats kept.
+def restock_overwrite_by_edition(book: DataFrame, lines: DataFrame, publisher: DataFrame, store: Store = as_planned) -> Restock:
+    """Overwriting upsert in which a catalogued edition is never appended again.
 
-    A line is catalogued when some book has its title and year and a publisher
-    row named like the line's publisher; NULLs never match.
+    A line is catalogued when some book has its title and year and a publisher row
+    named like the line's publisher; NULLs never match. ``store`` is as for
+    :func:`restock_overwrite`.
     """
-    present = present_keys(catalogue_editions(book, publisher), lines, EDITION)
-    catalogued = lines.join(present, list(EDITION), "left_semi").select(*lines.columns)
-    uncatalogued = lines.join(present, list(EDITION), "left_anti").select(*lines.columns)
-    return catalogued, uncatalogued
-
-
-def restock_overwrite_by_edition(book: DataFrame, lines: DataFrame, publisher: DataFrame) -> Restock:
-    """Overwriting upsert in which a catalogued edition is never appended again."""
-    catalogued, uncatalogued = catalogued_lines(lines, book, publisher)
-    updated = overwrite_by_title(book, catalogued)
-    appended, rejects = new_editions(book, uncatalogued, publisher)
-    return Restock(updated.unionByName(appended), rejects, appended)
+    present = present_keys(catalogue_editions(book, publisher), lines, EDITION).withColumn("_known", F.lit(True))
+    classified = lines.join(present, list(EDITION), "left").select(*LINE_COLUMNS, F.col("_known").isNull().alias("is_new"))
+    return _overwrite(book, publisher, store(classified))
 
 
 def row_fingerprint(columns: Sequence[str]):

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +49,9 @@ def run_concurrently(work: Callable[[str], tuple], names: Sequence[str], threads
 
 # ------------------------------------------------------------------ restock
 
-RESTOCKS: dict[str, Callable[[DataFrame, DataFrame, DataFrame], changes.Restock]] = {
-    "merge": lambda book, lines, pub: changes.restock_merge(book, lines, pub),
-    "merge_by_edition": lambda book, lines, pub: changes.restock_merge(book, lines, pub, changes.EDITION),
+RESTOCKS: dict[str, Callable[..., changes.Restock]] = {
+    "merge": changes.restock_merge,
+    "merge_by_edition": partial(changes.restock_merge, keys=changes.EDITION),
     "overwrite": changes.restock_overwrite,
     "overwrite_by_edition": changes.restock_overwrite_by_edition,
 }
@@ -94,8 +95,8 @@ def apply_delivery(
 ) -> RestockRun:
     """Stage a delivery and apply it to the catalogue as the next snapshot.
 
-    Writes below ``store_root``: ``staging`` (the staged lines), and in the
-    snapshot store ``book/table`` (next book table), ``book/rejects`` (lines
+    Writes below ``store_root``: ``staging`` (the staged lines), ``classified`` (the lines
+    compared with the catalogue, once for all outputs), and in the snapshot store ``book/table`` (next book table), ``book/rejects`` (lines
     that could not be applied) and ``book/changes`` (books before and after).
     ``book`` is the starting catalogue when the store holds no snapshot yet.
     ``delivery_id`` names the delivery, for example by its number or file name. Each id
@@ -107,7 +108,7 @@ def apply_delivery(
     store = SnapshotStore(spark, f"{store_root}/book", base=book)
 
     def change(prior: DataFrame) -> dict:
-        result = restock(prior, staged, publisher)
+        result = restock(prior, staged, publisher, store=lambda lines: replace_table(lines, f"{store_root}/classified"))
         return {
             "table": result.book,
             "rejects": result.rejects,
@@ -202,9 +203,19 @@ LOAD_REPORT = T.StructType([
 
 @dataclass
 class LoadResult:
+    """``malformed`` counts, per table read from text, the records that did not fit the schema."""
+
     report: DataFrame
     tables: Library
     key_problems: DataFrame
+    malformed: dict[str, int]
+
+
+def _count_records(table: DataFrame) -> tuple[int, int]:
+    """Records of a text table, and how many of them are malformed."""
+    # Every column is counted, since only the columns in use are parsed and checked.
+    counts = table.agg(F.count(F.lit(1)).alias("_records"), *[F.count(c).alias(c) for c in table.columns]).first()
+    return counts["_records"], counts["_malformed"]
 
 
 def load_library(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parquet") -> LoadResult:
@@ -227,13 +238,17 @@ def load_library(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "
         frame = typed_loans(raw[name]) if name == "book_reader" else raw[name]
         frame.write.mode("overwrite").parquet(f"{out_root}/{name}.parquet")
         written = spark.read.parquet(f"{out_root}/{name}.parquet").count()
-        return name, raw[name].count(), written
+        if fmt == "parquet":
+            return name, raw[name].count(), written
+        records, malformed[name] = _count_records(read_text_table(spark, f"{raw_root}/{name}.csv", name, malformed_col="_malformed"))
+        return name, records, written
 
+    malformed: dict[str, int] = {}
     counts = run_concurrently(load, LIBRARY_TABLES)
     loaded = Library(spark, out_root, LOADED_SCHEMAS)
     problems = replace_table(check_keys(raw),
                              f"{out_root}/_key_problems")
-    return LoadResult(spark.createDataFrame(counts, LOAD_REPORT), loaded, problems)
+    return LoadResult(spark.createDataFrame(counts, LOAD_REPORT), loaded, problems, malformed)
 
 
 LIBRARY_LOAD_SQL = "\nUNION ALL\n".join(

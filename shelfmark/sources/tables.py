@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmark.schema import LIBRARY_TABLES, RAW_SCHEMAS
 
@@ -28,16 +28,23 @@ def read_table(spark: SparkSession, root: str, name: str,
     return spark.read.schema(schemas[name]).parquet(table_path(root, name))
 
 
-def read_text_table(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
+def read_text_table(spark: SparkSession, path: str, name: str, header: bool = True,
+                    malformed_col: str | None = None) -> DataFrame:
     """Read one table from UTF-8 CSV text (with or without a BOM) with its declared schema.
 
     An unquoted empty field is NULL and a quoted empty field (``""``) is empty
     text, so both survive a round trip through Spark's CSV writer. Values that
     do not fit their column type become NULL rather than failing the load.
+    ``malformed_col`` adds a column with the text of each record that has such a
+    value or the wrong number of fields, and NULL for the others.
     Records are one per line, which keeps large files splittable.
     """
+    schema = RAW_SCHEMAS[name]
+    if malformed_col:
+        schema = StructType([*schema.fields, StructField(malformed_col, StringType())])
     return (
-        spark.read.schema(RAW_SCHEMAS[name])
+        spark.read.schema(schema)
+        .option("columnNameOfCorruptRecord", malformed_col or "_corrupt_record")
         .option("header", str(header).lower())
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")

@@ -5,9 +5,10 @@ import tempfile
 
 from shelfmark.plans import jobs, queries
 from shelfmark.plans.jobs import load_library
+from shelfmark.schema import LIBRARY_TABLES
 from shelfmark.sources.snapshots import replace_table
 from shelfmark.sources.tables import read_text_table
-from tests.fixture import write_library
+from tests.fixture import library, write_library
 
 
 def test_text_table_with_bom_and_crlf(spark):
@@ -22,6 +23,22 @@ def test_text_table_with_bom_and_crlf(spark):
         handle.write(text)
     rows = read_text_table(spark, path, "book").orderBy("book_id").collect()
     assert [tuple(r) for r in rows] == [(1, "Ночь, день", 1, 2, 2019, 3), (2, "", None, 2, None, 0)]
+    marked = {r.book_id: r.bad for r in read_text_table(spark, path, "book", malformed_col="bad").collect()}
+    assert marked[1] is None and "20x9" in marked[2]
+
+
+def test_load_counts_malformed_records(spark, tmp_path):
+    lib = library(spark)
+    for name in LIBRARY_TABLES:
+        lib.table(name).write.option("header", "true").csv(f"{tmp_path}/text/{name}.csv")
+    # Made-up damage: a year that is no number, and a record with a field too many.
+    with open(f"{tmp_path}/text/book.csv/part-damaged.csv", "w", encoding="utf-8") as handle:
+        handle.write("book_id,title,genre_id,publisher_id,year_publication,available_numbers\n"
+                     "901,Shore,1,1,20x9,3\n902,Dunes,1,1,2019,3,9\n903,Reeds,1,1,2019,3\n")
+    result = load_library(spark, f"{tmp_path}/text", f"{tmp_path}/tables", fmt="csv")
+    assert result.malformed == {name: 2 if name == "book" else 0 for name in LIBRARY_TABLES}
+    report = {r.table_name: r.rows_read for r in result.report.collect()}
+    assert report["book"] == lib.book.count() + 3
 
 
 def test_replace_table_replaces_instead_of_appending(spark):
@@ -38,7 +55,6 @@ def test_load_library_from_text_and_parquet_agree(spark):
         (1, 1, 1, "2024-01-01", "2024-01-14"), (1, 1, 1, "2024-01-01", "2024-01-14"),
         (2, 2, 2, "2024-02-30", None)])
     text = tempfile.mkdtemp(prefix="shelfmark-csv-")
-    from tests.fixture import library
     lib = library(spark, book_reader=[(1, 1, 1, "2024-01-01", "2024-01-14"), (1, 1, 1, "2024-01-01", "2024-01-14"),
                                       (2, 2, 2, "2024-02-30", None)])
     for name in ["genre", "publisher", "author", "reader", "book", "book_author", "book_reader", "new_book"]:
