@@ -9,7 +9,9 @@ verified on the full shingle sets, so no wrong link survives.
 Candidates are found in two steps, so that a large group of near copies costs one
 comparison per member and not one per pair. First each member of a band's bucket is
 compared with one pivot. Then only buckets whose members still belong to different
-components are searched, in blocks of bounded size, for links between components.
+components are searched, in blocks of bounded size, for links between components. A
+block verifies its own candidates and returns links only, at most one for each two
+components that it joins.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from shelfmark.session import run_dir
 
 BANDS, ROWS, BATCH = 36, 7, 28
 SIZE = BANDS * ROWS
-BLOCK = 512
+BLOCK = 512  # documents
+BLOCK_SHINGLES = 4_000_000
 _rng = np.random.default_rng(20240607)
 _SEEDS = _rng.integers(0, 1 << 32, SIZE, dtype=np.uint32)
 _FACTORS = _rng.integers(0, 1 << 32, SIZE, dtype=np.uint32) | np.uint32(1)
@@ -76,7 +79,7 @@ def _sign(size: int):
             ids = batch.column("doc_id")
             for low, high, data, offsets in slices(batch.column("text")):
                 sets = word_shingles(words_of(data, offsets, lower=True), size)
-                counts, prints, marks, bands = [], [], [], []
+                counts, prints, marks, tags, bands = [], [], [], [], []
                 for own in sets:
                     counts.append(len(own))
                     prints.append((int(own.sum(dtype=np.uint64)), int(mix(own * np.uint64(3)).sum(dtype=np.uint64))))
@@ -86,12 +89,13 @@ def _sign(size: int):
                     keys = np.arange(BANDS, dtype=np.uint64)
                     for k in range(ROWS):
                         keys = mix(keys * np.uint64(5) + least.reshape(BANDS, ROWS)[:, k])
+                    tags.append(keys.astype(np.uint32).tobytes() if len(own) else b"")
                     bands.append(keys.view(np.int64) if len(own) else np.zeros(0, np.int64))
                 prints = np.array(prints, dtype=np.uint64).view(np.int64)
                 yield pa.record_batch({
                     "doc_id": ids.slice(low, high - low), "n_shingles": pa.array(counts, pa.int64()),
                     "print_a": pa.array(prints[:, 0].copy()), "print_b": pa.array(prints[:, 1].copy()),
-                    "marks": pa.array(marks, pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))})
+                    "marks": pa.array(marks, pa.binary()), "tags": pa.array(tags, pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
     return sign
 
@@ -110,28 +114,44 @@ def _screen(threshold: float, miss: float):
     return screen
 
 
-def _search_blocks(threshold: float, miss: float):
-    """Pairs from different components within each block pair, whose signatures agree enough."""
+def _similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * both >= percent * (len(left) + len(right) - both)
+
+
+def _search_blocks(size: int, percent: int, miss: float):
+    """Links that join different components within each block pair."""
 
     def pairs(key: tuple, rows: list) -> Iterator[tuple[int, int]]:
-        home, ids, component, marks = (np.array(c) for c in zip(*[r[:3] + (0,) for r in rows]))
+        home, ids, component = (np.array([r[k] for r in rows]) for k in range(3))
         marks = np.frombuffer(b"".join(r[3] for r in rows), dtype=np.uint8).reshape(-1, SIZE)
-        bands = marks.reshape(len(rows), BANDS, ROWS)[:, : key[3]]
+        earlier = np.frombuffer(b"".join(r[4] for r in rows), dtype=np.uint32).reshape(-1, BANDS)[:, : key[3]]
+        sets: dict[int, np.ndarray] = {}
+
+        def shingles(at: int) -> np.ndarray:
+            if at not in sets:
+                _, _, data, offsets = next(slices(pa.array([rows[at][5]], pa.large_string())))
+                sets[at] = word_shingles(words_of(data, offsets, lower=True), size)[0]
+            return sets[at]
+
         for at in range(len(rows)):
             other = np.arange(at + 1, len(rows))
             # Two blocks meet to compare across; each block compares within itself in its own group.
             other = other[(component[other] != component[at]) & ((home[other] != home[at]) | (key[1] == key[2]))]
+            # A pair that also meets in an earlier band is compared there.
+            other = other[~(earlier[other] == earlier[at]).any(axis=1)]
             if len(other):
-                near = other[plausible(np.broadcast_to(marks[at], (len(other), SIZE)), marks[other], threshold, miss)]
-                # A pair that also meets in an earlier band is found there.
-                for found in near[~(bands[near] == bands[at]).all(axis=2).any(axis=1)]:
-                    yield int(ids[at]), int(ids[found])
+                near = other[plausible(np.broadcast_to(marks[at], (len(other), SIZE)), marks[other], percent / 100, miss)]
+                for found in near.tolist():
+                    if component[found] != component[at] and _similar(shingles(at), shingles(found), percent):
+                        component[component == component[found]] = component[at]
+                        yield int(ids[at]), int(ids[found])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, rows = None, []
         for batch in batches:
             found = []
-            columns = [batch.column(c).to_pylist() for c in ("key", "low", "high", "band", "home", "doc", "component", "marks")]
+            columns = [batch.column(c).to_pylist() for c in ("key", "low", "high", "band", "home", "doc", "component", "marks", "tags", "text")]
             for key, low, high, band, *row in zip(*columns):
                 if (key, low, high, band) != current:
                     if len(rows) > 1:
@@ -161,8 +181,7 @@ def _verify(size: int, percent: int):
                     if lefts[at] != held:
                         _, _, own, cuts = next(slices(batch.column("text_a").slice(at, 1)))
                         held, shingles = lefts[at], word_shingles(words_of(own, cuts, lower=True), size)[0]
-                    both = len(np.intersect1d(shingles, right, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(shingles) + len(right) - both))
+                    keep.append(_similar(shingles, right, percent))
                 done = high
             if done:
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
@@ -185,20 +204,19 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     """
     spark, root = docs.sparkSession, run_dir(docs.sparkSession, "minhash")
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    threshold = percent / 100
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{root}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{root}/{name}")
 
-    signed = stored(source.mapInArrow(_sign(shingle_words), "doc_id long, n_shingles long, print_a long, print_b long, marks binary, bands array<long>"), "signed")
+    signed = stored(source.mapInArrow(_sign(shingle_words), "doc_id long, n_shingles long, print_a long, print_b long, marks binary, tags binary, bands array<long>"), "signed")
     worded = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = worded.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("first"))
     copies = worded.select("doc_id", "print_a", "print_b").join(first, ["print_a", "print_b"]).where("doc_id > first").selectExpr("doc_id AS a", "first AS b")
     chosen = worded.join(first.select("first"), F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
 
     # One row per representative and band that shares its bucket with another.
-    band_rows = chosen.select(F.posexplode("bands").alias("band", "key"), F.col("doc_id").alias("doc"))
+    band_rows = chosen.select(F.posexplode("bands").alias("band", "key"), F.col("doc_id").alias("doc"), "n_shingles")
     shared = band_rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     meeting = stored(band_rows.join(shared, "key"), "buckets")
     # A bucket's pivot is the member that meets most others over all bands. In a group of near copies
@@ -206,30 +224,29 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     met = meeting.groupBy("doc").agg(F.sum("size").alias("met"))
     pivots = meeting.join(met, "doc").groupBy("key").agg(F.max(F.struct("met", (-F.col("doc")).alias("minus"))).alias("top")).selectExpr("key", "-top.minus AS pivot")
     members = stored(meeting.drop("size").join(pivots, "key"), "members")
-    marks = chosen.select(F.col("doc_id").alias("doc"), "marks")
-
-    def linked(candidates: DataFrame) -> DataFrame:
-        """Candidates that reach the similarity on their full sets."""
-        texts = source.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]) if repeated else source
-        left = candidates.join(texts.selectExpr("doc_id AS a", "text AS text_a"), "a")
-        pairs = left.join(texts.selectExpr("doc_id AS b", "text AS text_b"), "b").select("a", "b", "text_a", "text_b")
-        return pairs.mapInArrow(_verify(shingle_words, percent), "a long, b long")
-
+    marks = chosen.select(F.col("doc_id").alias("doc"), "marks", "tags")
     repeated = worded.groupBy("doc_id").count().where("count > 1").limit(1).count() > 0
+    texts = source.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]) if repeated else source
     stars = members.where("doc <> pivot").selectExpr("least(pivot, doc) AS a", "greatest(pivot, doc) AS b").distinct()
     marked = (stars.join(marks.selectExpr("doc AS a", "marks AS marks_a"), "a").join(marks.selectExpr("doc AS b", "marks AS marks_b"), "b"))
-    links = stored(linked(marked.mapInArrow(_screen(threshold, miss), "a long, b long")), "links")
+    likely = marked.mapInArrow(_screen(percent / 100, miss), "a long, b long")
+    paired = (likely.join(texts.selectExpr("doc_id AS a", "text AS text_a"), "a").join(texts.selectExpr("doc_id AS b", "text AS text_b"), "b")
+              .select("a", "b", "text_a", "text_b"))
+    links = stored(paired.mapInArrow(_verify(shingle_words, percent), "a long, b long"), "links")
 
     # Buckets that still hold several components, in blocks that meet pairwise.
     grouped = connected_components(links).withColumnRenamed("node", "doc")
     placed = members.join(grouped, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    mixed = placed.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("c"), F.max("component").alias("d")).where("c < d AND size > 2").select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    mixed = (placed.groupBy("key").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("volume"), F.min("component").alias("c"), F.max("component").alias("d"))
+             .where("c < d AND size > 2")
+             .select("key", F.ceil(F.greatest(F.col("size") / BLOCK, F.col("volume") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
     spread = (placed.join(mixed, "key").withColumn("home", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
               .select("key", "band", "home", "doc", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("met"))
               .withColumn("low", F.least("home", "met")).withColumn("high", F.greatest("home", "met")).drop("met"))
-    dealt = spread.join(marks, "doc").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    crossing = dealt.select("key", "low", "high", "band", "home", "doc", "component", "marks").mapInArrow(_search_blocks(threshold, miss), "a long, b long").distinct()
-    more = stored(linked(crossing.join(stars, ["a", "b"], "left_anti")), "more")
+    described = spread.join(marks, "doc").join(texts.selectExpr("doc_id AS doc", "text"), "doc")
+    dealt = described.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    crossing = dealt.select("key", "low", "high", "band", "home", "doc", "component", "marks", "tags", "text")
+    more = stored(crossing.mapInArrow(_search_blocks(shingle_words, percent, miss), "a long, b long"), "more")
 
     components = connected_components(links.union(more).union(copies))
     documents = signed.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]) if repeated else signed.select("doc_id", "n_shingles")
