@@ -1,6 +1,7 @@
 """Held-out accuracy of the trained models, and vector links against brute force."""
 
 import os
+import zlib
 from types import SimpleNamespace
 
 import numpy as np
@@ -56,3 +57,8 @@ def test_pipeline_keeps_columns_and_packs(spark, data_dir):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, root)
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count() + 1
     assert corpus_pipeline.run(spark, root).count() > 0
+
+
+def test_pipeline_output_holds_the_token_ids(spark, data_dir):
+    rows = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001")).collect()
+    assert rows and all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
