@@ -9,13 +9,13 @@ as the vocabulary and therefore travels with the tasks.
 from __future__ import annotations
 
 import base64
-import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shelfmark.llm.spacechunks import SPLIT_PATTERN, chunk_keys, chunk_text
 from shelfmark.llm.wordexchange import WordBlocks, pack_strings, unpack_strings
@@ -32,14 +32,14 @@ def _keys(text: str) -> list[bytes]:
     return [key.encode() for key in chunk_keys(text)] if text else []
 
 
-def _id_text(ranks: bytes) -> Callable[[], Callable[[list[bytes]], bytes]]:
+def _packed_ids(ranks: bytes) -> Callable[[], Callable[[list[bytes]], bytes]]:
     def start():
         encoding, seen = _encoding(ranks)[0], {}
 
         def encode(keys: list[bytes]) -> bytes:
             for key in keys:
                 if key not in seen:
-                    seen[key] = " ".join(map(str, encoding.encode_ordinary(chunk_text(key.decode())))).encode()
+                    seen[key] = np.array(encoding.encode_ordinary(chunk_text(key.decode())), dtype="<i4").tobytes()
             return pack_strings([seen[key] for key in keys])
 
         return encode
@@ -47,32 +47,46 @@ def _id_text(ranks: bytes) -> Callable[[], Callable[[list[bytes]], bytes]]:
     return start
 
 
+def _join_strings(parts: list[bytes]) -> list[bytes]:
+    return [value for part in parts for value in unpack_strings(part)]
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode and decode every text, and return digests of both.
+    """Encode every text.
 
-    One row per document: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal
-    ids joined by a space) and ``decoded_sha256`` (of the bytes the ids decode to).
+    One row per document: ``doc_id``, ``n_tokens`` and ``ids``, the token ids in order.
     A null or empty text has no tokens. Repeated rows are each encoded; null ids pass
     through. Only the id and text columns are read. An empty table gives an empty result.
     """
 
     def finish(table, codes, ids, sizes):
-        token_bytes = {str(rank).encode(): token for token, rank in _encoding(ranks)[1].items()}
-        counts, encoded, decoded = [], [], []
-        for numbers in codes:
-            text = b" ".join([x for x in map(table.__getitem__, numbers.tolist()) if x])
-            tokens = text.split()
-            counts.append(len(tokens))
-            encoded.append(hashlib.sha256(text).hexdigest())
-            decoded.append(hashlib.sha256(b"".join(map(token_bytes.__getitem__, tokens))).hexdigest())
-        return [pa.array(ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(encoded), pa.array(decoded)]
+        encoded = [b"".join(map(table.__getitem__, numbers.tolist())) for numbers in codes]
+        counts = np.array([len(own) // 4 for own in encoded], dtype=np.int64)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+        tokens = pa.array(np.frombuffer(b"".join(encoded), dtype="<i4"), pa.int32())
+        return [pa.array(ids, pa.int64()), pa.array(counts), pa.ListArray.from_arrays(offsets, tokens)]
 
     with open(ranks_path, "rb") as file:
         ranks = file.read()
     blocks = WordBlocks(docs, _keys, id_col=id_col, text_col=text_col)
-    return blocks.assemble(blocks.results(_id_text(ranks)), _join_strings, finish,
-                           "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return blocks.assemble(blocks.results(_packed_ids(ranks)), _join_strings, finish, "doc_id long, n_tokens long, ids array<int>")
 
 
-def _join_strings(parts: list[bytes]) -> list[bytes]:
-    return [value for part in parts for value in unpack_strings(part)]
+def decode_documents(encoded: DataFrame, ranks_path: str, *, ids_col: str = "ids") -> DataFrame:
+    """Add the column ``decoded``: the bytes that each row's token ids stand for.
+
+    Ids cut out of a longer text may decode to incomplete characters, hence bytes; those
+    of a whole text are its UTF-8 form. No ids give no bytes, and a null list gives null.
+    An id outside the vocabulary stops the run.
+    """
+    with open(ranks_path, "rb") as file:
+        ranks = file.read()
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_bytes = {rank: token for token, rank in _encoding(ranks)[1].items()}
+        for batch in batches:
+            texts = [b"".join(map(token_bytes.__getitem__, own.values.to_numpy(zero_copy_only=False).tolist())) if own.is_valid else None
+                     for own in batch.column(ids_col)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
+
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))

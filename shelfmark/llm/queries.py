@@ -34,7 +34,14 @@ def token_lengths(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of the text they decode to."""
-    return byte_bpe.encode_documents(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return encoding_digests(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """SHA-256 of each document's decimal ids, joined by a space, and of the bytes they decode to."""
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks_path), ranks_path)
+    return decoded.selectExpr("doc_id", "n_tokens", "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
+                              "sha2(decoded, 256) AS decoded_sha256")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 48 << 20
+OUTPUT_BYTES = 16 << 20  # of text that one output batch covers
 DOCUMENT, ORDER = -1, -2
 
 
@@ -173,7 +174,7 @@ class WordBlocks:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             current, order, expected, sums, parts, table = None, None, None, [], [], None
             for batch in batches:
-                codes, docs, sizes = [], [], []
+                codes, docs, sizes, held = [], [], [], 0
 
                 def flush():
                     if docs:
@@ -197,6 +198,9 @@ class WordBlocks:
                         codes.append(unpack_numbers(data))
                         docs.append(doc)
                         sizes.append(size)
+                        if (held := held + size) >= OUTPUT_BYTES:
+                            yield from flush()
+                            held = 0
                 yield from flush()
 
         names = StructType.fromDDL(schema).names

@@ -12,7 +12,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from shelfmark.llm import byte_bpe, context_mixing, line_dedup, minhash_dedup, packing, quality_rules, token_counts, token_files
-from shelfmark.llm.queries import tokenizer_file
+from shelfmark.llm.queries import encoding_digests, tokenizer_file
 from shelfmark.llm.spacechunks import chunk_keys, chunk_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines int, kept string"
@@ -46,11 +46,14 @@ def test_chunks_join_to_the_text_and_encode_alone():
 def test_encoding_and_decoding(docs):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb"))}
     encoding = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    result = byte_bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoded = byte_bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    texts = _found(byte_bpe.decode_documents(encoded, tokenizer_file("byte_bpe_50k.tiktoken")))
+    result = encoding_digests(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     assert result.count() == docs.count()
     found = _found(result)
     for i, text in enumerate(TEXTS):
         ids = encoding.encode_ordinary(text or "")
+        assert texts[i].ids == ids and bytes(texts[i].decoded) == (text or "").encode()
         assert found[i].n_tokens == len(ids)
         assert found[i].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
