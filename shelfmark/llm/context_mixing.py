@@ -1,36 +1,44 @@
-"""Score texts with a language model that mixes hashed-context bit predictors.
+"""Score texts with a language model that mixes context bit predictors.
 
 A token is predicted as a hash code, bit by bit, and then as one word among those
 with that code. Each bit has one predictor per context (no context, the previous
-token, the previous two), which counts zeros and ones in a table slot found by
-hashing. A logistic mixer adds up their log-odds with weights chosen by bit and by how
-often the longest context was seen. The weights are refined online, batch by batch, with
-each event's own count left out, and averaged over all tasks.
-
-The tables and weights have a fixed size. Word counts grow with the corpus and stay
-distributed: each distinct word is counted once and joined back by position.
+token, the previous two), which counts the zeros and ones that followed. A logistic
+mixer adds up their log-odds with weights chosen by bit and by how often the longest
+context was seen. The weights are refined online, batch by batch, with each event's
+own count left out, and averaged over all tasks.
+
+Word and context counts grow with the corpus and stay distributed. Texts are read in
+runs. A run lists each of its distinct keys once: words by their 64-bit hash, contexts
+by 52 bits of theirs with the code that followed. Equal keys of all runs meet in one
+task, and their counts return to the runs. A frequent context has at most one key per
+code in a run, so it makes no hot task. Only the weights and the counts per code, whose
+number is fixed, pass through the driver.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shelfmark.llm.textarrays import mix, slices, words_of
-from shelfmark.llm.wordexchange import WordBlocks, pack_numbers, pack_strings, unpack_numbers, unpack_strings
+from shelfmark.llm.wordexchange import pack_numbers, unpack_numbers
 from shelfmark.session import run_dir
 
 BITS = 12
-SLOTS = 1 << 21
 ORDERS, LEVELS = 3, 4
-CHUNKS = 64
 END = np.uint64(0xE5D1A2B3C4F59687)
 _PRIOR = 0.4
 EVENTS = 1 << 16
+_CODE = np.uint64((1 << BITS) - 1)
+_CODE_SHIFT = np.uint64(64 - BITS)
+_KEYS = "run long, bucket int, data binary, counts binary"
+_RUN = "run long, bucket int, data binary, counts binary, ids array<long>, sizes array<long>, lengths array<long>"
+_JOINED = "run long, ids array<long>, sizes array<long>, lengths array<long>, numbers binary, words binary, counts binary, one binary, two binary"
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -38,79 +46,183 @@ def is_held_out(doc_id: int | None) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode().lower().split()
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """The same hashes that ``Words.hashes`` gives the words inside a text."""
-    found = []
-    for low in range(0, len(words), 1 << 16):
-        part = words[low: low + (1 << 16)]
-        offsets = np.cumsum([0, *map(len, part)])
-        found.append(words_of(np.frombuffer(b"".join(part), dtype=np.uint8), offsets).hashes())
-    return np.concatenate([np.zeros(0, np.uint64), *found])
-
-
 def with_ends(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Token hashes of consecutive texts, each closed by the end token, and where each text starts."""
     ends = np.cumsum(counts)
     return np.insert(hashes, ends, END), np.concatenate([[0], ends[:-1] + np.arange(1, len(ends))]).astype(np.int64)
 
 
-class Events:
-    """The bit events of a run of tokens: table slots per order, and the bits."""
+def context_keys(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Per token, the key of its previous token and of its previous two, each with the token's own code."""
+    one = np.concatenate([np.zeros(1, np.uint64), tokens[:-1]])
+    one[starts] = 0
+    two = np.concatenate([np.zeros(1, np.uint64), one[:-1]])
+    two[starts] = 0
+    return [(context & ~_CODE) | (tokens >> _CODE_SHIFT) for context in (mix(one + np.uint64(1)), mix(two * np.uint64(3) + one + np.uint64(2)))]
 
-    def __init__(self, tokens: np.ndarray, starts: np.ndarray):
-        one = np.concatenate([np.zeros(1, np.uint64), tokens[:-1]])
-        one[starts] = 0
-        two = np.concatenate([np.zeros(1, np.uint64), one[:-1]])
-        two[starts] = 0
-        self.codes = (tokens >> np.uint64(64 - BITS)).astype(np.int64)
-        self.contexts = mix(one + np.uint64(1)), mix(two * np.uint64(3) + one + np.uint64(2))
 
-    def at(self, bit: int, rows: slice = slice(None)) -> tuple[list[np.ndarray], np.ndarray]:
-        """Slots in the joined table, by order, and the bit values."""
-        codes = self.codes[rows]
-        node = (1 << bit) | (codes >> (BITS - bit))
-        step = node.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25)
-        hashed = [((((c[rows] ^ step) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - 21)).astype(np.int64) + (k + 1) * SLOTS)
-                  for k, c in enumerate(self.contexts)]
-        return [node, *hashed], (codes >> (BITS - 1 - bit)) & 1
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Number, ids, text sizes, token counts, tokens and text starts of a few megabytes of text at a time."""
+    from pyspark import TaskContext
 
-
-def _token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tokens and text starts of the texts to learn from."""
+    run = TaskContext.get().partitionId() << 32
     for batch in batches:
-        own = batch.filter(pa.array([not is_held_out(d) for d in batch.column("doc").to_pylist()], pa.bool_()))
-        for _, _, data, offsets in slices(own.column("text")):
+        ids = batch.column("doc").to_pylist()
+        for low, high, data, offsets in slices(batch.column("text")):
             words = words_of(data, offsets, lower=True)
-            yield with_ends(words.hashes(), np.diff(words.bounds()))
-
-
-def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = np.zeros(2 * ORDERS * SLOTS, dtype=np.uint32)
-    for tokens, starts in _token_runs(batches):
-        events = Events(tokens, starts)
-        for bit in range(BITS):
-            slots, ones = events.at(bit)
-            for order, own in enumerate(slots):
-                low = 2 * order * SLOTS
-                table[low: low + 2 * SLOTS] += np.bincount(2 * own + ones - low, minlength=2 * SLOTS).astype(np.uint32)
-    if table.any():
-        for number, part in enumerate(np.split(table, CHUNKS)):
-            if part.any():
-                yield pa.record_batch({"chunk": pa.array([number], pa.int32()), "counts": pa.array([pack_numbers(part)], pa.binary())})
-
-
-def _sum_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
+            lengths = np.diff(words.bounds())
+            yield run, ids[low:high], np.diff(offsets), lengths + 1, *with_ends(words.hashes(), lengths)
+            run += 1
+
+
+def _learned(ids: list, lengths: np.ndarray) -> np.ndarray:
+    return np.repeat([not is_held_out(d) for d in ids], lengths)
+
+
+def _smallest(values: np.ndarray) -> bytes:
+    return pack_numbers(values.astype(np.min_scalar_type(int(values.max(initial=0)))))
+
+
+def _list_keys(bucket_bits: int):
+    """Each run's distinct keys, in order, with how often they occur in the texts to learn from."""
+
+    def run_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, ids, _, lengths, tokens, starts in _runs(batches):
+            learned, rows = _learned(ids, lengths), []
+            for kind, own in enumerate([tokens, *context_keys(tokens, starts)]):
+                keys, at = np.unique(own, return_inverse=True)
+                counts = np.bincount(at, weights=learned, minlength=len(keys)).astype(np.int64)
+                of = (keys >> np.uint64(64 - bucket_bits)).astype(np.int64)
+                cuts = np.searchsorted(of, np.arange((1 << bucket_bits) + 1))
+                for bucket in np.flatnonzero(np.diff(cuts)).tolist():
+                    part = slice(cuts[bucket], cuts[bucket + 1])
+                    steps = np.diff(keys[part], prepend=np.uint64(0))
+                    rows.append((run, (kind << bucket_bits) + bucket, pack_numbers(steps), _smallest(counts[part])))
+            yield _record(rows, ["run", "bucket", "data", "counts"], [pa.int64(), pa.int32(), pa.binary(), pa.binary()])
+
+    return run_keys
+
+
+def _record(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=names)
+
+
+def path_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For sorted distinct context keys: how often the context was followed by a code with the same first 0, 1, ... bits."""
+    paths = np.empty((BITS + 1, len(keys)), dtype=np.int64)
+    for depth in range(BITS + 1):
+        node = keys >> np.uint64(BITS - depth)
+        first = np.concatenate([[True], node[1:] != node[:-1]])
+        paths[depth] = np.add.reduceat(counts, np.flatnonzero(first))[np.cumsum(first) - 1]
+    return paths
+
+
+def _to_steps(paths: np.ndarray) -> np.ndarray:
+    """Path counts as the last and the differences, which are mostly zeros and pack better."""
+    return np.concatenate([paths[-1:], paths[:-1] - paths[1:]])
+
+
+def _from_steps(steps: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.concatenate([steps[1:], steps[:1]])[::-1], axis=0, dtype=np.int64)[::-1]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for number, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
-            own = unpack_numbers(counts)
-            sums[number] = sums[number] + own if number in sums else own.astype(np.float32)
-    for number, counts in sums.items():
-        yield pa.record_batch({"chunk": pa.array([number], pa.int32()), "counts": pa.array([pack_numbers(counts)], pa.binary())})
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _merge_keys(bucket_bits: int):
+    """Sum each key's counts over all runs and return them to every run that lists the key."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, rows in groupby(_rows(batches), key=lambda row: row[1]):
+            runs, parts, counts = [], [], []
+            for run, _, data, own in rows:
+                runs.append(run)
+                parts.append(np.cumsum(unpack_numbers(data), dtype=np.uint64))
+                counts.append(unpack_numbers(own))
+            keys, at = np.unique(np.concatenate(parts), return_inverse=True)
+            total = np.bincount(at, weights=np.concatenate(counts), minlength=len(keys)).astype(np.int64)
+            made = []
+            if bucket >> bucket_bits:
+                values = _to_steps(path_counts(keys, total))
+            else:
+                values, codes = total[None], (keys >> _CODE_SHIFT).astype(np.int64)
+                sums = [np.bincount(codes, weights=w, minlength=1 << BITS).astype(np.int64) for w in (total > 0, total)]
+                made.append((-1 - bucket, bucket, _smallest(np.concatenate(sums)), None))
+            low = 0
+            for run, part in zip(runs, parts):
+                made.append((run, bucket, _smallest(values[:, at[low: low + len(part)]].ravel()), None))
+                low += len(part)
+                if len(made) >= 64:
+                    yield _record(made, ["run", "bucket", "data", "counts"], [pa.int64(), pa.int32(), pa.binary(), pa.binary()])
+                    made = []
+            if made:
+                yield _record(made, ["run", "bucket", "data", "counts"], [pa.int64(), pa.int32(), pa.binary(), pa.binary()])
+
+    return merge
+
+
+_LISTS = [pa.list_(pa.int64())] * 3
+
+
+def _list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run's texts as numbers of its distinct words."""
+    for run, ids, sizes, lengths, tokens, _ in _runs(batches):
+        words, numbers = np.unique(tokens, return_inverse=True)
+        yield _record([(run, -1, pack_numbers(numbers.astype(np.uint32)), pack_numbers(words), ids, sizes, lengths)],
+                      ["run", "bucket", "data", "counts", "ids", "sizes", "lengths"], [pa.int64(), pa.int32(), pa.binary(), pa.binary(), *_LISTS])
+
+
+def _join_runs(bucket_bits: int):
+    """One row per run: its texts and the corpus counts of its keys. Sums per code pass through."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, rows in groupby(_rows(batches), key=lambda row: row[0]):
+            if run < 0:
+                made = (run, None, None, None, None, None, next(rows)[2], None, None)
+            else:
+                _, first, numbers, words, ids, sizes, lengths = next(rows)
+                if first != -1:
+                    raise RuntimeError("the documents changed between two reads; store them before this step")
+                parts = [[], [], []]
+                for _, bucket, data, *_ in rows:
+                    kind = bucket >> bucket_bits
+                    parts[kind].append(unpack_numbers(data).reshape(BITS + 1 if kind else 1, -1))
+                made = (run, ids, sizes, lengths, numbers, words, *(_smallest(np.concatenate(p, axis=1).ravel()) for p in parts))
+            yield _record([made], ["run", "ids", "sizes", "lengths", "numbers", "words", "counts", "one", "two"],
+                          [pa.int64(), *_LISTS, *[pa.binary()] * 5])
+
+    return join
+
+
+class Run:
+    """A run's tokens with the counts of their words and contexts."""
+
+    def __init__(self, row: tuple, no_context: np.ndarray):
+        _, self.ids, self.sizes, lengths, numbers, words, counts, *paths = row
+        self.lengths, numbers, words = np.array(lengths), unpack_numbers(numbers), unpack_numbers(words)
+        tokens = words[numbers]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.counts = unpack_numbers(counts)[numbers].astype(float)
+        self.codes = (tokens >> _CODE_SHIFT).astype(np.int64)
+        self.orders = [(no_context, self.codes)]
+        for own, path in zip(context_keys(tokens, self.starts), paths):
+            keys, at = np.unique(own, return_inverse=True)
+            path = _from_steps(unpack_numbers(path).reshape(BITS + 1, -1))
+            if path.shape[1] != len(keys):
+                raise RuntimeError("the documents changed between two reads; store them before this step")
+            self.orders.append((path, at))
+
+    def odds(self, bit: int, left_out: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each order's log-odds for the bit that came, and the gate, with ``left_out`` events of each token's own not counted."""
+        found = np.empty((len(self.codes), ORDERS), dtype=np.float32)
+        for order, (path, at) in enumerate(self.orders):
+            same = path[bit + 1].astype(np.float32)
+            other = (path[bit] - path[bit + 1]).astype(np.float32)
+            found[:, order] = np.log((np.maximum(same - left_out, 0) + _PRIOR) / (other + _PRIOR))[at]
+        seen = np.maximum(path[bit] - left_out, 0)  # of the longest context
+        return found, _level(seen)[at]
 
 
 def _level(seen: np.ndarray) -> np.ndarray:
@@ -118,30 +230,23 @@ def _level(seen: np.ndarray) -> np.ndarray:
     return (seen > 0).astype(np.int8) + (seen > 1) + (seen > 8)
 
 
-def _refine(table):
+def _refine(no_context: np.ndarray):
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = table.value.reshape(-1, 2)
         weights, seen = np.full((BITS, LEVELS, ORDERS), 1.0 / ORDERS), 0
-        for tokens, starts in _token_runs(batches):
-            events = Events(tokens, starts)
-            for low in range(0, len(tokens), EVENTS):
-                for bit in range(BITS):
-                    slots, ones = events.at(bit, slice(low, low + EVENTS))
-                    odds = np.empty((len(ones), ORDERS))
-                    for order, own in enumerate(slots):
-                        pair = counts[own]
-                        pair[np.arange(len(own)), ones] -= 1  # the event itself
-                        np.maximum(pair, 0, out=pair)
-                        odds[:, order] = np.log((pair[:, 1] + _PRIOR) / (pair[:, 0] + _PRIOR))
-                    level = _level(pair.sum(axis=1))
+        for row in _rows(batches):
+            run = Run(row, no_context)
+            learned = np.flatnonzero(_learned(run.ids, run.lengths))
+            for bit in range(BITS):
+                odds, levels = run.odds(bit, 1)
+                for low in range(0, len(learned), EVENTS):
+                    rows = learned[low: low + EVENTS]
                     for gate in range(LEVELS):
-                        x = odds[level == gate]
+                        x = odds[rows[levels[rows] == gate]].astype(float)
                         if len(x):
                             p = 1 / (1 + np.exp(-np.clip(x @ weights[bit, gate], -20, 20)))
-                            slope = x.T @ (ones[level == gate] - p)
                             curve = (x * (p * (1 - p))[:, None]).T @ x + np.eye(ORDERS)
-                            weights[bit, gate] += 0.5 * np.clip(np.linalg.solve(curve, slope), -0.5, 0.5)
-                seen += len(tokens[low: low + EVENTS])
+                            weights[bit, gate] += 0.5 * np.clip(np.linalg.solve(curve, x.T @ (1 - p)), -0.5, 0.5)
+            seen += len(learned)
         if seen:
             yield pa.record_batch({"at": pa.array(np.arange(weights.size), pa.int32()), "weight": pa.array(weights.ravel() * seen),
                                    "seen": pa.array(np.full(weights.size, float(seen)))})
@@ -149,50 +254,25 @@ def _refine(table):
     return refine
 
 
-def _collect_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum each distinct word's counts over all blocks, one bucket after another."""
-
-    def packed(bucket: int, counts: dict[bytes, int]) -> pa.RecordBatch:
-        values = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
-        codes = (word_hashes(list(counts)) >> np.uint64(64 - BITS)).astype(np.int64)
-        return pa.record_batch({
-            "bucket": pa.array([bucket], pa.int32()), "data": pa.array([pack_strings(list(counts))], pa.binary()),
-            "weights": pa.array([pack_numbers(values)], pa.binary()),
-            "known": pa.array([np.bincount(codes[values > 0], minlength=1 << BITS)], pa.list_(pa.int64())),
-            "total": pa.array([np.bincount(codes, weights=values, minlength=1 << BITS).astype(np.int64)], pa.list_(pa.int64()))})
-
-    current, counts = None, {}
-    for batch in batches:
-        for bucket, data, weights in zip(*(batch.column(c).to_pylist() for c in ("bucket", "data", "weights"))):
-            if bucket != current:
-                if counts:
-                    yield packed(current, counts)
-                current, counts = bucket, {}
-            for word, count in zip(unpack_strings(data), unpack_numbers(weights).tolist()):
-                counts[word] = counts.get(word, 0) + count
-    if counts:
-        yield packed(current, counts)
-
-
-def _return_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give every block's words their corpus counts and hashes; a bucket's counts come first."""
-    from shelfmark.llm.wordexchange import _batch, _checksum
-
-    counts = {}
-    for batch in batches:
-        rows = []
-        for block, bucket, data, weights in zip(*(batch.column(c).to_pylist() for c in ("block", "bucket", "data", "weights"))):
-            words = unpack_strings(data)
-            if block == -1:
-                counts = dict(zip(words, unpack_numbers(weights).tolist()))
-                continue
-            values = np.array([counts[w] for w in words], dtype=np.uint64)
-            rows.append((block, bucket, None, _checksum(words), pack_numbers(np.concatenate([values, word_hashes(words)])), None))
-        yield _batch(rows)
+def _score(no_context: np.ndarray, known: np.ndarray, total: np.ndarray, weights: np.ndarray):
+    train_tokens, distinct = float(total.sum()), float(known.sum())
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            run = Run(row, no_context)
+            natural = np.log((run.counts + 0.5) / (total + 0.5 * (known + 1))[run.codes])
+            for bit in range(BITS):
+                odds, levels = run.odds(bit, 0)
+                natural -= np.logaddexp(0, -(odds * weights[bit, levels]).sum(axis=1))
+            scores = np.add.reduceat(natural, run.starts) / np.log(10)
+            base = np.add.reduceat(np.log10((run.counts + 0.5) / (train_tokens + 0.5 * (distinct + 1))), run.starts)
+            yield pa.record_batch({
+                "doc_id": pa.array(run.ids, pa.int64()), "held_out": pa.array([is_held_out(d) for d in run.ids]), "n_tokens": pa.array(run.lengths),
+                "n_known": pa.array(np.add.reduceat((run.counts > 0).astype(np.int64), run.starts)),
+                "train_tokens": pa.array(np.full(len(run.ids), int(train_tokens))), "base_score": pa.array(base), "score": pa.array(scores),
+                "bits_per_byte": pa.array(-scores * np.log2(10) / np.maximum(np.array(run.sizes), 1))})
 
-def _join_pairs(parts: list[bytes]) -> np.ndarray:
-    return np.concatenate([np.zeros((0, 2), np.uint64), *(unpack_numbers(p).reshape(2, -1).T for p in parts)])
+    return score
 
 
 def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,67 +286,25 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     Repeated rows each count. Only the id and text columns are read. An empty table gives
     an empty result.
     """
-    spark, root = docs.sparkSession, run_dir(docs.sparkSession, "language-model")
-    blocks = WordBlocks(docs, _words, counted=lambda d: not is_held_out(d), id_col=id_col, text_col=text_col)
-    kind = "bucket int, data binary, weights binary, known array<long>, total array<long>"
-    dealt = blocks.words.select("bucket", "data", "weights").repartition("bucket").sortWithinPartitions("bucket")
-    dealt.mapInArrow(_collect_counts, kind).write.parquet(f"{root}/words")
-    counted = spark.read.schema(kind).parquet(f"{root}/words")
-    per_code = {row.code: row for row in counted.selectExpr("posexplode(arrays_zip(known, total)) AS (code, v)").groupBy("code")
-                .agg(F.sum("v.known").alias("known"), F.sum("v.total").alias("total")).collect()}  # one row per hash code
-    known = np.array([per_code[c].known if c in per_code else 0 for c in range(1 << BITS)], dtype=float)
-    total = np.array([per_code[c].total if c in per_code else 0 for c in range(1 << BITS)], dtype=float)
-
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "language-model")
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    ends = source.groupBy("doc").count().where("doc IS NULL OR pmod(crc32(CAST(CAST(doc AS STRING) AS BINARY)), 5) <> 1").agg(F.sum("count")).first()[0] or 0
-    end_code = int(END >> np.uint64(64 - BITS))
-    known[end_code] += ends > 0
-    total[end_code] += ends
-
-    summed = (source.mapInArrow(_count_bits, "chunk int, counts binary").repartition(CHUNKS, "chunk").mapInArrow(_sum_chunks, "chunk int, counts binary"))
-    size = 2 * ORDERS * SLOTS // CHUNKS
-    table = np.zeros(2 * ORDERS * SLOTS, dtype=np.float32)
-    for row in summed.toLocalIterator():
-        table[row.chunk * size: (row.chunk + 1) * size] = unpack_numbers(row.counts)
-    shared = spark.sparkContext.broadcast(table)
+    # The bucket count follows the input, so that one bucket's distinct keys fit in a task.
+    bucket_bits = min(BITS, max(6, source.rdd.getNumPartitions().bit_length()))
+    listed = source.mapInArrow(_list_keys(bucket_bits), _KEYS).repartition("bucket").sortWithinPartitions("bucket")
+    counted = listed.mapInArrow(_merge_keys(bucket_bits), _KEYS)
+    together = source.mapInArrow(_list_texts, _RUN).unionByName(counted, allowMissingColumns=True)
+    together.repartition("run").sortWithinPartitions("run", "bucket").mapInArrow(_join_runs(bucket_bits), _JOINED).write.parquet(path)
+    joined = spark.read.schema(_JOINED).parquet(path)
+
+    sums = np.zeros(2 << BITS, dtype=np.int64)
+    for row in joined.where("run < 0").select("counts").toLocalIterator():  # one row per bucket of words
+        sums += unpack_numbers(row.counts).astype(np.int64)
+    known, total = sums.reshape(2, -1).astype(float)
+    no_context = path_counts(np.arange(1 << BITS, dtype=np.uint64), sums[1 << BITS:])
+    runs = joined.where("run >= 0")
     weights = np.full(BITS * LEVELS * ORDERS, 1.0 / ORDERS)
-    for row in source.mapInArrow(_refine(shared), "at int, weight double, seen double").groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).collect():
+    for row in runs.mapInArrow(_refine(no_context), "at int, weight double, seen double").groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).collect():
         weights[row["at"]] = row.weight
-    pairs = table.reshape(-1, 2)
-    odds = np.log((pairs[:, 1] + _PRIOR) / (pairs[:, 0] + _PRIOR)).astype(np.float32)
-    levels = _level(pairs[(ORDERS - 1) * SLOTS:].sum(axis=1))
-    model = spark.sparkContext.broadcast((odds, levels, weights.reshape(BITS, LEVELS, ORDERS).astype(np.float32)))
-    train_tokens, distinct = float(total.sum()), float(known.sum())
-
-    def finish(words, codes, ids, sizes):
-        base, score, n_known = np.zeros(len(codes)), np.zeros(len(codes)), np.zeros(len(codes), dtype=np.int64)
-        lengths = np.array([len(c) for c in codes])
-        low = 0
-        while low < len(codes):
-            high = max(low + 1, int(np.searchsorted(np.cumsum(lengths[low:]), 8 * EVENTS)) + low)
-            own = words[np.concatenate(codes[low:high])] if words is not None else np.zeros((0, 2), np.uint64)
-            tokens, starts = with_ends(own[:, 1], lengths[low:high])
-            counts = np.insert(own[:, 0].astype(float), np.cumsum(lengths[low:high]), float(ends))
-            events = Events(tokens, starts)
-            bits = np.zeros(len(tokens))
-            odds, levels, mixer = model.value
-            for bit in range(BITS):
-                slots, ones = events.at(bit)
-                gate = mixer[bit, levels[slots[-1] - (ORDERS - 1) * SLOTS]]
-                joined = sum(odds[own_slots] * gate[:, k] for k, own_slots in enumerate(slots))
-                bits -= np.logaddexp(0, np.where(ones, -joined, joined))
-            within = np.log((counts + 0.5) / (total + 0.5 * (known + 1))[events.codes])
-            score[low:high] = np.add.reduceat(bits + within, starts) / np.log(10)
-            base[low:high] = np.add.reduceat(np.log10((counts + 0.5) / (train_tokens + 0.5 * (distinct + 1))), starts)
-            n_known[low:high] = np.add.reduceat((counts > 0).astype(np.int64), starts)
-            low = high
-        per_byte = -score * np.log2(10) / np.maximum(np.array(sizes), 1)
-        return [pa.array(ids, pa.int64()), pa.array([is_held_out(d) for d in ids]), pa.array(lengths + 1, pa.int64()), pa.array(n_known),
-                pa.array(np.full(len(codes), int(train_tokens))), pa.array(base), pa.array(score), pa.array(per_byte)]
-
-    # Blocks are named by their partition's number, so the words must come first in the union.
-    together = blocks.words.select("block", "bucket", "data", "weights").unionByName(counted.selectExpr("-1L AS block", "bucket", "data", "weights"))
-    returned = together.repartition("bucket").sortWithinPartitions("bucket", "block").mapInArrow(
-        _return_counts, "block long, bucket int, doc long, size long, data binary, weights binary")
-    return blocks.assemble(returned, _join_pairs, finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+    return runs.mapInArrow(_score(no_context, known, total, weights.reshape(BITS, LEVELS, ORDERS)),
+                           "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                            "base_score double, score double, bits_per_byte double")

@@ -2,12 +2,13 @@
 
 import os
 import zlib
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
 
 import corpus_pipeline
-from shelfmark.llm import embedding_dedup, quality_classifier
+from shelfmark.llm import context_mixing, embedding_dedup, quality_classifier
 from shelfmark.llm import queries
 
 
@@ -30,6 +31,24 @@ def test_language_model_beats_word_frequencies_on_held_out_text(spark, data_dir)
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_language_model_keeps_many_contexts_apart(spark, data_dir):
+    """Half a million tokens have millions of contexts and bits; mixing up their counts costs most of the gain."""
+    rows = queries.language_model_scores(spark, os.path.join(data_dir, "sf0.01")).where("held_out").collect()
+    assert sum(r.score for r in rows) > 0.9 * sum(r.base_score for r in rows)
+
+
+def test_context_counts():
+    rng = np.random.default_rng(4)
+    pairs = Counter(zip(rng.integers(0, 50, 5000).tolist(), rng.integers(0, 4096, 5000).tolist()))
+    listed = sorted(pairs)
+    found = context_mixing.path_counts(np.array([c << 12 | code for c, code in listed], dtype=np.uint64), np.array([pairs[x] for x in listed]))
+    for depth in range(13):
+        expected = Counter()
+        for (context, code), n in pairs.items():
+            expected[context, code >> (12 - depth)] += n
+        assert found[depth].tolist() == [expected[context, code >> (12 - depth)] for context, code in listed]
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 24))
