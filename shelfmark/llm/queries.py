@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.llm import (byte_bpe, context_mixing, embedding_dedup, line_dedup, minhash_dedup, packing, quality_classifier, quality_rules,
+from shelfmark.llm import (byte_bpe, context_mixing, decontamination, embedding_dedup, lexical_search, line_dedup, minhash_dedup, packing, quality_classifier, quality_rules,
                            token_counts, token_files)
 from shelfmark.session import run_dir, ship_package
 
@@ -82,3 +82,18 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability of being good, and whether the classifier keeps it."""
     scored = quality_classifier.classify_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
     return scored.select("doc_id", "quality_probability", "kept")
+
+
+def lexical_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their shared terms."""
+    folder = run_dir(spark, "lexical-index")
+    lexical_search.build_index(_table(spark, root, "documents")).write.parquet(folder)
+    index = spark.read.schema(lexical_search.INDEX_SCHEMA).parquet(folder)
+    return lexical_search.search_index(index, _table(spark, root, "benchmark"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie within passages of benchmark items, and of which items."""
+    found = decontamination.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.selectExpr("doc_id", "n_words", "n_hit", "CAST(size(items) AS long) AS n_items",
+                            "sha2(array_join(array_sort(CAST(items AS array<string>)), ','), 256) AS items_sha256", "n_hit > 0 AS contaminated")
