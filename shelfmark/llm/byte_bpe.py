@@ -9,23 +9,23 @@ as the vocabulary and therefore travels with the tasks.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql import DataFrame, functions as F
 
 from shelfmark.llm.spacechunks import SPLIT_PATTERN, chunk_keys, chunk_text
 from shelfmark.llm.wordexchange import WordBlocks, pack_strings, unpack_strings
 
-@lru_cache(maxsize=2)
+
+@lru_cache(maxsize=1)
 def _encoding(ranks: bytes):
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}), table
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
 
 
 def _keys(text: str) -> list[bytes]:
@@ -34,7 +34,7 @@ def _keys(text: str) -> list[bytes]:
 
 def _packed_ids(ranks: bytes) -> Callable[[], Callable[[list[bytes]], bytes]]:
     def start():
-        encoding, seen = _encoding(ranks)[0], {}
+        encoding, seen = _encoding(ranks), {}
 
         def encode(keys: list[bytes]) -> bytes:
             for key in keys:
@@ -80,13 +80,8 @@ def decode_documents(encoded: DataFrame, ranks_path: str, *, ids_col: str = "ids
     An id outside the vocabulary stops the run.
     """
     with open(ranks_path, "rb") as file:
-        ranks = file.read()
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = {rank: token for token, rank in _encoding(ranks)[1].items()}
-        for batch in batches:
-            texts = [b"".join(map(token_bytes.__getitem__, own.values.to_numpy(zero_copy_only=False).tolist())) if own.is_valid else None
-                     for own in batch.column(ids_col)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
-
-    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
+        tokens = {int(rank): base64.b64decode(token).hex() for token, rank in map(bytes.split, file.read().splitlines())}
+    # The token-byte table is one constant of the plan: as many entries as the vocabulary, in hexadecimal.
+    table = F.split(F.lit(",".join(tokens.get(rank, "?") for rank in range(max(tokens) + 1))), ",")
+    whole = F.array_join(F.transform(ids_col, lambda token: table[token]), "")
+    return encoded.withColumn("decoded", F.when(F.col(ids_col).isNotNull(), F.coalesce(F.unhex(whole), F.raise_error(F.lit("an id is outside the vocabulary")).cast("binary"))))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 from shelfmark.llm.spacechunks import SPLIT_PATTERN, chunk_keys, chunk_text
 
 GROUP_CHARS = 2 << 20
+ENTRY_BYTES = 150  # what remembering a chunk takes besides its text and ids
 
 
 def merge_ranks(vocabulary: str) -> dict[bytes, int] | None:
@@ -36,16 +37,23 @@ def merge_ranks(vocabulary: str) -> dict[bytes, int] | None:
 class ChunkEncoder:
     """Whole-text token ids of a byte-level vocabulary, as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, vocabulary: str, remembered: int = 400_000):
+    def __init__(self, vocabulary: str, remembered_bytes: int = 24 << 20):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(vocabulary)
         ranks = merge_ranks(vocabulary)
+        self.vocabulary = vocabulary
         self.by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}) if ranks else None
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.remembered = remembered
+        self.specials = [token["content"] for token in json.loads(vocabulary).get("added_tokens") or ()]
+        self.remembered_bytes = remembered_bytes
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
+
+    @cached_property
+    def tokenizer(self):
+        """The library's own tokenizer, only made for texts or vocabularies that need it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.vocabulary)
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for low in range(0, len(texts), 4096):
@@ -65,14 +73,16 @@ class ChunkEncoder:
 
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         keys = [None if any(s in text for s in self.specials) else chunk_keys(text) for text in texts]
-        if len(self.known) > self.remembered:
+        if self.known_bytes > self.remembered_bytes:
             self.known.clear()
+            self.known_bytes = 0
         new = list(set().union(*(k for k in keys if k)) - self.known.keys())
         if self.by_rank:
             encode = self.by_rank.encode_ordinary
             self.known.update((key, array("I", encode(chunk_text(key))).tobytes()) for key in new)
         else:
             self.known.update(zip(new, self._encode([chunk_text(key) for key in new])))
+        self.known_bytes += sum(len(key) + len(self.known[key]) + ENTRY_BYTES for key in new)
         for text, own in zip(texts, keys):
             yield b"".join(map(self.known.__getitem__, own)) if own is not None else next(self._encode([text]))
 

@@ -1,18 +1,20 @@
 """Score texts with a language model that mixes context bit predictors.
 
 A token is predicted as a hash code, bit by bit, and then as one word among those
-with that code. Each bit has one predictor per context (no context, the previous
-token, the previous two), which counts the zeros and ones that followed. A logistic
-mixer adds up their log-odds with weights chosen by bit and by how often the longest
+with that code. Each bit has one predictor per context (no context, the shortest of the
+last 16 tokens, the previous two tokens), which counts the zeros and ones that followed.
+The shortest recent word tells languages and kinds of text apart. A logistic
+mixer adds up their log-odds with weights chosen by bit and by how often the last
 context was seen. The weights are refined online, batch by batch, with each event's
 own count left out, and averaged over all tasks.
 
 Word and context counts grow with the corpus and stay distributed. Texts are read in
-runs. A run lists each of its distinct keys once: words by their 64-bit hash, contexts
-by 52 bits of theirs with the code that followed. Equal keys of all runs meet in one
-task, and their counts return to the runs. A frequent context has at most one key per
-code in a run, so it makes no hot task. Only the weights and the counts per code, whose
-number is fixed, pass through the driver.
+runs. A run lists each of its distinct keys once: words by their hash, contexts by theirs
+with the code that followed. Equal keys of all runs meet in one task, and each run gets
+back what the other runs counted. It knows its own counts, so contexts that no other run
+has cost next to nothing. A frequent context has at most one key per code in a run, so it
+makes no hot task. Only the weights and the counts per code, whose number is fixed, pass
+through the driver.
 """
 
 from __future__ import annotations
@@ -31,14 +33,18 @@ from shelfmark.session import run_dir
 
 BITS = 12
 ORDERS, LEVELS = 3, 4
-END = np.uint64(0xE5D1A2B3C4F59687)
+RUN_BYTES = 8 << 20
+RECENT = 16
+END = np.uint64(0xE5D1A2B3C4F59680)
 _PRIOR = 0.4
 EVENTS = 1 << 16
-_CODE = np.uint64((1 << BITS) - 1)
 _CODE_SHIFT = np.uint64(64 - BITS)
+_SIZE = np.uint64(63)
+_KINDS = 3  # words and two kinds of contexts
 _KEYS = "run long, bucket int, data binary, counts binary"
 _RUN = "run long, bucket int, data binary, counts binary, ids array<long>, sizes array<long>, lengths array<long>"
-_JOINED = "run long, ids array<long>, sizes array<long>, lengths array<long>, numbers binary, words binary, counts binary, one binary, two binary"
+_COUNTS = ["words", "recent", "two"]
+_JOINED = "run long, ids array<long>, sizes array<long>, lengths array<long>, numbers binary, tokens binary, " + ", ".join(f"{c} binary, {c}_cuts binary" for c in _COUNTS)
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -46,33 +52,46 @@ def is_held_out(doc_id: int | None) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1
 
 
-def with_ends(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token hashes of consecutive texts, each closed by the end token, and where each text starts."""
-    ends = np.cumsum(counts)
-    return np.insert(hashes, ends, END), np.concatenate([[0], ends[:-1] + np.arange(1, len(ends))]).astype(np.int64)
+def tokens_of(hashes: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Word hashes that end in the word's size, each text closed by the end token."""
+    return np.insert((hashes & ~_SIZE) | np.minimum(sizes, 63).astype(np.uint64), np.cumsum(counts), END)
 
 
-def context_keys(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """Per token, the key of its previous token and of its previous two, each with the token's own code."""
-    one = np.concatenate([np.zeros(1, np.uint64), tokens[:-1]])
-    one[starts] = 0
-    two = np.concatenate([np.zeros(1, np.uint64), one[:-1]])
-    two[starts] = 0
-    return [(context & ~_CODE) | (tokens >> _CODE_SHIFT) for context in (mix(one + np.uint64(1)), mix(two * np.uint64(3) + one + np.uint64(2)))]
+def context_keys(tokens: np.ndarray, lengths: np.ndarray, context_bits: int) -> list[np.ndarray]:
+    """Per token, the key of its shortest recent token and of its previous two, each with the token's own code."""
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
+    def earlier(values: np.ndarray, steps: int, start: int) -> np.ndarray:
+        moved = np.concatenate([np.full(min(steps, len(values)), start, dtype=np.uint64), values[:-steps]])
+        return np.where(place >= steps, moved, np.uint64(start))
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Number, ids, text sizes, token counts, tokens and text starts of a few megabytes of text at a time."""
+    one = earlier(tokens, 1, 0)
+    two = earlier(one, 1, 0)
+    none = (1 << 64) - 1
+    shortest, seen = earlier((tokens & _SIZE) << np.uint64(58) | tokens >> np.uint64(6), 1, none), 1
+    while seen < RECENT:
+        shortest, seen = np.minimum(shortest, earlier(shortest, seen, none)), 2 * seen
+    contexts = mix(shortest + np.uint64(5)), mix(two * np.uint64(3) + one + np.uint64(2))
+    return [context >> np.uint64(64 - context_bits) << np.uint64(BITS) | tokens >> _CODE_SHIFT for context in contexts]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, np.ndarray, np.ndarray, np.ndarray]]:
+    """Number, ids, text sizes, token counts and tokens of a few megabytes of text at a time."""
     from pyspark import TaskContext
 
-    run = TaskContext.get().partitionId() << 32
+    run, parts, held = TaskContext.get().partitionId() << 32, [], 0
     for batch in batches:
         ids = batch.column("doc").to_pylist()
         for low, high, data, offsets in slices(batch.column("text")):
             words = words_of(data, offsets, lower=True)
             lengths = np.diff(words.bounds())
-            yield run, ids[low:high], np.diff(offsets), lengths + 1, *with_ends(words.hashes(), lengths)
-            run += 1
+            parts.append((ids[low:high], np.diff(offsets), lengths + 1, tokens_of(words.hashes(), words.ends - words.starts, lengths)))
+            held += len(data)
+            if held >= RUN_BYTES:
+                yield run, sum((p[0] for p in parts), []), *(np.concatenate([p[k] for p in parts]) for k in (1, 2, 3))
+                run, parts, held = run + 1, [], 0
+    if parts:
+        yield run, sum((p[0] for p in parts), []), *(np.concatenate([p[k] for p in parts]) for k in (1, 2, 3))
 
 
 def _learned(ids: list, lengths: np.ndarray) -> np.ndarray:
@@ -83,21 +102,27 @@ def _smallest(values: np.ndarray) -> bytes:
     return pack_numbers(values.astype(np.min_scalar_type(int(values.max(initial=0)))))
 
 
-def _list_keys(bucket_bits: int):
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return pack_numbers(np.diff(values, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack_numbers(data), dtype=np.uint64)
+
+
+def _list_keys(bucket_bits: int, context_bits: int):
     """Each run's distinct keys, in order, with how often they occur in the texts to learn from."""
 
     def run_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, ids, _, lengths, tokens, starts in _runs(batches):
+        for run, ids, _, lengths, tokens in _runs(batches):
             learned, rows = _learned(ids, lengths), []
-            for kind, own in enumerate([tokens, *context_keys(tokens, starts)]):
+            for kind, own in enumerate([tokens, *context_keys(tokens, lengths, context_bits)]):
                 keys, at = np.unique(own, return_inverse=True)
                 counts = np.bincount(at, weights=learned, minlength=len(keys)).astype(np.int64)
-                of = (keys >> np.uint64(64 - bucket_bits)).astype(np.int64)
-                cuts = np.searchsorted(of, np.arange((1 << bucket_bits) + 1))
-                for bucket in np.flatnonzero(np.diff(cuts)).tolist():
-                    part = slice(cuts[bucket], cuts[bucket + 1])
-                    steps = np.diff(keys[part], prepend=np.uint64(0))
-                    rows.append((run, (kind << bucket_bits) + bucket, pack_numbers(steps), _smallest(counts[part])))
+                of = (keys >> np.uint64((context_bits + BITS if kind else 64) - bucket_bits)).astype(np.int64)
+                cuts = [*np.flatnonzero(np.diff(of, prepend=-1)).tolist(), len(of)]
+                for low, high in zip(cuts, cuts[1:]):
+                    rows.append((run, int(of[low]) * _KINDS + kind, _pack_sorted(keys[low:high]), _smallest(counts[low:high])))
             yield _record(rows, ["run", "bucket", "data", "counts"], [pa.int64(), pa.int32(), pa.binary(), pa.binary()])
 
     return run_keys
@@ -107,23 +132,57 @@ def _record(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=names)
 
 
-def path_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For sorted distinct context keys: how often the context was followed by a code with the same first 0, 1, ... bits."""
-    paths = np.empty((BITS + 1, len(keys)), dtype=np.int64)
-    for depth in range(BITS + 1):
-        node = keys >> np.uint64(BITS - depth)
-        first = np.concatenate([[True], node[1:] != node[:-1]])
-        paths[depth] = np.add.reduceat(counts, np.flatnonzero(first))[np.cumsum(first) - 1]
-    return paths
+def _firsts(keys: np.ndarray, cuts: np.ndarray | None = None) -> np.ndarray:
+    """Where runs of equal keys start; ``cuts`` start runs as well."""
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
+    if cuts is not None:
+        new[cuts] = True
+    return np.flatnonzero(new)
+
 
+def path_counts(keys: np.ndarray, counts: np.ndarray, depth: int) -> np.ndarray:
+    """For sorted distinct context keys: how often the context was followed by a code with the same first ``depth`` bits."""
+    first = _firsts(keys >> np.uint64(BITS - depth))
+    return np.repeat(np.add.reduceat(counts, first), np.diff(first, append=len(keys)))
 
-def _to_steps(paths: np.ndarray) -> np.ndarray:
-    """Path counts as the last and the differences, which are mostly zeros and pack better."""
-    return np.concatenate([paths[-1:], paths[:-1] - paths[1:]])
 
+def counts_of_others(parts: list[np.ndarray], counts: list[np.ndarray], depths: int) -> list[list[np.ndarray]]:
+    """For each part's keys, what the other parts counted, depth by depth.
 
-def _from_steps(steps: np.ndarray) -> np.ndarray:
-    return np.cumsum(np.concatenate([steps[1:], steps[:1]])[::-1], axis=0, dtype=np.int64)[::-1]
+    ``parts`` are sorted distinct keys. A depth has one number per different start of the
+    part's keys, left out where the others have nothing at the depth before.
+    """
+    stacked, own = np.concatenate(parts), np.concatenate(counts).astype(np.int64)
+    starts = np.cumsum([0, *map(len, parts)])
+    keys, at = np.unique(stacked, return_inverse=True)
+    total = np.bincount(at, weights=own, minlength=len(keys)).astype(np.int64)
+    answers, known = [[] for _ in parts], None
+    for depth in range(depths + 1):
+        first = _firsts(stacked >> np.uint64(depths - depth), starts[:-1])
+        everyone = path_counts(keys, total, depth) if depths else total
+        others = everyone[at[first]] - np.add.reduceat(own, first)
+        sent = np.arange(len(first)) if known is None else np.flatnonzero(known[first])
+        cuts = np.searchsorted(first[sent], starts)
+        for answer, low, high in zip(answers, cuts, cuts[1:]):
+            answer.append(others[sent[low:high]])
+        known = np.repeat(others, np.diff(first, append=len(stacked)))
+    return answers
+
+
+def all_counts(keys: np.ndarray, own: np.ndarray, answers: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Each key's counts over all parts, depth by depth, from its part's own and from what ``counts_of_others`` gave."""
+    depths, known = len(answers) - 1, None
+    for depth, answer in enumerate(answers):
+        first = _firsts(keys >> np.uint64(depths - depth))
+        others = np.zeros(len(first), dtype=np.int64)
+        sent = slice(None) if known is None else known[first] > 0
+        if len(others[sent]) != len(answer):
+            raise RuntimeError("the documents changed between two reads; store them before this step")
+        others[sent] = answer
+        spans = np.diff(first, append=len(keys))
+        known = np.repeat(others, spans)
+        yield known + np.repeat(np.add.reduceat(own, first), spans)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -131,36 +190,24 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _merge_keys(bucket_bits: int):
-    """Sum each key's counts over all runs and return them to every run that lists the key."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in groupby(_rows(batches), key=lambda row: row[1]):
-            runs, parts, counts = [], [], []
-            for run, _, data, own in rows:
-                runs.append(run)
-                parts.append(np.cumsum(unpack_numbers(data), dtype=np.uint64))
-                counts.append(unpack_numbers(own))
+def _merge_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Return to every run what the others counted of its keys."""
+    for bucket, rows in groupby(_rows(batches), key=lambda row: row[1]):
+        runs, parts, counts = [], [], []
+        for run, _, data, own in rows:
+            runs.append(run)
+            parts.append(_unpack_sorted(data))
+            counts.append(unpack_numbers(own))
+        made = []
+        if bucket % _KINDS == 0:
             keys, at = np.unique(np.concatenate(parts), return_inverse=True)
             total = np.bincount(at, weights=np.concatenate(counts), minlength=len(keys)).astype(np.int64)
-            made = []
-            if bucket >> bucket_bits:
-                values = _to_steps(path_counts(keys, total))
-            else:
-                values, codes = total[None], (keys >> _CODE_SHIFT).astype(np.int64)
-                sums = [np.bincount(codes, weights=w, minlength=1 << BITS).astype(np.int64) for w in (total > 0, total)]
-                made.append((-1 - bucket, bucket, _smallest(np.concatenate(sums)), None))
-            low = 0
-            for run, part in zip(runs, parts):
-                made.append((run, bucket, _smallest(values[:, at[low: low + len(part)]].ravel()), None))
-                low += len(part)
-                if len(made) >= 64:
-                    yield _record(made, ["run", "bucket", "data", "counts"], [pa.int64(), pa.int32(), pa.binary(), pa.binary()])
-                    made = []
-            if made:
-                yield _record(made, ["run", "bucket", "data", "counts"], [pa.int64(), pa.int32(), pa.binary(), pa.binary()])
-
-    return merge
+            codes, of = np.unique(keys[total > 0] >> _CODE_SHIFT, return_inverse=True)
+            sums = [codes.astype(np.int64), np.bincount(of, minlength=len(codes)), np.bincount(of, weights=total[total > 0], minlength=len(codes)).astype(np.int64)]
+            made.append((-1 - bucket, bucket, pack_numbers(np.concatenate(sums)), None))
+        for run, answer in zip(runs, counts_of_others(parts, counts, BITS if bucket % _KINDS else 0)):
+            made.append((run, bucket, _smallest(np.concatenate(answer)), _smallest(np.array(list(map(len, answer))))))
+        yield _record(made, ["run", "bucket", "data", "counts"], [pa.int64(), pa.int32(), pa.binary(), pa.binary()])
 
 
 _LISTS = [pa.list_(pa.int64())] * 3
@@ -168,76 +215,77 @@ _LISTS = [pa.list_(pa.int64())] * 3
 
 def _list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each run's texts as numbers of its distinct words."""
-    for run, ids, sizes, lengths, tokens, _ in _runs(batches):
+    for run, ids, sizes, lengths, tokens in _runs(batches):
         words, numbers = np.unique(tokens, return_inverse=True)
-        yield _record([(run, -1, pack_numbers(numbers.astype(np.uint32)), pack_numbers(words), ids, sizes, lengths)],
+        yield _record([(run, -1, _smallest(numbers), _pack_sorted(words), ids, sizes, lengths)],
                       ["run", "bucket", "data", "counts", "ids", "sizes", "lengths"], [pa.int64(), pa.int32(), pa.binary(), pa.binary(), *_LISTS])
 
 
-def _join_runs(bucket_bits: int):
-    """One row per run: its texts and the corpus counts of its keys. Sums per code pass through."""
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, rows in groupby(_rows(batches), key=lambda row: row[0]):
-            if run < 0:
-                made = (run, None, None, None, None, None, next(rows)[2], None, None)
-            else:
-                _, first, numbers, words, ids, sizes, lengths = next(rows)
-                if first != -1:
-                    raise RuntimeError("the documents changed between two reads; store them before this step")
-                parts = [[], [], []]
-                for _, bucket, data, *_ in rows:
-                    kind = bucket >> bucket_bits
-                    parts[kind].append(unpack_numbers(data).reshape(BITS + 1 if kind else 1, -1))
-                made = (run, ids, sizes, lengths, numbers, words, *(_smallest(np.concatenate(p, axis=1).ravel()) for p in parts))
-            yield _record([made], ["run", "ids", "sizes", "lengths", "numbers", "words", "counts", "one", "two"],
-                          [pa.int64(), *_LISTS, *[pa.binary()] * 5])
-
-    return join
+def _join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per run: its texts and the others' counts of its keys. Sums per code pass through."""
+    names = [part.split()[0] for part in _JOINED.split(", ")]
+    for run, rows in groupby(_rows(batches), key=lambda row: row[0]):
+        if run < 0:
+            made = (run, None, None, None, next(rows)[2], *[None] * (1 + 2 * _KINDS))
+        else:
+            _, first, numbers, words, ids, sizes, lengths = next(rows)
+            if first != -1:
+                raise RuntimeError("the documents changed between two reads; store them before this step")
+            parts = [[] for _ in range(_KINDS)]
+            for _, bucket, data, cuts, *_ in rows:
+                parts[bucket % _KINDS].append(np.split(unpack_numbers(data), np.cumsum(unpack_numbers(cuts), dtype=np.int64)[:-1]))
+            made = [run, ids, sizes, lengths, numbers, words]
+            for part in parts:
+                depths = [np.concatenate(depth) for depth in zip(*part)]
+                made += [_smallest(np.concatenate(depths)), pack_numbers(np.array(list(map(len, depths))))]
+        yield _record([tuple(made)], names, [pa.int64(), *_LISTS, *[pa.binary()] * (2 + 2 * _KINDS)])
 
 
 class Run:
     """A run's tokens with the counts of their words and contexts."""
 
-    def __init__(self, row: tuple, no_context: np.ndarray):
-        _, self.ids, self.sizes, lengths, numbers, words, counts, *paths = row
-        self.lengths, numbers, words = np.array(lengths), unpack_numbers(numbers), unpack_numbers(words)
-        tokens = words[numbers]
+    def __init__(self, row: tuple, no_context: list[np.ndarray], context_bits: int):
+        _, self.ids, self.sizes, lengths, numbers, words, *counts = row
+        self.lengths = np.array(lengths)
+        tokens = _unpack_sorted(words)[unpack_numbers(numbers)]
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.counts = unpack_numbers(counts)[numbers].astype(float)
+        self.learned = _learned(self.ids, self.lengths)
         self.codes = (tokens >> _CODE_SHIFT).astype(np.int64)
-        self.orders = [(no_context, self.codes)]
-        for own, path in zip(context_keys(tokens, self.starts), paths):
+        self.no_context, self.contexts = no_context, []
+        answers = [np.split(unpack_numbers(data), np.cumsum(unpack_numbers(cuts))[:-1]) for data, cuts in zip(counts[::2], counts[1::2])]
+        for own, answer in zip([tokens, *context_keys(tokens, self.lengths, context_bits)], answers):
             keys, at = np.unique(own, return_inverse=True)
-            path = _from_steps(unpack_numbers(path).reshape(BITS + 1, -1))
-            if path.shape[1] != len(keys):
-                raise RuntimeError("the documents changed between two reads; store them before this step")
-            self.orders.append((path, at))
-
-    def odds(self, bit: int, left_out: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each order's log-odds for the bit that came, and the gate, with ``left_out`` events of each token's own not counted."""
-        found = np.empty((len(self.codes), ORDERS), dtype=np.float32)
-        for order, (path, at) in enumerate(self.orders):
-            same = path[bit + 1].astype(np.float32)
-            other = (path[bit] - path[bit + 1]).astype(np.float32)
-            found[:, order] = np.log((np.maximum(same - left_out, 0) + _PRIOR) / (other + _PRIOR))[at]
-        seen = np.maximum(path[bit] - left_out, 0)  # of the longest context
-        return found, _level(seen)[at]
+            self.contexts.append((keys, np.bincount(at, weights=self.learned, minlength=len(keys)).astype(np.int64), answer, at))
+        *word, at = self.contexts.pop(0)
+        self.counts = next(all_counts(*word))[at].astype(float)
+
+    def odds(self, left_out: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Bit by bit, each order's log-odds for the bit that came, and the gate, with ``left_out`` events of each token's own not counted."""
+        orders = [(iter(self.no_context), self.codes), *((all_counts(*context), at) for *context, at in self.contexts)]
+        before = [next(counts) for counts, _ in orders]
+        for _ in range(BITS):
+            found = np.empty((len(self.codes), ORDERS), dtype=np.float32)
+            seen = np.maximum(before[-1] - left_out, 0)  # of the last context
+            for order, (counts, at) in enumerate(orders):
+                same = next(counts)
+                other = before[order] - same
+                found[:, order] = np.log((np.maximum(same - left_out, 0) + _PRIOR) / (other + _PRIOR)).astype(np.float32)[at]
+                before[order] = same
+            yield found, _level(seen)[orders[-1][1]]
 
 
 def _level(seen: np.ndarray) -> np.ndarray:
-    """Gate by how often the longest context was seen: never, once, a few times, often."""
+    """Gate by how often the last context was seen: never, once, a few times, often."""
     return (seen > 0).astype(np.int8) + (seen > 1) + (seen > 8)
 
 
-def _refine(no_context: np.ndarray):
+def _refine(no_context: list[np.ndarray], context_bits: int):
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, seen = np.full((BITS, LEVELS, ORDERS), 1.0 / ORDERS), 0
         for row in _rows(batches):
-            run = Run(row, no_context)
-            learned = np.flatnonzero(_learned(run.ids, run.lengths))
-            for bit in range(BITS):
-                odds, levels = run.odds(bit, 1)
+            run = Run(row, no_context, context_bits)
+            learned = np.flatnonzero(run.learned)
+            for bit, (odds, levels) in enumerate(run.odds(1)):
                 for low in range(0, len(learned), EVENTS):
                     rows = learned[low: low + EVENTS]
                     for gate in range(LEVELS):
@@ -254,15 +302,14 @@ def _refine(no_context: np.ndarray):
     return refine
 
 
-def _score(no_context: np.ndarray, known: np.ndarray, total: np.ndarray, weights: np.ndarray):
+def _score(no_context: list[np.ndarray], known: np.ndarray, total: np.ndarray, weights: np.ndarray, context_bits: int):
     train_tokens, distinct = float(total.sum()), float(known.sum())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            run = Run(row, no_context)
+            run = Run(row, no_context, context_bits)
             natural = np.log((run.counts + 0.5) / (total + 0.5 * (known + 1))[run.codes])
-            for bit in range(BITS):
-                odds, levels = run.odds(bit, 0)
+            for bit, (odds, levels) in enumerate(run.odds(0)):
                 natural -= np.logaddexp(0, -(odds * weights[bit, levels]).sum(axis=1))
             scores = np.add.reduceat(natural, run.starts) / np.log(10)
             base = np.add.reduceat(np.log10((run.counts + 0.5) / (train_tokens + 0.5 * (distinct + 1))), run.starts)
@@ -275,6 +322,14 @@ def _score(no_context: np.ndarray, known: np.ndarray, total: np.ndarray, weights
     return score
 
 
+def _code_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words and tokens by code, of one bucket of words."""
+    for batch in batches:
+        for data in batch.column("numbers").to_pylist():
+            codes, known, total = unpack_numbers(data).reshape(3, -1)
+            yield pa.record_batch({"code": pa.array(codes), "known": pa.array(known), "total": pa.array(total)})
+
+
 def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The log10 probability of every text under a model learned from four fifths of the documents.
 
@@ -288,23 +343,24 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "language-model")
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    # The bucket count follows the input, so that one bucket's distinct keys fit in a task.
-    bucket_bits = min(BITS, max(6, source.rdd.getNumPartitions().bit_length()))
-    listed = source.mapInArrow(_list_keys(bucket_bits), _KEYS).repartition("bucket").sortWithinPartitions("bucket")
-    counted = listed.mapInArrow(_merge_keys(bucket_bits), _KEYS)
+    # Both follow the input: one bucket's distinct keys fit in a task, and different contexts rarely share a key.
+    size = source.rdd.getNumPartitions().bit_length()
+    bucket_bits, context_bits = max(5, size), min(64 - BITS, 36 + size)
+    listed = source.mapInArrow(_list_keys(bucket_bits, context_bits), _KEYS).repartition("bucket").sortWithinPartitions("bucket")
+    counted = listed.mapInArrow(_merge_keys, _KEYS)
     together = source.mapInArrow(_list_texts, _RUN).unionByName(counted, allowMissingColumns=True)
-    together.repartition("run").sortWithinPartitions("run", "bucket").mapInArrow(_join_runs(bucket_bits), _JOINED).write.parquet(path)
+    together.repartition("run").sortWithinPartitions("run", "bucket").mapInArrow(_join_runs, _JOINED).write.parquet(path)
     joined = spark.read.schema(_JOINED).parquet(path)
 
-    sums = np.zeros(2 << BITS, dtype=np.int64)
-    for row in joined.where("run < 0").select("counts").toLocalIterator():  # one row per bucket of words
-        sums += unpack_numbers(row.counts).astype(np.int64)
-    known, total = sums.reshape(2, -1).astype(float)
-    no_context = path_counts(np.arange(1 << BITS, dtype=np.uint64), sums[1 << BITS:])
+    known, total = np.zeros((2, 1 << BITS), dtype=np.int64)
+    sums = joined.where("run < 0").select("numbers").mapInArrow(_code_sums, "code long, known long, total long")
+    for row in sums.groupBy("code").agg(F.sum("known").alias("known"), F.sum("total").alias("total")).collect():  # one row per code
+        known[row.code], total[row.code] = row.known, row.total
+    no_context = [path_counts(np.arange(1 << BITS, dtype=np.uint64), total, depth) for depth in range(BITS + 1)]
     runs = joined.where("run >= 0")
     weights = np.full(BITS * LEVELS * ORDERS, 1.0 / ORDERS)
-    for row in runs.mapInArrow(_refine(no_context), "at int, weight double, seen double").groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).collect():
+    for row in runs.mapInArrow(_refine(no_context, context_bits), "at int, weight double, seen double").groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).collect():
         weights[row["at"]] = row.weight
-    return runs.mapInArrow(_score(no_context, known, total, weights.reshape(BITS, LEVELS, ORDERS)),
+    return runs.mapInArrow(_score(no_context, known, total, weights.reshape(BITS, LEVELS, ORDERS), context_bits),
                            "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                            "base_score double, score double, bits_per_byte double")

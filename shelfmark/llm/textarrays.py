@@ -1,7 +1,7 @@
 """Whole-batch text work in numpy: word positions, word hashes and shingles.
 
 Texts stay in the contiguous byte buffer that Arrow hands to a task. Every
-function works on slices of a few megabytes, so memory does not depend on how
+function works on slices of about a megabyte, so memory does not depend on how
 many documents a batch holds; a single longer text forms a slice of its own.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # Words are runs of bytes other than these six.
 WHITE = np.zeros(256, dtype=bool)
@@ -84,7 +84,7 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Consecutive rows of a string column with their bytes and offsets, a few megabytes at a time."""
+    """Consecutive rows of a string column with their bytes and offsets, about a megabyte at a time."""
     if len(column) == 0:
         return
     data, offsets = string_buffers(column)

@@ -1,6 +1,7 @@
 """Held-out accuracy of the trained models, and vector links against brute force."""
 
 import os
+import re
 import zlib
 from collections import Counter
 from types import SimpleNamespace
@@ -38,15 +39,33 @@ def test_language_model_keeps_many_contexts_apart(spark, data_dir):
 
 
 def test_context_counts():
+    """Own counts and what the others counted add up to the counts of all parts, at every depth."""
     rng = np.random.default_rng(4)
-    pairs = Counter(zip(rng.integers(0, 50, 5000).tolist(), rng.integers(0, 4096, 5000).tolist()))
-    listed = sorted(pairs)
-    found = context_mixing.path_counts(np.array([c << 12 | code for c, code in listed], dtype=np.uint64), np.array([pairs[x] for x in listed]))
-    for depth in range(13):
-        expected = Counter()
-        for (context, code), n in pairs.items():
-            expected[context, code >> (12 - depth)] += n
-        assert found[depth].tolist() == [expected[context, code >> (12 - depth)] for context, code in listed]
+    parts = [Counter(zip(rng.integers(low, low + 40, 3000).tolist(), rng.integers(0, 4096, 3000).tolist())) for low in (0, 20, 500)]
+    listed = [sorted(part) for part in parts]
+    keys = [np.array([c << 12 | code for c, code in own], dtype=np.uint64) for own in listed]
+    counts = [np.array([part[x] for x in own]) for part, own in zip(parts, listed)]
+    answers = context_mixing.counts_of_others(keys, counts, 12)
+    for own, own_keys, own_counts, answer in zip(listed, keys, counts, answers):
+        for depth, found in enumerate(context_mixing.all_counts(own_keys, own_counts, answer)):
+            expected = Counter()
+            for part in parts:
+                for (context, code), n in part.items():
+                    expected[context, code >> (12 - depth)] += n
+            assert found.tolist() == [expected[context, code >> (12 - depth)] for context, code in own]
+    assert sum(map(len, answers[2])) == len({c for c, _ in listed[2]})  # nothing but zeros per context that no other part has
+
+
+def test_language_model_counts_equal_brute_force(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect()
+    tokens = {r.doc_id: [*re.findall(r"[^\x20\x09-\x0D]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in r.text or "")), None] for r in docs}
+    learned = Counter(t for i, own in tokens.items() if zlib.crc32(str(i).encode()) % 5 != 1 for t in own)
+    for r in queries.language_model_scores(spark, root).collect():
+        own = tokens[r.doc_id]
+        base = sum(np.log10((learned[t] + 0.5) / (learned.total() + 0.5 * (len(learned) + 1))) for t in own)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(learned[t] > 0 for t in own), learned.total())
+        assert abs(r.base_score - base) < 1e-6 * abs(base)
 
 
 def test_vector_links(spark):
