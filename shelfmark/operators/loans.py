@@ -44,3 +44,15 @@ def loan_counts(book_reader: DataFrame) -> DataFrame:
         .groupBy("book_id")
         .agg(F.count_distinct("book_reader_id").alias("loans"))
     )
+
+
+def valid_loans(book_reader: DataFrame) -> DataFrame:
+    """One row per loan with sound dates, as DATE columns.
+
+    Left out are loans whose borrow date is not a real ``yyyy-MM-dd`` day, whose return date
+    holds other text, or that end before they start. A NULL return date is an open loan.
+    """
+    typed = book_reader.select("book_reader_id", "book_id", "reader_id", strict_date("borrow_date").alias("borrow_date"),
+                               strict_date("return_date").alias("return_date"), F.col("return_date").isNull().alias("open"))
+    sound = typed.where("borrow_date IS NOT NULL AND (open OR return_date >= borrow_date)")
+    return sound.drop("open").dropDuplicates(["book_reader_id"])

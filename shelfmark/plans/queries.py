@@ -8,10 +8,12 @@ a new run folder inside the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark import streaming
-from shelfmark.plans import jobs, operations, reports
+from shelfmark.plans import circulation, editions, interest, jobs, operations, reports
 from shelfmark.schema import LIBRARY_TABLES
 from shelfmark.session import run_dir
 from shelfmark.sources import snapshots
@@ -359,3 +361,41 @@ def reader_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def title_stock(spark: SparkSession, root: str) -> DataFrame:
     return reports.title_stock(Library(spark, root).book)
+
+
+def peak_loans(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return circulation.peak_loans(lib.book_reader, lib.book)
+
+
+def circulation_history(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return circulation.circulation_history(lib.book_reader, lib.book, lib.genre)
+
+
+def loan_survival(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return circulation.loan_survival(lib.book_reader, lib.book, lib.genre)
+
+
+def monthly_title_readers(spark: SparkSession, root: str, out: str | None = None, load_id: str = "1") -> DataFrame:
+    """Add the loans under ``root`` to the sketches stored in ``out`` as load ``load_id``, and report on all of them."""
+    lib = Library(spark, root)
+    store = f"{out or run_dir(spark, 'monthly_title_readers')}/reader_sketches"
+    return interest.monthly_title_readers(interest.add_reader_sketches(spark, store, load_id, lib.book_reader, lib.book))
+
+
+def reader_recommendations(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    lib = Library(spark, root)
+    return interest.reader_recommendations(lib.book_reader, lib.book, lib.reader, day)
+
+
+# ------------------------------------------------------- catalogue upkeep
+
+def merge_duplicate_editions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return editions.merge_duplicate_editions(Library(spark, root), out or run_dir(spark, "merge_duplicate_editions")).report
+
+
+def delivery_title_review(spark: SparkSession, root: str) -> DataFrame:
+    lib = Library(spark, root)
+    return editions.delivery_title_review(lib.new_book, lib.book)

@@ -2,11 +2,11 @@
 
 import pytest
 
-from shelfmark.plans import jobs, operations, queries, reports
+from shelfmark.plans import circulation, editions, jobs, operations, queries, reports
 from shelfmark.streaming import loans as stream_loans
 from tests.helpers import diff, duckdb_rows, rows_of, same_rows
 
-SQL_MODULES = (reports, operations, jobs, stream_loans)
+SQL_MODULES = (reports, operations, jobs, stream_loans, circulation, editions)
 
 NAMES = [
     "catalog_search", "catalog_search_labeled", "long_loans", "project_alias", "author_stockouts", "most_borrowed",
@@ -22,7 +22,7 @@ NAMES = [
     "window_global_avg", "window_partition_avg", "sort_multi_key", "sort_derived", "top_with_ties",
     "union_distinct", "union_mixed_types", "except_distinct", "except_nested", "date_span_days",
     "round_half_away", "abs_value", "add_subtract", "concat_number", "overdue_loans", "reader_activity",
-    "title_stock",
+    "title_stock", "peak_loans", "circulation_history", "loan_survival", "merge_duplicate_editions",
 ]
 
 
