@@ -43,7 +43,10 @@ class ChunkEncoder:
         ranks = merge_ranks(vocabulary)
         self.vocabulary = vocabulary
         self.by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}) if ranks else None
-        self.specials = [token["content"] for token in json.loads(vocabulary).get("added_tokens") or ()]
+        parts = json.loads(vocabulary)
+        added = parts.get("added_tokens") or []
+        self.specials = [token["content"] for token in added]
+        self.largest_id = max([*parts["model"]["vocab"].values(), *(token["id"] for token in added)])
         self.remembered_bytes = remembered_bytes
         self.known: dict[str, bytes] = {}
         self.known_bytes = 0

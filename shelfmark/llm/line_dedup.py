@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shelfmark.llm.columns import NumberedColumns
+
 STRIPPED = b" \t\n\x0b\x0c\r"
 
 
@@ -78,8 +80,7 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 10, id_col: str = "do
               .where("first_doc < last_doc").drop("last_doc"))
     dropped = (lines.join(shared, ["key_a", "key_b"]).where("doc > first_doc")
                .groupBy(F.col("doc").alias("_dropped_doc")).agg(F.collect_set("line").alias("_dropped_lines")))
-    fields = [f for f in docs.schema.fields if f.name not in ("n_lines", "n_dropped")]
-    schema = StructType([*fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
-    source = docs.select(*[f.name for f in fields])
-    joined = source.join(dropped, source[id_col] == dropped["_dropped_doc"], "left").drop("_dropped_doc")
-    return joined.mapInArrow(_reassemble(schema.names, text_col), schema)
+    table = NumberedColumns(docs, ["n_lines", "n_dropped"])
+    schema = StructType([*table.frame.schema.fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+    joined = table.frame.join(dropped, table.frame[table[id_col]] == dropped["_dropped_doc"], "left").drop("_dropped_doc")
+    return table.restore(joined.mapInArrow(_reassemble(schema.names, table[text_col]), schema))

@@ -14,9 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
+from shelfmark.llm.columns import NumberedColumns
 from shelfmark.llm.textarrays import WHITE, mix, slices, windows, words_of
 
 BUCKETS = 4096
@@ -108,14 +109,15 @@ def language_references(docs: DataFrame, *, common_words: int = 64, least_words:
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).mapInArrow(
         _reference_rows(least_words), "lang string, bucket int, share double")
     summed = defaultdict(lambda: np.zeros(BUCKETS + len(CLASSES) + 1))
-    for lang, bucket, share in rows.groupBy("lang", "bucket").agg(F.sum("share")).collect():
+    documents = F.max(F.when(F.col("bucket") == -1, F.col("share"))).over(Window.partitionBy("lang"))
+    kept = rows.groupBy("lang", "bucket").agg(F.sum("share").alias("share")).withColumn("documents", documents).where(F.col("documents") >= least_documents)
+    for lang, bucket, share, _ in kept.collect():
         summed[lang][bucket] = share
     found = {}
     for lang, sums in summed.items():
-        if sums[-1] >= least_documents:
-            mean = sums[:-1] / sums[-1]
-            common = np.argsort(-mean[:BUCKETS], kind="stable")[:common_words]
-            found[lang] = common, mean[common], mean[BUCKETS:]
+        mean = sums[:-1] / sums[-1]
+        common = np.argsort(-mean[:BUCKETS], kind="stable")[:common_words]
+        found[lang] = common, mean[common], mean[BUCKETS:]
     return found
 
 
@@ -157,6 +159,8 @@ def judge_documents(docs: DataFrame, *, least_words: int = 50, repeated_percent:
     replaced; all others pass through. An empty table gives an empty result.
     """
     references = language_references(docs, least_words=least_words, text_col=text_col, lang_col=lang_col)
+    table = NumberedColumns(docs, list(MADE))
+    text_col, lang_col = table[text_col], table[lang_col]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,6 +182,5 @@ def judge_documents(docs: DataFrame, *, least_words: int = 50, repeated_percent:
                 made = dict(zip(MADE, map(pa.array, (m.words, m.word_chars, m.symbols, np.array(dup_lines, dtype=np.int64), m.repeated, *distances, failed, kept))))
                 yield pa.RecordBatch.from_arrays([made[c] if c in made else part.column(c) for c in schema.names], names=schema.names)
 
-    fields = [f for f in docs.schema.fields if f.name not in MADE]
-    schema = StructType(fields + [StructField(name, kind) for name, kind in MADE.items()])
-    return docs.select(*[f.name for f in fields]).mapInArrow(judge, schema)
+    schema = StructType(table.frame.schema.fields + [StructField(name, kind) for name, kind in MADE.items()])
+    return table.restore(table.frame.mapInArrow(judge, schema))

@@ -15,15 +15,31 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfmark.llm.chunkencoder import encoder
 
 BATCH_SEQUENCES = 256
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
+# Names that Spark's file systems go by and Arrow's name for the same store.
+_SCHEMES = {"s3a": "s3", "s3n": "s3", "s3": "s3", "hdfs": "hdfs", "viewfs": "viewfs", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
+
+def shared_path(spark: SparkSession, folder: str) -> str:
+    """The folder's full address, as Spark would read it: without a scheme it lies in the default file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def resolve(address: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a full address. An unknown scheme stops the run, and nothing is written elsewhere."""
+    scheme, _, rest = address.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    if scheme not in _SCHEMES or not rest.startswith("//"):
+        raise ValueError(f"token files cannot be written to {address}: unknown file system {scheme!r}")
+    return fs.FileSystem.from_uri(f"{_SCHEMES[scheme]}:{rest}")
 
 
 class _SequenceWriter:
@@ -62,9 +78,9 @@ def _write_part(vocabulary: str, folder: str, length: int, end_id: int):
         from pyspark import TaskContext
 
         context = TaskContext.get()
-        store, root = _resolve(folder)
+        store, root = resolve(folder)
         name, attempt = f"{root}/part-{context.partitionId():06d}", f".attempt-{context.taskAttemptId()}"
-        kind = np.dtype("<u2" if encoder(vocabulary).tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        kind = np.dtype("<u2" if encoder(vocabulary).largest_id < 1 << 16 else "<u4")
         doc_ids, lengths, writer = [], [], None
         with store.open_output_stream(name + ".arrow" + attempt) as sink:
             writer = _SequenceWriter(sink, length, kind)
@@ -98,7 +114,8 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str, *, seq
     """
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = file.read()
-    store, root = _resolve(folder)
+    folder = shared_path(docs.sparkSession, folder)
+    store, root = resolve(folder)
     store.create_dir(root, recursive=True)
     ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     written = ordered.mapInArrow(_write_part(vocabulary, folder, sequence_length, end_id), "part int, tokens long").collect()
@@ -110,7 +127,7 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str, *, seq
 
 
 def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and mask of one sequence of a local file, as views into its memory map."""
+    """Ids and mask of one sequence of a local file. The ids are a view into its memory map."""
     with pa.memory_map(path) as source:
         batch = pa.ipc.open_file(source).get_batch(number // BATCH_SEQUENCES)
         ids, mask = (batch.column(c)[number % BATCH_SEQUENCES].values for c in ("ids", "mask"))
@@ -119,7 +136,7 @@ def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _read_part(folder: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _resolve(folder)
+        store, root = resolve(folder)
         for batch in batches:
             for part, before in zip(batch.column("part").to_pylist(), batch.column("before").to_pylist()):
                 name = f"{root}/part-{part:06d}"
@@ -146,6 +163,7 @@ def _read_part(folder: str):
 
 def read_token_files(spark, folder: str, parts: list[tuple[int, int, int]]) -> DataFrame:
     """Every document found in the files: its place in the whole stream, its length and a checksum of its ids."""
+    folder = shared_path(spark, folder)
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
     listed = spark.createDataFrame(parts, "part int, before long, tokens long")
     return listed.repartition(max(1, len(parts))).mapInArrow(_read_part(folder), schema)
