@@ -107,6 +107,12 @@ class CoTrained:
         self.models = [Logistic(v, self.fit_y) for v in self.fit]
         self.calibrate()
 
+    def to_send(self) -> CoTrained:
+        """The model without the documents it was fitted on, for use in tasks."""
+        sent = copy.copy(self)
+        sent.fit = sent.fit_y = sent.held = sent.held_y = None
+        return sent
+
     def calibrate(self) -> None:
         self.calibrations = [Logistic(m.odds(v)[:, None], self.held_y, 0.1) for m, v in zip(self.models, self.held)]
         self.combined = Logistic(np.column_stack([self.odds(k, v) for k, v in enumerate(self.held)]), self.held_y, 0.1)
@@ -199,7 +205,7 @@ def train(docs: DataFrame, labels: DataFrame, *, sample: int = 20_000, rounds: i
         for student in students:
             student.weights = np.zeros_like(student.weights)  # Newton steps are safe from here, but not from weights that new labels contradict
         for _ in range(steps):
-            lessons = _total(others.mapInArrow(_lessons(model, students, confident), "sums binary"), tasks)
+            lessons = _total(others.mapInArrow(_lessons(model.to_send(), students, confident), "sums binary"), tasks)
             seen, at = lessons[:2], 2
             for k, student in enumerate(students):
                 size = len(student.weights)
@@ -224,7 +230,7 @@ def classify_documents(docs: DataFrame, labels: DataFrame, *, threshold: float =
     table = NumberedColumns(docs, ["quality_probability", "kept"])
     if model is None:
         return table.restore(table.frame.withColumns({"quality_probability": F.lit(None).cast("double"), "kept": F.lit(True)}))
-    model.fit = model.held = None  # tasks need the weights only
+    model = model.to_send()
     columns = tuple(table[name] for name in COLUMNS)
     schema = StructType([*table.frame.schema.fields, StructField("quality_probability", DoubleType()), StructField("kept", BooleanType())])
 
