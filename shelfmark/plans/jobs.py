@@ -63,6 +63,7 @@ class RestockRun:
 
     ``book`` is the latest catalogue. ``rejects`` and ``changes`` belong to ``version``,
     which holds this delivery; ``applied`` is false if an earlier call had applied it.
+    ``staged`` holds the lines of the delivery that was applied last.
     """
 
     version: int
@@ -101,11 +102,14 @@ def apply_delivery(
     ``book`` is the starting catalogue when the store holds no snapshot yet.
     ``delivery_id`` names the delivery, for example by its number or file name. Each id
     is applied once, whatever its lines: a repeat order needs an id of its own, and a
-    delivery sent again under its old id changes nothing.
+    delivery sent again under its old id changes nothing, the staging table included.
     """
     restock = RESTOCKS[mode]
-    staged = stage_values(delivery, f"{store_root}/staging")
     store = SnapshotStore(spark, f"{store_root}/book", base=book)
+    if store.committed_version(delivery_id) is None:
+        staged = stage_values(delivery, f"{store_root}/staging")
+    else:
+        staged = spark.read.parquet(f"{store_root}/staging")
 
     def change(prior: DataFrame) -> dict:
         result = restock(prior, staged, publisher, store=lambda lines: replace_table(lines, f"{store_root}/classified"))
@@ -218,12 +222,14 @@ def _count_records(table: DataFrame) -> tuple[int, int]:
     return counts["_records"], counts["_malformed"]
 
 
-def load_library(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parquet") -> LoadResult:
+def load_library(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parquet", multi_line: bool = True) -> LoadResult:
     """Load the eight raw tables with declared types and write typed tables.
 
     ``fmt`` is ``parquet`` (``<raw_root>/<table>.parquet``) or ``csv`` (UTF-8
     text with a header line, optionally with a byte-order mark:
-    ``<raw_root>/<table>.csv``). Loan dates become DATE (invalid text NULL) and
+    ``<raw_root>/<table>.csv``). Text files must name the table's columns in order. Their
+    quoted text may hold line breaks; where it never does, ``multi_line=False`` lets tasks
+    share large files. Loan dates become DATE (invalid text NULL) and
     copies of a loan are written once; every other row is written as read. Repeated
     and orphan keys of the raw tables are written to ``<out_root>/_key_problems``. Each table replaces its
     earlier version.
@@ -231,7 +237,7 @@ def load_library(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported format {fmt!r}")
     library = Library(spark, raw_root)
-    raw = {n: library.table(n) if fmt == "parquet" else read_text_table(spark, f"{raw_root}/{n}.csv", n)
+    raw = {n: library.table(n) if fmt == "parquet" else read_text_table(spark, f"{raw_root}/{n}.csv", n, multi_line=multi_line)
            for n in LIBRARY_TABLES}
 
     def load(name: str) -> tuple[str, int, int]:
@@ -240,7 +246,7 @@ def load_library(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "
         written = spark.read.parquet(f"{out_root}/{name}.parquet").count()
         if fmt == "parquet":
             return name, raw[name].count(), written
-        records, malformed[name] = _count_records(read_text_table(spark, f"{raw_root}/{name}.csv", name, malformed_col="_malformed"))
+        records, malformed[name] = _count_records(read_text_table(spark, f"{raw_root}/{name}.csv", name, malformed_col="_malformed", multi_line=multi_line))
         return name, records, written
 
     malformed: dict[str, int] = {}

@@ -2,13 +2,14 @@
 
 Every function reads the whole tables under ``root`` and returns a DataFrame.
 Jobs that write take the folder ``out``; a rerun into the same folder replaces
-tables there and builds on the catalogue stored there. Without it they write below
+tables there, builds on the catalogue stored there and lets streams resume. Without it they write below
 a new run folder inside the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,8 +75,8 @@ def group_distinct(spark: SparkSession, root: str) -> DataFrame:
     return operations.group_distinct(Library(spark, root).book)
 
 
-def group_having(spark: SparkSession, root: str) -> DataFrame:
-    return operations.group_having(Library(spark, root).book_reader)
+def group_having(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return operations.group_having(Library(spark, root).book_reader, n)
 
 
 def max_of_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -114,8 +115,8 @@ def project_literal(spark: SparkSession, root: str) -> DataFrame:
     return operations.project_literal(Library(spark, root).new_book)
 
 
-def filter_compare(spark: SparkSession, root: str) -> DataFrame:
-    return operations.filter_compare(Library(spark, root).book)
+def filter_compare(spark: SparkSession, root: str, genre_id: int = 1, year: int = 2016) -> DataFrame:
+    return operations.filter_compare(Library(spark, root).book, genre_id, year)
 
 
 def filter_null(spark: SparkSession, root: str) -> DataFrame:
@@ -126,13 +127,13 @@ def filter_computed(spark: SparkSession, root: str) -> DataFrame:
     return operations.filter_computed(Library(spark, root).book_reader)
 
 
-def bind_parameters(spark: SparkSession, root: str) -> DataFrame:
+def bind_parameters(spark: SparkSession, root: str, genre_name: str = "детектив ", year: int = 2010) -> DataFrame:
     lib = Library(spark, root)
-    return operations.bind_parameters(spark, lib.book, lib.genre)
+    return operations.bind_parameters(spark, lib.book, lib.genre, genre_name, year)
 
 
-def case_when(spark: SparkSession, root: str) -> DataFrame:
-    return operations.case_when(Library(spark, root).book)
+def case_when(spark: SparkSession, root: str, m: int = 4) -> DataFrame:
+    return operations.case_when(Library(spark, root).book, m)
 
 
 def cte_derived_table(spark: SparkSession, root: str) -> DataFrame:
@@ -303,28 +304,30 @@ def replace_table(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return snapshots.replace_table(Library(spark, root).book, f"{out or run_dir(spark, 'replace_table')}/book")
 
 
-def stage_values(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.stage_values(Library(spark, root).new_book, f"{run_dir(spark, 'stage_values')}/new_book_staging")
+def stage_values(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return jobs.stage_values(Library(spark, root).new_book, f"{out or run_dir(spark, 'stage_values')}/new_book_staging")
 
 
-def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.cascade_delete(spark, Library(spark, root), [2], run_dir(spark, "cascade_delete"))
+def cascade_delete(spark: SparkSession, root: str, publisher_ids: Sequence[int] = (2,), out: str | None = None) -> DataFrame:
+    return jobs.cascade_delete(spark, Library(spark, root), list(publisher_ids), out or run_dir(spark, "cascade_delete"))
 
 
-def loan_date_check(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.quarantine_loans(Library(spark, root).book_reader, f"{run_dir(spark, 'loan_date_check')}/quarantine")
+def loan_date_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return jobs.quarantine_loans(Library(spark, root).book_reader, f"{out or run_dir(spark, 'loan_date_check')}/quarantine")
 
 
 def library_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return jobs.load_library(spark, root, out or run_dir(spark, "library_load")).report
 
 
-def library_entry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return jobs.library_entry(spark, root, out or run_dir(spark, "library_entry")).searches
+def library_entry(spark: SparkSession, root: str, out: str | None = None,
+                  search: tuple[str, int] = (reports.DEFAULT_GENRE, reports.DEFAULT_YEAR),
+                  labelled_search: tuple[str, int] = (reports.LABELLED_GENRE, reports.DEFAULT_YEAR)) -> DataFrame:
+    return jobs.library_entry(spark, root, out or run_dir(spark, "library_entry"), search, labelled_search).searches
 
 
-def variant_reports(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.variant_reports(spark, Library(spark, root), run_dir(spark, "variant_reports"))
+def variant_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return jobs.variant_reports(spark, Library(spark, root), out or run_dir(spark, "variant_reports"))
 
 
 # -------------------------------------------------------------- streams
@@ -334,15 +337,15 @@ def _loan_files(root: str) -> str:
     return f"{root.rstrip('/')}/book_reader.parque[t]"
 
 
-def loan_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "loan_stream_ingest")
+def loan_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "loan_stream_ingest")
     streaming.run_loan_ingest(streaming.loan_source(spark, _loan_files(root)),
                               f"{out}/loans", f"{out}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/loans")
 
 
-def loan_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "loan_counts_stream")
+def loan_counts_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "loan_counts_stream")
     return streaming.run_loan_counts(streaming.loan_source(spark, _loan_files(root)),
                                      f"{out}/counts", f"{out}/_checkpoint")
 

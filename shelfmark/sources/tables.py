@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, root: str, name: str,
 
 
 def read_text_table(spark: SparkSession, path: str, name: str, header: bool = True,
-                    malformed_col: str | None = None) -> DataFrame:
+                    malformed_col: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read one table from UTF-8 CSV text (with or without a BOM) with its declared schema.
 
     An unquoted empty field is NULL and a quoted empty field (``""``) is empty
@@ -37,7 +37,9 @@ def read_text_table(spark: SparkSession, path: str, name: str, header: bool = Tr
     do not fit their column type become NULL rather than failing the load.
     ``malformed_col`` adds a column with the text of each record that has such a
     value or the wrong number of fields, and NULL for the others.
-    Records are one per line, which keeps large files splittable.
+    A header that does not name the table's columns in their order stops the read.
+    Records are one per line, which keeps large files splittable. With ``multi_line``,
+    quoted text may hold line breaks, and each file is read by one task.
     """
     schema = RAW_SCHEMAS[name]
     if malformed_col:
@@ -48,7 +50,8 @@ def read_text_table(spark: SparkSession, path: str, name: str, header: bool = Tr
         .option("header", str(header).lower())
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
-        .option("multiLine", "false")
+        .option("multiLine", str(multi_line).lower())
+        .option("enforceSchema", "false")
         .option("nullValue", NO_NULL_TEXT)
         .option("emptyValue", "")
         .csv(path)
