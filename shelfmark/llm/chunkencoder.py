@@ -37,7 +37,7 @@ def merge_ranks(vocabulary: str) -> dict[bytes, int] | None:
 class ChunkEncoder:
     """Whole-text token ids of a byte-level vocabulary, as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, vocabulary: str, remembered_bytes: int = 24 << 20):
+    def __init__(self, vocabulary: str, remembered_bytes: int = 64 << 20):
         import tiktoken
 
         ranks = merge_ranks(vocabulary)
