@@ -1,4 +1,4 @@
-"""Near-duplicate vectors by counting collisions of random projections.
+"""Near-duplicate vectors by collisions of random projections.
 
 Many one-dimensional random projections are taken of every vector, and grouped into
 tables. Two vectors collide in a table when all its projections fall on the same side.
