@@ -4,7 +4,7 @@ The plan works on how many pieces there are of each length, so it costs the same
 any number of documents. From the longest length down, the rest of a sequence is
 looked up among the sums of one, two and three available lengths. A combination that
 fills it exactly is used as often as its lengths last. Where none does, the largest
-fitting lengths go in (best fit). Pieces then take their places by their rank among
+fitting lengths go in (best fit), for which a share of the short pieces is kept. Pieces then take their places by their rank among
 the pieces of equal length.
 """
 
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from shelfmark.llm.chunkencoder import encoder
 from shelfmark.session import run_dir
 
+RESERVED = 10, 25, 50, 75  # percent
+
 
 def _exact_fill(free: np.ndarray, gap: int) -> tuple[int, ...] | None:
     """One, two or three available lengths whose sum is ``gap``, the longest first."""
@@ -44,41 +46,58 @@ def _exact_fill(free: np.ndarray, gap: int) -> tuple[int, ...] | None:
     return None
 
 
+def _reserve(counts: np.ndarray, percent: int) -> np.ndarray:
+    """How many pieces of each length exact fills leave alone: ``percent`` of those up to half of the capacity."""
+    held = np.cumsum(counts) * percent // 100
+    held[len(counts) // 2 + 1:] = held[len(counts) // 2]
+    return np.diff(held, prepend=0)
+
+
 def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """Patterns of lengths that fill a sequence, with how many sequences use each.
 
-    ``counts[n]`` is the number of pieces of length ``n``, up to the capacity. Where filling
-    exactly uses up lengths that later sequences needed, plain best fit can need fewer
-    sequences; the smaller plan is taken.
+    ``counts[n]`` is the number of pieces of length ``n``, up to the capacity. Exact fills alone
+    would use up the short pieces and leave later sequences with gaps that nothing fits. Some
+    short pieces are therefore kept for the sequences that only best fit can fill. How many are
+    needed depends on the lengths, so a few shares are tried and the smallest plan is taken.
     """
-    return min((_plan(counts, exact) for exact in (True, False)), key=lambda plan: sum(uses for _, uses in plan))
+    return min((_plan(counts, _reserve(counts, percent)) for percent in RESERVED), key=lambda plan: sum(uses for _, uses in plan))
 
 
-def _plan(counts: np.ndarray, exact: bool) -> list[tuple[tuple[int, ...], int]]:
+def _plan(counts: np.ndarray, reserve: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     capacity = len(counts) - 1
-    free = counts.astype(np.int64).copy()
-    plan = []
+    free, plan = counts.astype(np.int64), []
     for longest in range(capacity, 0, -1):
+        reserve[longest] = 0
         while free[longest]:
-            free[longest] -= 1
+            usable = free - reserve
+            usable[longest] -= 1
             gap = capacity - longest
-            fill = () if gap == 0 else _exact_fill(free, gap) if exact else None
+            fill = _exact_fill(usable, gap) if gap else ()
             if fill is None:
-                fill = []
-                rest = free.copy()
-                while gap and len(fits := np.flatnonzero(rest[1: gap + 1])):
-                    fill.append(int(fits[-1]) + 1)
-                    rest[fill[-1]] -= 1
-                    gap -= fill[-1]
-            free[longest] += 1
+                fill, usable = _best_fit(free, longest, gap), free.copy()
+            else:
+                usable[longest] += 1
             pattern = (longest, *fill)
-            uses = min(int(free[x]) // n for x, n in Counter(pattern).items())
+            uses = min(int(usable[x]) // n for x, n in Counter(pattern).items())
             for x in pattern:
                 free[x] -= uses
+            reserve = np.minimum(reserve, free)
             plan.append((pattern, uses))
     return plan
 
 
+def _best_fit(free: np.ndarray, longest: int, gap: int) -> list[int]:
+    """The largest available lengths that fit into ``gap`` beside one piece of length ``longest``, one after the other."""
+    rest, fill = free.copy(), []
+    rest[longest] -= 1
+    while gap and len(fits := np.flatnonzero(rest[1: gap + 1])):
+        fill.append(int(fits[-1]) + 1)
+        rest[fill[-1]] -= 1
+        gap -= fill[-1]
+    return fill
+
+
 def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per length: the first rank of each run of equal places, its first sequence and its offset."""
     runs, used, sequence = defaultdict(list), Counter(), 0
