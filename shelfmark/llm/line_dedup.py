@@ -1,9 +1,9 @@
 """Drop lines that several documents share, keeping them in one document only.
 
 Lines are exploded with their positions and reduced to a 128-bit hash of their
-normalised text. Per hash only the smallest and largest document id are kept, so
-a line found in a third of all documents is combined before it is shuffled. The
-lines to drop come back as positions per document, and each document is put
+normalised text. Distinct documents are counted per hash: Spark first deals out
+pairs of hash and document, and adds up counts per hash after that, so a line found
+in a third of all documents is counted by many tasks. The lines to drop come back as positions per document, and each document is put
 together again from the others in one pass over the texts.
 """
 
@@ -61,12 +61,12 @@ def _reassemble(columns: list[str], text: str):
     return rebuild
 
 
-def drop_shared_lines(docs: DataFrame, *, min_chars: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_shared_lines(docs: DataFrame, *, min_chars: int = 10, min_documents: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with shared lines removed from every document but the one with the smallest id.
 
     A line's key is its text without white space at both ends and with A-Z
-    lower-cased. Keys of at least ``min_chars`` characters that occur in two or more
-    documents lose all their lines except in the smallest id holding them, where
+    lower-cased. Keys of at least ``min_chars`` characters that occur in ``min_documents`` or
+    more documents lose all their lines except in the smallest id holding them, where
     every repeat stays. The other lines keep their order and exact text.
 
     Adds ``n_lines`` (before dropping) and ``n_dropped``; input columns of those
@@ -76,8 +76,8 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 10, id_col: str = "do
     """
     lines = docs.select(id_col, text_col).mapInArrow(
         _line_rows(min_chars, id_col, text_col), "doc long, line long, key_a long, key_b long")
-    shared = (lines.groupBy("key_a", "key_b").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-              .where("first_doc < last_doc").drop("last_doc"))
+    shared = (lines.groupBy("key_a", "key_b").agg(F.min("doc").alias("first_doc"), F.count_distinct("doc").alias("documents"))
+              .where(F.col("documents") >= min_documents).drop("documents"))
     dropped = (lines.join(shared, ["key_a", "key_b"]).where("doc > first_doc")
                .groupBy(F.col("doc").alias("_dropped_doc")).agg(F.collect_set("line").alias("_dropped_lines")))
     table = NumberedColumns(docs, ["n_lines", "n_dropped"])

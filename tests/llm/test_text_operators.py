@@ -2,8 +2,10 @@
 
 import base64
 import hashlib
+import os
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -135,6 +137,49 @@ def test_shared_lines(docs):
     assert found[0].text is None and found[0].n_lines == 1
 
 
+def _small_documents(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
+    return docs, {r.doc_id: r.text or "" for r in docs.select("doc_id", "text").collect()}
+
+
+@pytest.mark.parametrize("least", [2, 3])
+def test_shared_lines_equal_brute_force(spark, data_dir, least):
+    """Real lines, and made-up ones that two and three documents share."""
+    docs, texts = _small_documents(spark, data_dir)
+    extra = {900_001: "Shared by exactly TWO\nown line number one", 900_002: " shared by exactly two\nin all three of them", 900_003: "in all three of them\nIn all three of them ",
+             900_004: "in ALL three of them\n\nshort\nshort"}
+    texts |= extra
+    holders = defaultdict(set)
+
+    def key(line):
+        return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in line.strip(" \t\n\x0b\x0c\r"))
+
+    for i, text in texts.items():
+        for line in text.split("\n"):
+            if len(key(line)) >= 10:
+                holders[key(line)].add(i)
+    frame = docs.select("doc_id", "text").union(spark.createDataFrame(list(extra.items()), "doc_id long, text string"))
+    found = _found(line_dedup.drop_shared_lines(frame, min_documents=least))
+    assert found.keys() == texts.keys()
+    for i, text in texts.items():
+        lines = text.split("\n")
+        kept = [x for x in lines if len(holders[key(x)]) < least or min(holders[key(x)]) == i]
+        assert ((found[i].text or ""), found[i].n_lines, found[i].n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
+
+
+def test_base_measures_equal_brute_force(spark, data_dir):
+    docs, texts = _small_documents(spark, data_dir)
+    for i, r in _found(quality_rules.judge_documents(docs)).items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", texts[i])
+        windows = list(zip(words, words[1:], words[2:]))
+        often = Counter(windows)
+        repeated = {at + k for at, window in enumerate(windows) if often[window] > 1 for k in range(3)}
+        lines = [x for x in texts[i].split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", texts[i])), len(lines) - len(set(lines)))
+        assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words)) and not (r.base_failed and r.kept)
+
+
 def test_near_duplicates(spark):
     rng = np.random.default_rng(1)
     texts = []
