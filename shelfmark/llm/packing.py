@@ -20,9 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shelfmark.llm.chunkencoder import encoder
+from shelfmark.operators.joins import bounded_broadcast
 from shelfmark.session import run_dir
 
 RESERVED = 10, 25, 50, 75  # percent
+BROADCAST_ROWS = 2_000_000  # one per task and length, 16 bytes of numbers each
 
 
 def _exact_fill(free: np.ndarray, gap: int) -> tuple[int, ...] | None:
@@ -185,7 +187,8 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, *, capacity: int = 102
         counts[row.length] = row.pieces
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = by_task.select("task", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("earlier"))
-    ranked = pieces.join(before, ["task", "length"]).withColumn("rank", F.col("rank") + F.col("earlier"))
+    # Most pieces of long documents have the full length. A shuffle by task and length would gather them in a few partitions.
+    ranked = pieces.join(bounded_broadcast(before, BROADCAST_ROWS), ["task", "length"]).withColumn("rank", F.col("rank") + F.col("earlier"))
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids]
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long" + ", ids array<int>" * with_ids
     return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "rank", *["ids"] * with_ids).mapInArrow(

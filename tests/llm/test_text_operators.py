@@ -87,6 +87,13 @@ def test_packed_pieces(docs):
     assert max(ends.values()) <= 64
 
 
+def test_pieces_stay_where_they_were_cut(docs):
+    """Full pieces share one length, so a shuffle by length would gather most of a corpus in a few tasks."""
+    plan = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "strategy=broadcast" in plan
+
+
 def _best_fit(counts, capacity):
     """Sequences that best-fit decreasing opens, one piece at a time."""
     rooms = np.zeros(capacity + 1, dtype=int)
