@@ -34,6 +34,7 @@ from shelfmark.session import run_dir
 BITS = 12
 ORDERS, LEVELS = 3, 4
 RUN_BYTES = 8 << 20
+BUCKET_BYTES = 8 << 20  # of text whose keys meet in one bucket
 RECENT = 16
 END = np.uint64(0xE5D1A2B3C4F59680)
 _PRIOR = 0.4
@@ -110,6 +111,15 @@ def _unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack_numbers(data), dtype=np.uint64)
 
 
+def key_bits(text_bytes: int) -> tuple[int, int]:
+    """Bits that number the buckets, and bits of a context's hash, for a corpus of this size.
+
+    One bucket's distinct keys fit in a task, and different contexts rarely share a key.
+    """
+    size = (text_bytes // BUCKET_BYTES).bit_length()
+    return max(5, size), min(64 - BITS, 36 + size)
+
+
 def _list_keys(bucket_bits: int, context_bits: int):
     """Each run's distinct keys, in order, with how often they occur in the texts to learn from."""
 
@@ -343,9 +353,8 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "language-model")
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    # Both follow the input: one bucket's distinct keys fit in a task, and different contexts rarely share a key.
-    size = source.rdd.getNumPartitions().bit_length()
-    bucket_bits, context_bits = max(5, size), min(64 - BITS, 36 + size)
+    # Partitions can be of any size, so their number says little about the text.
+    bucket_bits, context_bits = key_bits(source.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     listed = source.mapInArrow(_list_keys(bucket_bits, context_bits), _KEYS).repartition("bucket").sortWithinPartitions("bucket")
     counted = listed.mapInArrow(_merge_keys, _KEYS)
     together = source.mapInArrow(_list_texts, _RUN).unionByName(counted, allowMissingColumns=True)

@@ -100,3 +100,10 @@ def test_pipeline_keeps_columns_and_packs(spark, data_dir):
 def test_pipeline_output_holds_the_token_ids(spark, data_dir):
     rows = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert rows and all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
+
+
+def test_buckets_of_keys_follow_the_text():
+    """A bucket holds the keys of 4 to 8 MB of text, however few partitions the text comes in."""
+    for text in (1 << 28, 1 << 30, 6 << 30, 1 << 40):
+        buckets = 1 << context_mixing.key_bits(text)[0]
+        assert 4 << 20 <= text / buckets <= 8 << 20
