@@ -11,22 +11,36 @@ from shelfmark.operators.ordering import dense_positions
 from shelfmark.schema import FOREIGN_KEYS, PRIMARY_KEYS
 
 CHECK_COLUMNS = ("table_name", "column_name", "key_value", "problem", "rows")
+TASK_ROWS = 500_000
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
+def spread_by_key(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
+    """A large ``df`` dealt by ``key`` into partitions of about ``TASK_ROWS`` rows.
+
+    Grouping by a key that hardly repeats holds every row in memory. Such keys compress
+    well, so partitions of a given size in bytes hold ever more of them as a table grows.
+    Small tables stay as they are. ``rows`` saves counting them.
+    """
+    rows = df.count() if rows is None else rows
+    return df if rows <= 4 * TASK_ROWS else df.repartition(rows // TASK_ROWS, key)
+
+
+def duplicate_keys(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
     """``key_value, rows`` for every key value held by more than one row."""
     return (
-        df.groupBy(F.col(key).alias("key_value"))
+        spread_by_key(df.select(F.col(key).alias("key_value")), "key_value", rows)
+        .groupBy("key_value")
         .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") > 1)
     )
 
 
-def orphan_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame, key: str, rows: int | None = None) -> DataFrame:
     """``key_value, rows`` for every non-NULL ``column`` value missing from ``parent.key``.
 
     Child rows are counted per value first, so the anti join sees one row per
     value and a value held by a large share of the child rows costs nothing extra.
+    ``rows`` is the number of parent rows, if known.
     """
     counts = (
         child.where(F.col(column).isNotNull())
@@ -34,28 +48,30 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> D
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     parents = parent.select(F.col(key).alias("key_value"))
-    return counts.join(parents, "key_value", "left_anti")
+    rows = parent.count() if rows is None else rows
+    return spread_by_key(counts, "key_value", rows).join(spread_by_key(parents, "key_value", rows), "key_value", "left_anti")
 
 
 def check_keys(
     tables: Mapping[str, DataFrame],
     primary_keys: Mapping[str, str] = PRIMARY_KEYS,
     foreign_keys: Iterable[tuple[str, str, str]] = FOREIGN_KEYS,
+    rows: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Repeated primary keys and orphan foreign keys across ``tables``.
 
     Columns: ``table_name, column_name, key_value, problem, rows``. NULL foreign
-    keys are not orphans.
+    keys are not orphans. ``rows`` has the tables' numbers of rows where they are known.
     """
-    parts = []
+    parts, known = [], rows or {name: tables[name].count() for name in primary_keys}
     for table, key in primary_keys.items():
         parts.append(
-            duplicate_keys(tables[table], key).select(
+            duplicate_keys(tables[table], key, known.get(table)).select(
                 F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
                 F.col("key_value").cast("long"), F.lit("duplicate").alias("problem"), "rows"))
     for child, column, parent in foreign_keys:
         parts.append(
-            orphan_keys(tables[child], column, tables[parent], primary_keys[parent]).select(
+            orphan_keys(tables[child], column, tables[parent], primary_keys[parent], known.get(parent)).select(
                 F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
                 F.col("key_value").cast("long"), F.lit("orphan").alias("problem"), "rows"))
     out = parts[0]
