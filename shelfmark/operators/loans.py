@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import strict_date
+from shelfmark.operators.keys import spread_by_key
 
 
 def distinct_loans(book_reader: DataFrame, *columns: str) -> DataFrame:
@@ -26,10 +27,11 @@ def parse_loan_dates(book_reader: DataFrame) -> DataFrame:
     })
 
 
-def typed_loans(book_reader: DataFrame) -> DataFrame:
-    """The loans table as loaded: one row per loan with DATE columns."""
+def typed_loans(book_reader: DataFrame, rows: int | None = None) -> DataFrame:
+    """The loans table as loaded: one row per loan with DATE columns. ``rows`` saves counting them."""
     cols = ["book_reader_id", "book_id", "reader_id", "borrow_date", "return_date"]
-    return parse_loan_dates(distinct_loans(book_reader, *cols)).select(*cols)
+    loans = spread_by_key(book_reader.select(*cols), "book_reader_id", rows)
+    return parse_loan_dates(distinct_loans(loans, *cols)).select(*cols)
 
 
 def loan_counts(book_reader: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def valid_loans(book_reader: DataFrame) -> DataFrame:
     Left out are loans whose borrow date is not a real ``yyyy-MM-dd`` day, whose return date
     holds other text, or that end before they start. A NULL return date is an open loan.
     """
-    typed = book_reader.select("book_reader_id", "book_id", "reader_id", strict_date("borrow_date").alias("borrow_date"),
+    loans = spread_by_key(book_reader.select("book_reader_id", "book_id", "reader_id", "borrow_date", "return_date"), "book_reader_id")
+    typed = loans.select("book_reader_id", "book_id", "reader_id", strict_date("borrow_date").alias("borrow_date"),
                                strict_date("return_date").alias("return_date"), F.col("return_date").isNull().alias("open"))
     sound = typed.where("borrow_date IS NOT NULL AND (open OR return_date >= borrow_date)")
     return sound.drop("open").dropDuplicates(["book_reader_id"])
