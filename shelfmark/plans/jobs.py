@@ -241,19 +241,18 @@ def load_library(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "
            for n in LIBRARY_TABLES}
 
     def load(name: str) -> tuple[str, int, int]:
-        frame = typed_loans(raw[name]) if name == "book_reader" else raw[name]
-        frame.write.mode("overwrite").parquet(f"{out_root}/{name}.parquet")
-        written = spark.read.parquet(f"{out_root}/{name}.parquet").count()
         if fmt == "parquet":
-            return name, raw[name].count(), written
-        records, malformed[name] = _count_records(read_text_table(spark, f"{raw_root}/{name}.csv", name, malformed_col="_malformed", multi_line=multi_line))
-        return name, records, written
+            records = raw[name].count()
+        else:
+            records, malformed[name] = _count_records(read_text_table(spark, f"{raw_root}/{name}.csv", name, malformed_col="_malformed", multi_line=multi_line))
+        frame = typed_loans(raw[name], records) if name == "book_reader" else raw[name]
+        frame.write.mode("overwrite").parquet(f"{out_root}/{name}.parquet")
+        return name, records, spark.read.parquet(f"{out_root}/{name}.parquet").count()
 
     malformed: dict[str, int] = {}
     counts = run_concurrently(load, LIBRARY_TABLES)
     loaded = Library(spark, out_root, LOADED_SCHEMAS)
-    problems = replace_table(check_keys(raw),
-                             f"{out_root}/_key_problems")
+    problems = replace_table(check_keys(raw, rows={name: records for name, records, _ in counts}), f"{out_root}/_key_problems")
     return LoadResult(spark.createDataFrame(counts, LOAD_REPORT), loaded, problems, malformed)
 
 
