@@ -100,7 +100,7 @@ def test_staged_lines_replace_earlier_ones(spark, tables, tmp_path):
     path = f"{tmp_path}/staging"
     jobs.stage_values(tables.new_book, path)
     jobs.stage_values(library(spark, new_book=[GALE]).new_book, path)
-    assert rows_of(jobs.stage_values(tables.new_book.where("title = 'Odes'"), path)) == [ODES_2019, ODES_2024]
+    assert rows_of(jobs.stage_values(tables.new_book.where("title = 'Odes'"), path).orderBy("year_publication")) == [ODES_2019, ODES_2024]
 
 
 def test_sides_past_the_broadcast_bound_are_shuffled(spark, tables, monkeypatch):
