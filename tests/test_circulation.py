@@ -10,6 +10,7 @@ from shelfmark.plans import circulation, editions, interest
 from shelfmark.schema import RAW_SCHEMAS
 from shelfmark.streaming import alerts
 from tests.fixture import d, library
+from tests.test_plans import plan_text
 
 
 def test_peak_counts_a_copy_returned_and_lent_again_on_one_day_twice(spark):
@@ -86,6 +87,29 @@ def test_recommendations_are_new_and_complete(spark):
     assert by_reader == {1: [(1, 8, 0.0)], 2: [(1, 2, 2.0), (2, 5, 2.0), (3, 6, 2.0)]}
 
 
+@pytest.mark.parametrize("few", [0, 4, 100])
+def test_recommendations_equal_a_search_of_all_books(spark, monkeypatch, few):
+    """Whether a reader's lists are sent as heads or looked up place by place."""
+    monkeypatch.setattr(interest, "FEW_BOOKS", few)
+    genres = {b: b % 3 or None for b in range(1, 31)}
+    loans = [(i, 1 + i * i % 29, 1 + i % 3 * (i % 2), "2025-01-01", None) for i in range(60)]
+    lib = library(spark, book=[(b, "Odes", genre, 1, 2020, 1) for b, genre in genres.items()], book_reader=loans)
+    counts, expected = Counter(b for _, b, *_ in loans), []
+    for reader in {r for _, _, r, *_ in loans}:
+        own = {b for _, b, r, *_ in loans if r == reader}
+        share = {g: sum(genres[b] == g for b in own) / len(own) for g in (1, 2)}
+        scores = sorted((-counts[b] * (1 + share.get(genres[b], 0)), b) for b in genres if b not in own)
+        expected += [(reader, rank, b, pytest.approx(-score)) for rank, (score, b) in enumerate(scores[:5], 1)]
+    assert sorted(map(tuple, interest.reader_recommendations(lib.book_reader, lib.book, lib.reader, top=5).collect())) == expected
+
+
+def test_readers_of_few_books_are_not_shuffled_place_by_place(spark):
+    lib = library(spark)
+    lists = lib.book.selectExpr("book_id", "genre_id", "1L AS loans", "genre_id AS list")
+    owned = lib.book.selectExpr("1L AS reader_id", "book_id", "genre_id").repartition(2, "reader_id")
+    assert "BroadcastHashJoin" in plan_text(interest._new_from_heads(owned, lists, 10))
+
+
 def test_reader_numbers_do_not_depend_on_the_order_of_loads(spark, tmp_path):
     rows = [(i, 1 + i % 3, i % 700, f"2024-{1 + i % 12:02d}-05", None) for i in range(6000)] + [(9001, 1, None, "2024-01-05", None), (9002, 99, 1, "2024-01-05", None)]
     lib = library(spark, book_reader=rows)
