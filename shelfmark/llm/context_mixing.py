@@ -13,8 +13,8 @@ runs. A run lists each of its distinct keys once: words by their hash, contexts
 with the code that followed. Equal keys of all runs meet in one task, and each run gets
 back what the other runs counted. It knows its own counts, so contexts that no other run
 has cost next to nothing. A frequent context has at most one key per code in a run, so it
-makes no hot task. Only the weights and the counts per code, whose number is fixed, pass
-through the driver.
+makes no hot task. Only the weights and the counts per code, whose number is fixed, are
+sent to all tasks.
 """
 
 from __future__ import annotations
@@ -25,11 +25,11 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from shelfmark.llm.textarrays import mix, slices, words_of
 from shelfmark.llm.wordexchange import pack_numbers, unpack_numbers
-from shelfmark.session import run_dir
 
 BITS = 12
 ORDERS, LEVELS = 3, 4
@@ -37,15 +37,13 @@ RUN_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20  # of text whose keys meet in one bucket
 RECENT = 16
 END = np.uint64(0xE5D1A2B3C4F59680)
-_PRIOR = 0.4
+_PRIOR = np.float32(0.4)
 EVENTS = 1 << 16
 _CODE_SHIFT = np.uint64(64 - BITS)
 _SIZE = np.uint64(63)
 _KINDS = 3  # words and two kinds of contexts
 _KEYS = "run long, bucket int, data binary, counts binary"
 _RUN = "run long, bucket int, data binary, counts binary, ids array<long>, sizes array<long>, lengths array<long>"
-_COUNTS = ["words", "recent", "two"]
-_JOINED = "run long, ids array<long>, sizes array<long>, lengths array<long>, numbers binary, tokens binary, " + ", ".join(f"{c} binary, {c}_cuts binary" for c in _COUNTS)
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -183,16 +181,18 @@ def counts_of_others(parts: list[np.ndarray], counts: list[np.ndarray], depths:
 def all_counts(keys: np.ndarray, own: np.ndarray, answers: list[np.ndarray]) -> Iterator[np.ndarray]:
     """Each key's counts over all parts, depth by depth, from its part's own and from what ``counts_of_others`` gave."""
     depths, known = len(answers) - 1, None
+    apart = np.zeros(len(keys), dtype=np.int8)  # the depth from which a key differs from the one before
+    apart[1:] = depths + 1 - np.frexp(np.minimum(keys[1:] ^ keys[:-1], np.uint64(1 << depths)).astype(np.float32))[1]
     for depth, answer in enumerate(answers):
-        first = _firsts(keys >> np.uint64(depths - depth))
+        first = np.flatnonzero(apart <= depth)
         others = np.zeros(len(first), dtype=np.int64)
-        sent = slice(None) if known is None else known[first] > 0
+        sent = slice(None) if known is None else known[first]
         if len(others[sent]) != len(answer):
             raise RuntimeError("the documents changed between two reads; store them before this step")
         others[sent] = answer
         spans = np.diff(first, append=len(keys))
-        known = np.repeat(others, spans)
-        yield known + np.repeat(np.add.reduceat(own, first), spans)
+        known = np.repeat(others > 0, spans)
+        yield np.repeat(others + np.add.reduceat(own, first), spans)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -231,79 +231,76 @@ def _list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                       ["run", "bucket", "data", "counts", "ids", "sizes", "lengths"], [pa.int64(), pa.int32(), pa.binary(), pa.binary(), *_LISTS])
 
 
-def _join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per run: its texts and the others' counts of its keys. Sums per code pass through."""
-    names = [part.split()[0] for part in _JOINED.split(", ")]
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Run, list]]:
+    """Each run with the others' counts of its keys, and the weights beside its texts."""
     for run, rows in groupby(_rows(batches), key=lambda row: row[0]):
-        if run < 0:
-            made = (run, None, None, None, next(rows)[2], *[None] * (1 + 2 * _KINDS))
-        else:
-            _, first, numbers, words, ids, sizes, lengths = next(rows)
+        if run >= 0:
+            _, first, numbers, words, ids, sizes, lengths, codes, *weights = next(rows)
             if first != -1:
                 raise RuntimeError("the documents changed between two reads; store them before this step")
             parts = [[] for _ in range(_KINDS)]
             for _, bucket, data, cuts, *_ in rows:
                 parts[bucket % _KINDS].append(np.split(unpack_numbers(data), np.cumsum(unpack_numbers(cuts), dtype=np.int64)[:-1]))
-            made = [run, ids, sizes, lengths, numbers, words]
-            for part in parts:
-                depths = [np.concatenate(depth) for depth in zip(*part)]
-                made += [_smallest(np.concatenate(depths)), pack_numbers(np.array(list(map(len, depths))))]
-        yield _record([tuple(made)], names, [pa.int64(), *_LISTS, *[pa.binary()] * (2 + 2 * _KINDS)])
+            answers = [[np.concatenate(depth) for depth in zip(*part)] for part in parts]
+            yield Run(ids, sizes, np.array(lengths), unpack_numbers(numbers), _unpack_sorted(words), answers, codes), *weights
 
 
 class Run:
     """A run's tokens with the counts of their words and contexts."""
 
-    def __init__(self, row: tuple, no_context: list[np.ndarray], context_bits: int):
-        _, self.ids, self.sizes, lengths, numbers, words, *counts = row
-        self.lengths = np.array(lengths)
-        tokens = _unpack_sorted(words)[unpack_numbers(numbers)]
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.learned = _learned(self.ids, self.lengths)
-        self.codes = (tokens >> _CODE_SHIFT).astype(np.int64)
-        self.no_context, self.contexts = no_context, []
-        answers = [np.split(unpack_numbers(data), np.cumsum(unpack_numbers(cuts))[:-1]) for data, cuts in zip(counts[::2], counts[1::2])]
-        for own, answer in zip([tokens, *context_keys(tokens, self.lengths, context_bits)], answers):
-            keys, at = np.unique(own, return_inverse=True)
-            self.contexts.append((keys, np.bincount(at, weights=self.learned, minlength=len(keys)).astype(np.int64), answer, at))
-        *word, at = self.contexts.pop(0)
-        self.counts = next(all_counts(*word))[at].astype(float)
-
-    def odds(self, left_out: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def __init__(self, ids: list, sizes: list, lengths: np.ndarray, numbers: np.ndarray, words: np.ndarray, answers: list[list[np.ndarray]], codes: list[dict]):
+        self.ids, self.sizes, self.lengths = ids, sizes, lengths
+        self.starts = np.cumsum(lengths) - lengths
+        self.learned = _learned(ids, lengths)
+        self.known, self.total = np.zeros((2, 1 << BITS), dtype=np.int64)
+        for code in codes:
+            self.known[code["code"]], self.total[code["code"]] = code["known"], code["total"]
+        numbers = numbers.astype(np.intp)
+        tokens = words[numbers]
+        self.codes = (tokens >> _CODE_SHIFT).astype(np.intp)
+        self.tokens, self.answers = tokens, answers[1:]
+        own = np.bincount(numbers, weights=self.learned, minlength=len(words)).astype(np.int64)
+        self.counts = next(all_counts(words, own, answers[0]))[numbers].astype(float)
+
+    def odds(self, left_out: int, context_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Bit by bit, each order's log-odds for the bit that came, and the gate, with ``left_out`` events of each token's own not counted."""
-        orders = [(iter(self.no_context), self.codes), *((all_counts(*context), at) for *context, at in self.contexts)]
+        every_code = np.arange(1 << BITS, dtype=np.uint64)
+        orders = [((path_counts(every_code, self.total, depth) for depth in range(BITS + 1)), self.codes)]
+        for tokens, answer in zip(context_keys(self.tokens, self.lengths, context_bits), self.answers):
+            keys, at = np.unique(tokens, return_inverse=True)
+            orders.append((all_counts(keys, np.bincount(at, weights=self.learned, minlength=len(keys)).astype(np.int64), answer), at))
         before = [next(counts) for counts, _ in orders]
+        found = np.empty((ORDERS, len(self.codes)), dtype=np.float32)
         for _ in range(BITS):
-            found = np.empty((len(self.codes), ORDERS), dtype=np.float32)
-            seen = np.maximum(before[-1] - left_out, 0)  # of the last context
+            seen = before[-1] - left_out  # of the last context
             for order, (counts, at) in enumerate(orders):
                 same = next(counts)
-                other = before[order] - same
-                found[:, order] = np.log((np.maximum(same - left_out, 0) + _PRIOR) / (other + _PRIOR)).astype(np.float32)[at]
+                came, other = np.maximum(same - left_out, 0).astype(np.float32), (before[order] - same).astype(np.float32)
+                np.take(np.log((came + _PRIOR) / (other + _PRIOR)), at, out=found[order], mode="clip")
                 before[order] = same
-            yield found, _level(seen)[orders[-1][1]]
+            yield found, _level(seen).take(orders[-1][1], mode="clip").astype(np.intp)
 
 
 def _level(seen: np.ndarray) -> np.ndarray:
     """Gate by how often the last context was seen: never, once, a few times, often."""
-    return (seen > 0).astype(np.int8) + (seen > 1) + (seen > 8)
+    return (seen > 0).view(np.int8) + (seen > 1).view(np.int8) + (seen > 8).view(np.int8)
 
 
-def _refine(no_context: list[np.ndarray], context_bits: int):
+def _refine(context_bits: int):
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, seen = np.full((BITS, LEVELS, ORDERS), 1.0 / ORDERS), 0
-        for row in _rows(batches):
-            run = Run(row, no_context, context_bits)
+        for run, *_ in _joined(batches):
             learned = np.flatnonzero(run.learned)
-            for bit, (odds, levels) in enumerate(run.odds(1)):
+            for bit, (odds, levels) in enumerate(run.odds(1, context_bits)):
                 for low in range(0, len(learned), EVENTS):
                     rows = learned[low: low + EVENTS]
+                    gates = levels[rows]
                     for gate in range(LEVELS):
-                        x = odds[rows[levels[rows] == gate]].astype(float)
-                        if len(x):
-                            p = 1 / (1 + np.exp(-np.clip(x @ weights[bit, gate], -20, 20)))
-                            curve = (x * (p * (1 - p))[:, None]).T @ x + np.eye(ORDERS)
-                            weights[bit, gate] += 0.5 * np.clip(np.linalg.solve(curve, x.T @ (1 - p)), -0.5, 0.5)
+                        x = odds[:, rows[gates == gate]]
+                        if x.size:
+                            p = 1 / (1 + np.exp(-np.clip(weights[bit, gate].astype(np.float32) @ x, -20, 20)))
+                            curve = (x * (p * (1 - p))) @ x.T + np.eye(ORDERS)
+                            weights[bit, gate] += 0.5 * np.clip(np.linalg.solve(curve, x @ (1 - p)), -0.5, 0.5)
             seen += len(learned)
         if seen:
             yield pa.record_batch({"at": pa.array(np.arange(weights.size), pa.int32()), "weight": pa.array(weights.ravel() * seen),
@@ -312,15 +309,17 @@ def _refine(no_context: list[np.ndarray], context_bits: int):
     return refine
 
 
-def _score(no_context: list[np.ndarray], known: np.ndarray, total: np.ndarray, weights: np.ndarray, context_bits: int):
-    train_tokens, distinct = float(total.sum()), float(known.sum())
-
+def _score(context_bits: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            run = Run(row, no_context, context_bits)
-            natural = np.log((run.counts + 0.5) / (total + 0.5 * (known + 1))[run.codes])
-            for bit, (odds, levels) in enumerate(run.odds(0)):
-                natural -= np.logaddexp(0, -(odds * weights[bit, levels]).sum(axis=1))
+        for run, learned in _joined(batches):
+            weights = np.full(BITS * LEVELS * ORDERS, 1 / ORDERS, dtype=np.float32)
+            for weight in learned:
+                weights[weight["at"]] = weight["weight"]
+            train_tokens, distinct = float(run.total.sum()), float(run.known.sum())
+            natural = np.log((run.counts + 0.5) / (run.total + 0.5 * (run.known + 1))[run.codes])
+            for (odds, levels), gates in zip(run.odds(0, context_bits), weights.reshape(BITS, LEVELS, ORDERS)):
+                sums = sum(own * weight.take(levels, mode="clip") for own, weight in zip(odds, gates.T))
+                natural += np.minimum(sums, 0) - np.log1p(np.exp(-np.abs(sums)))
             scores = np.add.reduceat(natural, run.starts) / np.log(10)
             base = np.add.reduceat(np.log10((run.counts + 0.5) / (train_tokens + 0.5 * (distinct + 1))), run.starts)
             yield pa.record_batch({
@@ -333,13 +332,19 @@ def _score(no_context: list[np.ndarray], known: np.ndarray, total: np.ndarray, w
 
 
 def _code_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words and tokens by code, of one bucket of words."""
+    """Distinct words and tokens by code, from the rows that hold them for a bucket of words."""
     for batch in batches:
-        for data in batch.column("numbers").to_pylist():
+        for data in batch.column("data").filter(pc.less(batch.column("run"), 0)).to_pylist():
             codes, known, total = unpack_numbers(data).reshape(3, -1)
             yield pa.record_batch({"code": pa.array(codes), "known": pa.array(known), "total": pa.array(total)})
 
 
+def _beside_texts(runs: DataFrame, model: DataFrame) -> DataFrame:
+    """Each run in order, with the only row of ``model`` beside its texts."""
+    values = [F.when(F.col("bucket") == -1, F.col(name)).alias(name) for name in model.columns]
+    return runs.crossJoin(F.broadcast(model)).select(*runs.columns, *values).sortWithinPartitions("run", "bucket")
+
+
 def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The log10 probability of every text under a model learned from four fifths of the documents.
 
@@ -351,25 +356,17 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     Repeated rows each count. Only the id and text columns are read. An empty table gives
     an empty result.
     """
-    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "language-model")
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     # Partitions can be of any size, so their number says little about the text.
     bucket_bits, context_bits = key_bits(source.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     listed = source.mapInArrow(_list_keys(bucket_bits, context_bits), _KEYS).repartition("bucket").sortWithinPartitions("bucket")
     counted = listed.mapInArrow(_merge_keys, _KEYS)
-    together = source.mapInArrow(_list_texts, _RUN).unionByName(counted, allowMissingColumns=True)
-    together.repartition("run").sortWithinPartitions("run", "bucket").mapInArrow(_join_runs, _JOINED).write.parquet(path)
-    joined = spark.read.schema(_JOINED).parquet(path)
-
-    known, total = np.zeros((2, 1 << BITS), dtype=np.int64)
-    sums = joined.where("run < 0").select("numbers").mapInArrow(_code_sums, "code long, known long, total long")
-    for row in sums.groupBy("code").agg(F.sum("known").alias("known"), F.sum("total").alias("total")).collect():  # one row per code
-        known[row.code], total[row.code] = row.known, row.total
-    no_context = [path_counts(np.arange(1 << BITS, dtype=np.uint64), total, depth) for depth in range(BITS + 1)]
-    runs = joined.where("run >= 0")
-    weights = np.full(BITS * LEVELS * ORDERS, 1.0 / ORDERS)
-    for row in runs.mapInArrow(_refine(no_context, context_bits), "at int, weight double, seen double").groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).collect():
-        weights[row["at"]] = row.weight
-    return runs.mapInArrow(_score(no_context, known, total, weights.reshape(BITS, LEVELS, ORDERS), context_bits),
-                           "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                           "base_score double, score double, bits_per_byte double")
+    # The shuffled runs are read three times in one query, which saves storing them once more.
+    runs = source.mapInArrow(_list_texts, _RUN).unionByName(counted, allowMissingColumns=True).repartition("run")
+    sums = runs.mapInArrow(_code_sums, "code long, known long, total long").groupBy("code").agg(F.sum("known").alias("known"), F.sum("total").alias("total"))
+    codes = sums.agg(F.collect_list(F.struct("code", "known", "total")).alias("codes"))  # one entry per code
+    refined = _beside_texts(runs, codes).mapInArrow(_refine(context_bits), "at int, weight double, seen double")
+    weights = refined.groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).agg(F.collect_list(F.struct("at", "weight")).alias("weights"))
+    return _beside_texts(runs, codes.crossJoin(weights)).mapInArrow(
+        _score(context_bits), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                              "base_score double, score double, bits_per_byte double")

@@ -1,5 +1,6 @@
 """Held-out accuracy of the trained models, and vector links against brute force."""
 
+import glob
 import os
 import re
 import zlib
@@ -11,6 +12,8 @@ import numpy as np
 import corpus_pipeline
 from shelfmark.llm import context_mixing, embedding_dedup, quality_classifier
 from shelfmark.llm import queries
+from shelfmark.session import shared_dir
+from tests.test_plans import plan_text
 
 
 def test_classifier_on_held_out_labels(spark, data_dir):
@@ -38,6 +41,13 @@ def test_language_model_keeps_many_contexts_apart(spark, data_dir):
     assert sum(r.score for r in rows) > 0.9 * sum(r.base_score for r in rows)
 
 
+def test_language_model_shuffles_its_runs_once_and_stores_no_copy(spark, data_dir):
+    scored = queries.language_model_scores(spark, os.path.join(data_dir, "sf0.001"))
+    assert scored.collect()
+    assert "ReusedExchange" in plan_text(scored)
+    assert not glob.glob(f"{shared_dir(spark)}/shelfmark-runs/language-model*")
+
+
 def test_context_counts():
     """Own counts and what the others counted add up to the counts of all parts, at every depth."""
     rng = np.random.default_rng(4)
