@@ -37,7 +37,7 @@ RUN_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20  # of text whose keys meet in one bucket
 RECENT = 16
 END = np.uint64(0xE5D1A2B3C4F59680)
-_PRIOR = np.float32(0.4)
+_PRIOR = 0.4
 EVENTS = 1 << 16
 _CODE_SHIFT = np.uint64(64 - BITS)
 _SIZE = np.uint64(63)
@@ -275,8 +275,8 @@ class Run:
             seen = before[-1] - left_out  # of the last context
             for order, (counts, at) in enumerate(orders):
                 same = next(counts)
-                came, other = np.maximum(same - left_out, 0).astype(np.float32), (before[order] - same).astype(np.float32)
-                np.take(np.log((came + _PRIOR) / (other + _PRIOR)), at, out=found[order], mode="clip")
+                odds = np.log((np.maximum(same - left_out, 0) + _PRIOR) / (before[order] - same + _PRIOR))
+                np.take(odds.astype(np.float32), at, out=found[order], mode="clip")
                 before[order] = same
             yield found, _level(seen).take(orders[-1][1], mode="clip").astype(np.intp)
 
@@ -296,9 +296,9 @@ def _refine(context_bits: int):
                     rows = learned[low: low + EVENTS]
                     gates = levels[rows]
                     for gate in range(LEVELS):
-                        x = odds[:, rows[gates == gate]]
+                        x = odds[:, rows[gates == gate]].astype(float)
                         if x.size:
-                            p = 1 / (1 + np.exp(-np.clip(weights[bit, gate].astype(np.float32) @ x, -20, 20)))
+                            p = 1 / (1 + np.exp(-np.clip(weights[bit, gate] @ x, -20, 20)))
                             curve = (x * (p * (1 - p))) @ x.T + np.eye(ORDERS)
                             weights[bit, gate] += 0.5 * np.clip(np.linalg.solve(curve, x @ (1 - p)), -0.5, 0.5)
             seen += len(learned)
@@ -312,7 +312,7 @@ def _refine(context_bits: int):
 def _score(context_bits: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run, learned in _joined(batches):
-            weights = np.full(BITS * LEVELS * ORDERS, 1 / ORDERS, dtype=np.float32)
+            weights = np.full(BITS * LEVELS * ORDERS, 1 / ORDERS)
             for weight in learned:
                 weights[weight["at"]] = weight["weight"]
             train_tokens, distinct = float(run.total.sum()), float(run.known.sum())
