@@ -22,6 +22,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,13 @@ def _smallest(values: np.ndarray) -> bytes:
     return pack_numbers(values.astype(np.min_scalar_type(int(values.max(initial=0)))))
 
 
+def count_keys(own: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and how often each is learned from."""
+    keys, counts = np.unique(own, return_counts=True)
+    held_out = np.searchsorted(keys, np.sort(own[~learned]))
+    return keys, counts - np.bincount(held_out, minlength=len(keys))
+
+
 def _pack_sorted(values: np.ndarray) -> bytes:
     return pack_numbers(np.diff(values, prepend=np.uint64(0)))
 
@@ -125,8 +133,7 @@ def _list_keys(bucket_bits: int, context_bits: int):
         for run, ids, _, lengths, tokens in _runs(batches):
             learned, rows = _learned(ids, lengths), []
             for kind, own in enumerate([tokens, *context_keys(tokens, lengths, context_bits)]):
-                keys, at = np.unique(own, return_inverse=True)
-                counts = np.bincount(at, weights=learned, minlength=len(keys)).astype(np.int64)
+                keys, counts = count_keys(own, learned)
                 of = (keys >> np.uint64((context_bits + BITS if kind else 64) - bucket_bits)).astype(np.int64)
                 cuts = [*np.flatnonzero(np.diff(of, prepend=-1)).tolist(), len(of)]
                 for low, high in zip(cuts, cuts[1:]):
@@ -145,7 +152,7 @@ def _firsts(keys: np.ndarray, cuts: np.ndarray | None = None) -> np.ndarray:
     new = np.ones(len(keys), dtype=bool)
     new[1:] = keys[1:] != keys[:-1]
     if cuts is not None:
-        new[cuts] = True
+        new[cuts[cuts < len(keys)]] = True
     return np.flatnonzero(new)
 
 
@@ -165,39 +172,51 @@ def counts_of_others(parts: list[np.ndarray], counts: list[np.ndarray], depths:
     starts = np.cumsum([0, *map(len, parts)])
     keys, at = np.unique(stacked, return_inverse=True)
     total = np.bincount(at, weights=own, minlength=len(keys)).astype(np.int64)
-    answers, known = [[] for _ in parts], None
+    answers = [[] for _ in parts]
     for depth in range(depths + 1):
         first = _firsts(stacked >> np.uint64(depths - depth), starts[:-1])
         everyone = path_counts(keys, total, depth) if depths else total
         others = everyone[at[first]] - np.add.reduceat(own, first)
-        sent = np.arange(len(first)) if known is None else np.flatnonzero(known[first])
-        cuts = np.searchsorted(first[sent], starts)
+        cuts = np.searchsorted(first, starts)
         for answer, low, high in zip(answers, cuts, cuts[1:]):
-            answer.append(others[sent[low:high]])
-        known = np.repeat(others, np.diff(first, append=len(stacked)))
+            answer.append(others[low:high])
+        known = np.repeat(others > 0, np.diff(first, append=len(stacked)))
+        starts = np.concatenate([[0], np.cumsum(known)])[starts]
+        stacked, own, at = stacked[known], own[known], at[known]
     return answers
 
 
 def all_counts(keys: np.ndarray, own: np.ndarray, answers: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """Each key's counts over all parts, depth by depth, from its part's own and from what ``counts_of_others`` gave."""
+    """Each key's counts over all parts, depth by depth, from its part's own and from what ``counts_of_others`` gave.
+
+    The next depth overwrites the array.
+    """
     depths, known = len(answers) - 1, None
     apart = np.zeros(len(keys), dtype=np.int8)  # the depth from which a key differs from the one before
     apart[1:] = depths + 1 - np.frexp(np.minimum(keys[1:] ^ keys[:-1], np.uint64(1 << depths)).astype(np.float32))[1]
+    counts, at = own.copy(), np.arange(len(keys))
     for depth, answer in enumerate(answers):
         first = np.flatnonzero(apart <= depth)
-        others = np.zeros(len(first), dtype=np.int64)
-        sent = slice(None) if known is None else known[first]
-        if len(others[sent]) != len(answer):
+        sent = np.ones(len(first), dtype=bool) if known is None else known[first]
+        if np.count_nonzero(sent) != len(answer):
             raise RuntimeError("the documents changed between two reads; store them before this step")
-        others[sent] = answer
-        spans = np.diff(first, append=len(keys))
-        known = np.repeat(others > 0, spans)
-        yield np.repeat(others + np.add.reduceat(own, first), spans)
+        totals, spans = np.add.reduceat(own, first), np.diff(first, append=len(at))
+        del first
+        totals[sent] += answer.astype(np.int64)
+        sent[sent] = answer > 0
+        counts[at] = np.repeat(totals, spans)
+        del totals
+        yield counts
+        # A key that is alone from here on, and that no other part has, keeps its own count.
+        stay = np.repeat(sent | (spans > 1), spans)
+        known = np.repeat(sent, spans)[stay]
+        at, own, apart = at[stay], own[stay], apart[stay]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+    for batch in batches:  # row by row, since a batch can hold many megabytes
+        for row in range(batch.num_rows):
+            yield tuple(column[row].as_py() for column in batch.columns)
 
 
 def _merge_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,6 +261,7 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Run, list]]:
             for _, bucket, data, cuts, *_ in rows:
                 parts[bucket % _KINDS].append(np.split(unpack_numbers(data), np.cumsum(unpack_numbers(cuts), dtype=np.int64)[:-1]))
             answers = [[np.concatenate(depth) for depth in zip(*part)] for part in parts]
+            del parts
             yield Run(ids, sizes, np.array(lengths), unpack_numbers(numbers), _unpack_sorted(words), answers, codes), *weights
 
 
@@ -255,30 +275,44 @@ class Run:
         self.known, self.total = np.zeros((2, 1 << BITS), dtype=np.int64)
         for code in codes:
             self.known[code["code"]], self.total[code["code"]] = code["known"], code["total"]
-        numbers = numbers.astype(np.intp)
-        tokens = words[numbers]
-        self.codes = (tokens >> _CODE_SHIFT).astype(np.intp)
-        self.tokens, self.answers = tokens, answers[1:]
-        own = np.bincount(numbers, weights=self.learned, minlength=len(words)).astype(np.int64)
-        self.counts = next(all_counts(words, own, answers[0]))[numbers].astype(float)
-
-    def odds(self, left_out: int, context_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Bit by bit, each order's log-odds for the bit that came, and the gate, with ``left_out`` events of each token's own not counted."""
-        every_code = np.arange(1 << BITS, dtype=np.uint64)
-        orders = [((path_counts(every_code, self.total, depth) for depth in range(BITS + 1)), self.codes)]
-        for tokens, answer in zip(context_keys(self.tokens, self.lengths, context_bits), self.answers):
-            keys, at = np.unique(tokens, return_inverse=True)
-            orders.append((all_counts(keys, np.bincount(at, weights=self.learned, minlength=len(keys)).astype(np.int64), answer), at))
-        before = [next(counts) for counts, _ in orders]
-        found = np.empty((ORDERS, len(self.codes)), dtype=np.float32)
+        self.words, self.numbers, self.answers = words, numbers, answers[1:]
+        own = np.bincount(numbers.astype(np.intp), weights=self.learned, minlength=len(words)).astype(np.int64)
+        self.counts = next(all_counts(words, own, answers[0])).astype(float)  # of each distinct word
+
+    def odds(self, rows: np.ndarray, left_out: int, context_bits: int) -> Iterator[Bit]:
+        """Bit by bit, the log-odds for the bit that came in ``rows``, with ``left_out`` events of each token's own not counted."""
+        (short, self.short_keys), (keys, of) = (np.unique(own, return_inverse=True) for own in context_keys(self.words[self.numbers], self.lengths, context_bits))
+        every_code, codes = np.arange(1 << BITS, dtype=np.uint64), (short & np.uint64((1 << BITS) - 1)).astype(np.intp)
+        orders = [(path_counts(every_code, self.total, depth) for depth in range(BITS + 1))]
+        for distinct, places, answer in ((short, self.short_keys, self.answers[0]), (keys, of, self.answers[1])):
+            orders.append(all_counts(distinct, np.bincount(places, weights=self.learned, minlength=len(distinct)).astype(np.int64), answer))
+        before = [next(counts).copy() for counts in orders[:-1]]
+        shared, at, of, own = np.arange(len(rows)), self.short_keys[rows], of[rows], self.learned[rows]
+        seen = next(orders[-1]).take(of)
         for _ in range(BITS):
-            seen = before[-1] - left_out  # of the last context
-            for order, (counts, at) in enumerate(orders):
-                same = next(counts)
-                odds = np.log((np.maximum(same - left_out, 0) + _PRIOR) / (before[order] - same + _PRIOR))
-                np.take(odds.astype(np.float32), at, out=found[order], mode="clip")
-                before[order] = same
-            yield found, _level(seen).take(orders[-1][1], mode="clip").astype(np.intp)
+            stay = seen > own
+            alone = shared[~stay]
+            shared, at, of, own, seen = (values[stay] for values in (shared, at, of, own, seen))
+            same, last = [next(counts).copy() for counts in orders[:-1]], next(orders[-1]).take(of)
+            one, two = (_log_odds(b, s, left_out) for b, s in zip(before, same))
+            before = same
+            yield Bit(np.stack([one.take(codes), two]), alone, shared, at, _log_odds(seen, last, left_out), _level(seen - left_out).astype(np.intp))
+            seen = last
+
+
+class Bit(NamedTuple):
+    """One bit of some tokens. Where nobody else has come this far in the last context, its odds are known already."""
+
+    odds: np.ndarray  # of the first two orders, for each distinct key of the shortest recent word
+    alone: np.ndarray  # tokens that have left ``shared`` since the bit before
+    shared: np.ndarray  # tokens whose last context others have counted too, in order
+    at: np.ndarray  # their keys of the shortest recent word
+    last: np.ndarray  # their odds in the last context
+    gates: np.ndarray
+
+
+def _log_odds(before: np.ndarray, same: np.ndarray, left_out: int) -> np.ndarray:
+    return np.log((np.maximum(same - left_out, 0) + _PRIOR) / (before - same + _PRIOR)).astype(np.float32)
 
 
 def _level(seen: np.ndarray) -> np.ndarray:
@@ -286,22 +320,39 @@ def _level(seen: np.ndarray) -> np.ndarray:
     return (seen > 0).view(np.int8) + (seen > 1).view(np.int8) + (seen > 8).view(np.int8)
 
 
+def _improve(weights: np.ndarray, x: np.ndarray, times: np.ndarray | float = 1.0) -> None:
+    """Half a Newton step towards the bits that came; column i of ``x`` has happened ``times[i]`` times."""
+    p = 1 / (1 + np.exp(-np.clip(weights @ x, -20, 20)))
+    curve = (x * (times * p * (1 - p))) @ x.T + np.eye(len(x))
+    weights += 0.5 * np.clip(np.linalg.solve(curve, x @ (times * (1 - p))), -0.5, 0.5)
+
+
 def _refine(context_bits: int):
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, seen = np.full((BITS, LEVELS, ORDERS), 1.0 / ORDERS), 0
         for run, *_ in _joined(batches):
             learned = np.flatnonzero(run.learned)
-            for bit, (odds, levels) in enumerate(run.odds(1, context_bits)):
-                for low in range(0, len(learned), EVENTS):
-                    rows = learned[low: low + EVENTS]
-                    gates = levels[rows]
-                    for gate in range(LEVELS):
-                        x = odds[:, rows[gates == gate]].astype(float)
-                        if x.size:
-                            p = 1 / (1 + np.exp(-np.clip(weights[bit, gate] @ x, -20, 20)))
-                            curve = (x * (p * (1 - p))) @ x.T + np.eye(ORDERS)
-                            weights[bit, gate] += 0.5 * np.clip(np.linalg.solve(curve, x @ (1 - p)), -0.5, 0.5)
+            starts = np.arange(0, len(learned) + EVENTS, EVENTS)
+            # Tokens alone in their last context differ by their other key only, so equal ones are added up.
+            groups = None
+            for bit, (odds, alone, shared, at, last, gates) in enumerate(run.odds(learned, 1, context_bits)):
+                if groups is None:
+                    keys = run.short_keys[learned]
+                    groups = [np.unique(keys[low: low + EVENTS], return_inverse=True) for low in starts[:-1]]
+                    times = [np.zeros(len(distinct)) for distinct, _ in groups]
+                left, cuts = np.searchsorted(alone, starts), np.searchsorted(shared, starts)
+                for n, (distinct, places) in enumerate(groups):
+                    times[n] += np.bincount(places[alone[left[n]: left[n + 1]] - starts[n]], minlength=len(distinct))
+                    if times[n].any():
+                        _improve(weights[bit, 0, :-1], odds.take(distinct, axis=1).astype(float), times[n])
+                    part = slice(cuts[n], cuts[n + 1])
+                    for gate in range(1, LEVELS):
+                        chosen = np.flatnonzero(gates[part] == gate)
+                        if len(chosen):
+                            keys_of = at[part][chosen]
+                            _improve(weights[bit, gate], np.stack([odds[0].take(keys_of), odds[1].take(keys_of), last[part][chosen]]).astype(float))
             seen += len(learned)
+            del run  # before the next one is read
         if seen:
             yield pa.record_batch({"at": pa.array(np.arange(weights.size), pa.int32()), "weight": pa.array(weights.ravel() * seen),
                                    "seen": pa.array(np.full(weights.size, float(seen)))})
@@ -309,6 +360,10 @@ def _refine(context_bits: int):
     return refine
 
 
+def _log_chance(odds: np.ndarray) -> np.ndarray:
+    return np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
+
+
 def _score(context_bits: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run, learned in _joined(batches):
@@ -316,15 +371,27 @@ def _score(context_bits: int):
             for weight in learned:
                 weights[weight["at"]] = weight["weight"]
             train_tokens, distinct = float(run.total.sum()), float(run.known.sum())
-            natural = np.log((run.counts + 0.5) / (run.total + 0.5 * (run.known + 1))[run.codes])
-            for (odds, levels), gates in zip(run.odds(0, context_bits), weights.reshape(BITS, LEVELS, ORDERS)):
-                sums = sum(own * weight.take(levels, mode="clip") for own, weight in zip(odds, gates.T))
-                natural += np.minimum(sums, 0) - np.log1p(np.exp(-np.abs(sums)))
+            codes = (run.words >> _CODE_SHIFT).astype(np.intp)
+            natural = np.log((run.counts + 0.5) / (run.total + 0.5 * (run.known + 1))[codes])[run.numbers]
+            # A token alone in its last context has seen nothing there, or only itself. The rest of its bits depend on its other key.
+            own, rest = run.learned.astype(np.intp), 0.0
+            alone_odds = _log_odds(np.arange(2), np.arange(2), 0)
+            for (odds, alone, shared, at, last, levels), gates in zip(run.odds(np.arange(len(own)), 0, context_bits), weights.reshape(BITS, LEVELS, ORDERS)):
+                keys = run.short_keys
+                sums = gates[:, :-1] @ odds
+                if np.ndim(rest):
+                    natural[alone] -= rest[own[alone], keys[alone]]
+                natural[shared] += _log_chance(sums.ravel().take(levels * sums.shape[1] + at) + gates[:, -1].take(levels) * last)
+                rest = rest + _log_chance(sums[:2] + (gates[:2, -1] * alone_odds)[:, None])
+            settled = np.ones(len(own), dtype=bool)
+            settled[shared] = False
+            settled = np.flatnonzero(settled)
+            natural[settled] += rest[own[settled], keys[settled]]
             scores = np.add.reduceat(natural, run.starts) / np.log(10)
-            base = np.add.reduceat(np.log10((run.counts + 0.5) / (train_tokens + 0.5 * (distinct + 1))), run.starts)
+            base = np.add.reduceat(np.log10((run.counts + 0.5) / (train_tokens + 0.5 * (distinct + 1)))[run.numbers], run.starts)
             yield pa.record_batch({
                 "doc_id": pa.array(run.ids, pa.int64()), "held_out": pa.array([is_held_out(d) for d in run.ids]), "n_tokens": pa.array(run.lengths),
-                "n_known": pa.array(np.add.reduceat((run.counts > 0).astype(np.int64), run.starts)),
+                "n_known": pa.array(np.add.reduceat((run.counts > 0).astype(np.int64)[run.numbers], run.starts)),
                 "train_tokens": pa.array(np.full(len(run.ids), int(train_tokens))), "base_score": pa.array(base), "score": pa.array(scores),
                 "bits_per_byte": pa.array(-scores * np.log2(10) / np.maximum(np.array(run.sizes), 1))})
 
@@ -358,11 +425,13 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     # Partitions can be of any size, so their number says little about the text.
-    bucket_bits, context_bits = key_bits(source.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    text_bytes = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bucket_bits, context_bits = key_bits(text_bytes)
     listed = source.mapInArrow(_list_keys(bucket_bits, context_bits), _KEYS).repartition("bucket").sortWithinPartitions("bucket")
     counted = listed.mapInArrow(_merge_keys, _KEYS)
     # The shuffled runs are read three times in one query, which saves storing them once more.
-    runs = source.mapInArrow(_list_texts, _RUN).unionByName(counted, allowMissingColumns=True).repartition("run")
+    # With two partitions for each full run, few tasks receive more than two runs, which Arrow hands over in one batch.
+    runs = source.mapInArrow(_list_texts, _RUN).unionByName(counted, allowMissingColumns=True).repartition(1 + 2 * (text_bytes // RUN_BYTES), "run")
     sums = runs.mapInArrow(_code_sums, "code long, known long, total long").groupBy("code").agg(F.sum("known").alias("known"), F.sum("total").alias("total"))
     codes = sums.agg(F.collect_list(F.struct("code", "known", "total")).alias("codes"))  # one entry per code
     refined = _beside_texts(runs, codes).mapInArrow(_refine(context_bits), "at int, weight double, seen double")

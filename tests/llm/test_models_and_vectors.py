@@ -48,6 +48,13 @@ def test_language_model_shuffles_its_runs_once_and_stores_no_copy(spark, data_di
     assert not glob.glob(f"{shared_dir(spark)}/shelfmark-runs/language-model*")
 
 
+def test_language_model_spreads_its_runs_by_the_size_of_the_text(spark, data_dir, monkeypatch):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
+    text = sum(len((r.text or "").encode()) for r in docs.select("text").collect())
+    monkeypatch.setattr(context_mixing, "RUN_BYTES", text // 3)
+    assert "REPARTITION_BY_NUM" in plan_text(context_mixing.score_documents(docs))
+
+
 def test_context_counts():
     """Own counts and what the others counted add up to the counts of all parts, at every depth."""
     rng = np.random.default_rng(4)
